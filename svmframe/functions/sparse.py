@@ -25,10 +25,8 @@ def is_decimal(text) -> Column:
 
 def nonzero_entries(indices="indices", vals="vals") -> tuple[Column, Column]:
     """The entries whose value is not 0, as ``(indices, vals)``; stored zeros are dropped."""
-    i, v = _col(indices), _col(vals)
-    kept_i = F.filter(i, lambda x, pos: F.element_at(v, pos + 1) != 0)
-    kept_v = F.filter(v, lambda x: x != 0)
-    return kept_i, kept_v
+    z = F.filter(F.arrays_zip(_col(indices).alias("i"), _col(vals).alias("v")), lambda e: e["v"] != 0)
+    return F.transform(z, lambda e: e["i"]), F.transform(z, lambda e: e["v"])
 
 
 def nonzero_count(vals="vals") -> Column:
@@ -38,11 +36,9 @@ def nonzero_count(vals="vals") -> Column:
 
 def truncate_entries(limit, indices="indices", vals="vals") -> tuple[Column, Column]:
     """Entries whose 0-based index is below ``limit``, in order, stored zeros included."""
-    i, v = _col(indices), _col(vals)
     lim = limit if isinstance(limit, Column) else F.lit(limit)
-    kept_i = F.filter(i, lambda x: x < lim)
-    kept_v = F.filter(v, lambda x, pos: F.element_at(i, pos + 1) < lim)
-    return kept_i, kept_v
+    z = F.filter(F.arrays_zip(_col(indices).alias("i"), _col(vals).alias("v")), lambda e: e["i"] < lim)
+    return F.transform(z, lambda e: e["i"]), F.transform(z, lambda e: e["v"])
 
 
 def value_at(feature, indices="indices", vals="vals") -> Column:

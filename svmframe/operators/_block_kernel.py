@@ -73,46 +73,34 @@ def _codes(qh1, qh2, th1, th2):
     return inv[: len(qh1)], inv[len(qh1) :]
 
 
-def block_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema: pa.Schema) -> pa.Table:
-    """Candidates for the k nearest train rows of each query row of this block pair.
-
-    ``q`` has ``qid, indices, vals, h1, h2``; ``t`` has ``tid, tie, label, indices, vals, h1, h2``.
-    The result has ``query_id, train_id, train_label, distance, tie``. It holds, for each
-    query, all candidates whose distance is within 2e-9 of its k-th smallest, so a later
-    merge ordered by ``(round(distance, 9), tie)`` picks the exact global top k.
-    """
-    if q.num_rows == 0 or t.num_rows == 0:
-        return out_schema.empty_table()
+def _block_arrays(q: pa.Table, t: pa.Table, dedupe_k: int | None):
+    """Parse both sides, optionally keep at most ``dedupe_k`` copies of each train vector,
+    and compute the ranking matrix ``|q|^2 + |t|^2 - 2 q.t`` (clipped at 0)."""
     nq = q.num_rows
-    qid = q.column("qid").to_numpy()
     qr, q_f, q_len = _cells(q.column("indices"))
     _, q_v, _ = _cells(q.column("vals"))
     q_v = q_v.astype(np.float64)
-    q_off = np.cumsum(q_len) - q_len
     qcode, tcode = _codes(
         q.column("h1").to_numpy(), q.column("h2").to_numpy(), t.column("h1").to_numpy(), t.column("h2").to_numpy()
     )
-
-    # Train side: order by tie key, then keep at most k copies of each distinct vector.
     tie_raw = t.column("tie").to_numpy(zero_copy_only=False)
     _, tie_rank = np.unique(tie_raw, return_inverse=True)
     tie_rank = tie_rank.reshape(-1)
-    order = np.lexsort((tie_rank, tcode))
-    sc = tcode[order]
-    grp_start = np.flatnonzero(np.r_[True, sc[1:] != sc[:-1]])
-    first = np.repeat(grp_start, np.diff(np.r_[grp_start, len(sc)]))
-    keep = np.sort(order[(np.arange(len(sc)) - first) < k])
-    t = t.take(pa.array(keep))
-    tcode, tie_rank = tcode[keep], tie_rank[keep]
+    if dedupe_k is not None:
+        # Copies of one vector tie and are ordered by the tie key: only the first k can matter.
+        order = np.lexsort((tie_rank, tcode))
+        sc = tcode[order]
+        grp_start = np.flatnonzero(np.r_[True, sc[1:] != sc[:-1]])
+        first = np.repeat(grp_start, np.diff(np.r_[grp_start, len(sc)]))
+        keep = np.sort(order[(np.arange(len(sc)) - first) < dedupe_k])
+        if len(keep) < t.num_rows:
+            t = t.take(pa.array(keep))
+            tcode, tie_rank = tcode[keep], tie_rank[keep]
     nt = t.num_rows
-    tid = t.column("tid").to_numpy()
-    tlabel = t.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
     tr, t_f, t_len = _cells(t.column("indices"))
     _, t_v, _ = _cells(t.column("vals"))
     t_v = t_v.astype(np.float64)
-    t_off = np.cumsum(t_len) - t_len
 
-    # Renumber the features used in this block pair; split them into a dense head and a sparse tail.
     all_f = np.concatenate([q_f, t_f]).astype(np.int64)
     width = int(all_f.max()) + 1 if len(all_f) else 1
     uniq, inv = np.unique(all_f, return_inverse=True)
@@ -135,26 +123,23 @@ def block_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema
         qh[qr[mq], head_pos[fq[mq]]] = q_v[mq]
         th[tr[mt], head_pos[ft[mt]]] = t_v[mt]
         dots += qh @ th.T
-    # Sparse tail: features shared by both sides but not in the head.
     tail = (head_pos < 0) & (cq > 0) & (ct > 0)
     mq = tail[fq]
     mt = tail[ft]
     if mq.any() and mt.any():
         t_sel = np.flatnonzero(mt)
         t_sel = t_sel[np.argsort(ft[t_sel], kind="stable")]
-        t_code_sorted = ft[t_sel]
-        n_feat = len(uniq)
-        t_cnt = np.bincount(t_code_sorted, minlength=n_feat)
+        t_cnt = np.bincount(ft[t_sel], minlength=len(uniq))
         t_start = np.cumsum(t_cnt) - t_cnt
         q_sel = np.flatnonzero(mq)
         per = t_cnt[fq[q_sel]]
         flat_dots = dots.reshape(-1)
-        bounds = np.searchsorted(np.cumsum(per), np.arange(_TAIL_CHUNK, int(per.sum()) + _TAIL_CHUNK, _TAIL_CHUNK))
+        cum = np.cumsum(per)
         lo = 0
-        for hi in list(bounds) + [len(q_sel)]:
-            hi = max(hi, lo)
-            if hi == lo:
-                continue
+        while lo < len(q_sel):
+            base = cum[lo - 1] if lo else 0
+            hi = int(np.searchsorted(cum, base + _TAIL_CHUNK, side="right"))
+            hi = min(max(hi, lo + 1), len(q_sel))
             qs = q_sel[lo:hi]
             cnt = t_cnt[fq[qs]]
             rep = np.repeat(qs, cnt)
@@ -167,40 +152,95 @@ def block_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema
     approx = np.maximum(qn[:, None] + tn[None, :] - 2.0 * dots, 0.0)
     del dots
     same = qcode[:, None] == tcode[None, :]
-    approx[same] = np.inf if exclude_zero else 0.0
+    return {
+        "t": t,
+        "nt": nt,
+        "qid": q.column("qid").to_numpy(),
+        "tid": t.column("tid").to_numpy(),
+        "tlabel": t.column("label").to_numpy(zero_copy_only=False).astype(np.float64),
+        "tie_rank": tie_rank,
+        "approx": approx,
+        "same": same,
+        "qn": qn,
+        "tn": tn,
+        "q": (np.cumsum(q_len) - q_len, q_len, q_f, q_v),
+        "tc": (np.cumsum(t_len) - t_len, t_len, t_f, t_v),
+        "width": width,
+    }
+
+
+def _emit(b, ri, ci, dist, out_schema):
+    tie_col = b["t"].column("tie").take(pa.array(ci))
+    return pa.table(
+        {
+            "query_id": pa.array(b["qid"][ri], pa.int64()),
+            "train_id": pa.array(b["tid"][ci], pa.int64()),
+            "train_label": pa.array(b["tlabel"][ci], pa.float64()),
+            "distance": pa.array(dist, pa.float64()),
+            "tie": tie_col.combine_chunks() if isinstance(tie_col, pa.ChunkedArray) else tie_col,
+        },
+        schema=out_schema,
+    )
+
+
+def _exact(b, ri, ci):
+    return np.sqrt(_exact_sq_dist(ri, ci, *b["q"], *b["tc"], b["width"]))
+
+
+def block_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema: pa.Schema) -> pa.Table:
+    """Candidates for the k nearest train rows of each query row of this block pair.
 
-    kk = min(k, nt)
+    ``q`` has ``qid, indices, vals, h1, h2``; ``t`` has ``tid, tie, label, indices, vals, h1, h2``.
+    The result has ``query_id, train_id, train_label, distance, tie``. It holds, for each
+    query, all candidates whose distance is within 2e-9 of its k-th smallest, so a later
+    merge ordered by ``(round(distance, 9), tie)`` picks the exact global top k.
+    """
+    if q.num_rows == 0 or t.num_rows == 0:
+        return out_schema.empty_table()
+    b = _block_arrays(q, t, k)
+    approx = b["approx"]
+    approx[b["same"]] = np.inf if exclude_zero else 0.0
+    kk = min(k, b["nt"])
     kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
     finite_kth = np.where(np.isfinite(kth), kth, np.inf)
     thr = finite_kth + 4e-9 * np.sqrt(np.where(np.isfinite(finite_kth), finite_kth, 0.0)) + 1e-8
     ri, ci = np.nonzero((approx <= thr[:, None]) & np.isfinite(approx))
-    del approx
     if len(ri) == 0:
         return out_schema.empty_table()
-    d2 = _exact_sq_dist(ri, ci, q_off, q_len, q_f, q_v, t_off, t_len, t_f, t_v, width)
-    dist = np.sqrt(d2)
+    dist = _exact(b, ri, ci)
     if exclude_zero:
         live = dist > 0
         ri, ci, dist = ri[live], ci[live], dist[live]
     if len(ri) == 0:
         return out_schema.empty_table()
     # Keep, per query, everything within rounding distance of its k-th exact distance.
-    o = np.lexsort((tie_rank[ci], dist, ri))
+    o = np.lexsort((b["tie_rank"][ci], dist, ri))
     ri, ci, dist = ri[o], ci[o], dist[o]
     g_start = np.flatnonzero(np.r_[True, ri[1:] != ri[:-1]])
     g_len = np.diff(np.r_[g_start, len(ri)])
     kth_pos = g_start + np.minimum(g_len, k) - 1
     limit = np.repeat(dist[kth_pos], g_len) + 2e-9
     sel = dist <= limit
-    ri, ci, dist = ri[sel], ci[sel], dist[sel]
-    tie_col = t.column("tie").take(pa.array(ci))
-    return pa.table(
-        {
-            "query_id": pa.array(qid[ri], pa.int64()),
-            "train_id": pa.array(tid[ci], pa.int64()),
-            "train_label": pa.array(tlabel[ci], pa.float64()),
-            "distance": pa.array(dist, pa.float64()),
-            "tie": tie_col.combine_chunks() if isinstance(tie_col, pa.ChunkedArray) else tie_col,
-        },
-        schema=out_schema,
-    )
+    return _emit(b, ri[sel], ci[sel], dist[sel], out_schema)
+
+
+def block_all_pairs(q: pa.Table, t: pa.Table, out_schema: pa.Schema) -> pa.Table:
+    """Every (query, train) pair of this block pair with its Euclidean distance.
+
+    Identical vectors get exactly 0. Pairs whose ranking value is small next to their norms
+    (where ``|q|^2 + |t|^2 - 2 q.t`` loses precision) are recomputed exactly.
+    """
+    if q.num_rows == 0 or t.num_rows == 0:
+        return out_schema.empty_table()
+    b = _block_arrays(q, t, None)
+    approx = b["approx"]
+    nq, nt = approx.shape
+    dist = np.sqrt(approx)
+    scale = b["qn"][:, None] + b["tn"][None, :]
+    ri, ci = np.nonzero((approx <= 1e-6 * scale) & ~b["same"])
+    if len(ri):
+        dist[ri, ci] = _exact(b, ri, ci)
+    dist[b["same"]] = 0.0
+    rr = np.repeat(np.arange(nq), nt)
+    cc = np.tile(np.arange(nt), nq)
+    return _emit(b, rr, cc, dist.reshape(-1), out_schema)

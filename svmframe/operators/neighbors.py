@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from svmframe.functions.sparse import nonzero_entries, vector_key
 from svmframe.operators import _block_kernel
-from svmframe.operators._block_kernel import block_top_k
+from svmframe.operators._block_kernel import block_all_pairs, block_top_k
 
 # The kernel runs in Python workers; ship its code with each task so executors need no
 # installed copy of this package.
@@ -57,10 +57,13 @@ def _block_counts(spark, n_queries: int, n_train: int, max_block_rows: int) -> t
     return bq, bt
 
 
+ALL_PAIRS_BLOCK_ROWS = 1000
+
+
 def knn_candidates(
     queries: DataFrame,
     train: DataFrame,
-    k: int,
+    k: int | None,
     *,
     query_id: str,
     train_id: str,
@@ -122,9 +125,11 @@ def knn_candidates(
             ("tie", tie_arrow),
         ]
     )
-    kk, excl = int(k), bool(exclude_zero)
+    kk, excl = (int(k) if k is not None else None), bool(exclude_zero)
 
     def per_block(left: pa.Table, right: pa.Table) -> pa.Table:
+        if kk is None:
+            return block_all_pairs(left, right, arrow_schema)
         return block_top_k(left, right, kk, excl, arrow_schema)
 
     return (
@@ -213,28 +218,20 @@ def knn_predict(
     return queries.select(query_id, F.col("label").cast("double").alias("label")).join(votes, query_id, "left")
 
 
-def squared_distance_expr(a_idx: Column, a_val: Column, b_idx: Column, b_val: Column) -> Column:
-    """Squared Euclidean distance of two sparse rows as a JVM expression (merge over the union)."""
-    a = F.map_from_arrays(a_idx, a_val)
-    b = F.map_from_arrays(b_idx, b_val)
-    keys = F.array_union(a_idx, b_idx)
-    return F.aggregate(
-        keys,
-        F.lit(0.0),
-        lambda acc, j: acc
-        + F.pow(F.coalesce(F.try_element_at(a, j), F.lit(0.0)) - F.coalesce(F.try_element_at(b, j), F.lit(0.0)), 2),
+def pair_distances(queries: DataFrame, train: DataFrame, *, query_id: str, train_id: str, sizes=None) -> DataFrame:
+    """Distance of every (query, train) pair: ``query_id, train_id, train_label, distance``.
+
+    The output has |queries| x |train| rows by definition; blocks of at most
+    ``ALL_PAIRS_BLOCK_ROWS`` rows per side bound each task's share of it.
+    """
+    cand = knn_candidates(
+        queries, train, None, query_id=query_id, train_id=train_id, max_block_rows=ALL_PAIRS_BLOCK_ROWS, sizes=sizes
     )
+    return cand.select("query_id", "train_id", "train_label", "distance")
 
 
 def distances_to_row(table: DataFrame, query: DataFrame, *, id_col: str) -> DataFrame:
-    """Distance from one query row (a one-row sparse table) to every row of ``table``.
-
-    The query row enters as a scalar subquery (one row, a bounded size) and the distance is
-    a JVM expression over the union of both rows' entries. An empty ``query`` gives no rows.
-    """
-    qi, qv = nonzero_entries("indices", "vals")
-    qrow = query.select(F.struct(qi.alias("i"), qv.cast("array<double>").alias("v")).alias("q")).limit(1).scalar()
-    ti, tv = nonzero_entries("indices", "vals")
-    rows = table.select(F.col(id_col), "label", ti.alias("_ti"), tv.cast("array<double>").alias("_tv"))
-    dist = F.sqrt(squared_distance_expr(F.col("_ti"), F.col("_tv"), qrow["i"], qrow["v"]))
-    return rows.select(F.col(id_col), "label", dist.alias("distance")).where(F.col("distance").isNotNull())
+    """Distance from one query row (a one-row sparse table) to every row of ``table``:
+    ``id, label, distance``. An empty ``query`` gives no rows."""
+    d = pair_distances(query.limit(1), table, query_id=id_col, train_id=id_col)
+    return d.select(F.col("train_id").alias(id_col), F.col("train_label").alias("label"), "distance")

@@ -64,11 +64,14 @@ def standard_scale_dense(df: DataFrame, width: int, fit_rows: DataFrame) -> Data
         F.array(*[F.stddev_pop(F.col("features")[j]) for j in range(width)]).alias("sd"),
     )
     s = stats.select(F.struct("mean", "sd").alias("s")).scalar()
-    return df.withColumn(
+    # The statistics enter as a column first: lambdas cannot hold a subquery.
+    withs = df.withColumn("_stats", s)
+    mean, sd = F.col("_stats.mean"), F.col("_stats.sd")
+    return withs.withColumn(
         "features",
         F.transform(
             "features",
-            lambda x, j: (x - F.element_at(s["mean"], j + 1))
-            / F.when(F.coalesce(F.element_at(s["sd"], j + 1), F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.element_at(s["sd"], j + 1)),
+            lambda x, j: (x - F.element_at(mean, j + 1))
+            / F.when(F.coalesce(F.element_at(sd, j + 1), F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.element_at(sd, j + 1)),
         ),
-    )
+    ).drop("_stats")

@@ -32,7 +32,7 @@ SPARSE_SCHEMA_DDL = (
 )
 
 _TOKEN = "^[+-]?[0-9]+:" + DECIMAL_PATTERN + "$"
-_FAULTS = {1: "bad_token", 2: "bad_index", 3: "not_ascending"}
+FAULT_NAMES = {1: "bad_token", 2: "bad_index", 3: "not_ascending"}
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -56,6 +56,40 @@ def trim_line_end(line: Column) -> Column:
     return F.regexp_replace(line, r"[ \r]+$", "")
 
 
+def token_scan(tokens: Column, width: int, *, allow_empty_value: bool = False) -> Column:
+    """Scan ``i:v`` tokens left to right in one pass.
+
+    Returns ``struct(fault INT, entries ARRAY<STRUCT<i BIGINT, v DOUBLE>>, max_i BIGINT)``
+    where ``fault`` is 0 (valid), 1 (bad token), 2 (index outside 1..width) or 3 (index not
+    above the previous one) for the first fault found; ``entries`` are the parsed tokens.
+    Each token is parsed once and no lambda looks into another array, so the cost is linear
+    in the number of tokens.
+    """
+    parsed = F.transform(
+        tokens,
+        lambda t: F.struct(
+            t.rlike(_TOKEN).alias("ok"),
+            F.regexp_extract(t, r"^([+-]?[0-9]+):", 1).try_cast("bigint").alias("i"),
+            F.substring_index(t, ":", -1).try_cast("double").alias("v"),
+        ),
+    )
+    init = F.struct(F.lit(0).alias("fault"), F.lit(0).cast("bigint").alias("prev"))
+
+    def step(acc, x):
+        bad_index = x["i"].isNull() | (x["i"] < 1) | (x["i"] > width)
+        return (
+            F.when(acc["fault"] != 0, acc)
+            .when(~x["ok"], F.struct(F.lit(1).alias("fault"), acc["prev"].alias("prev")))
+            .when(bad_index, F.struct(F.lit(2).alias("fault"), acc["prev"].alias("prev")))
+            .when(x["i"] <= acc["prev"], F.struct(F.lit(3).alias("fault"), acc["prev"].alias("prev")))
+            .otherwise(F.struct(F.lit(0).alias("fault"), x["i"].alias("prev")))
+        )
+
+    scan = F.aggregate(parsed, init, step)
+    entries = F.transform(parsed, lambda x: F.struct(x["i"].alias("i"), x["v"].alias("v")))
+    return F.struct(scan["fault"].alias("fault"), entries.alias("entries"), scan["prev"].alias("max_i"))
+
+
 def parse_feed_lines(lines: DataFrame, width: int = FEED_WIDTH) -> DataFrame:
     """Parse each line; keeps all input columns and adds the parse result.
 
@@ -65,53 +99,31 @@ def parse_feed_lines(lines: DataFrame, width: int = FEED_WIDTH) -> DataFrame:
     """
     text = trim_line_end(F.col("line"))
     toks = F.split(text, " ")
+    kind = F.when(text == "", F.lit("empty")).when(text.startswith("#"), F.lit("comment")).otherwise(F.lit("data"))
     feats = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
-    df = lines.withColumn("_text", text).withColumn("_feats", feats)
-    idx = F.transform(F.col("_feats"), lambda t: F.regexp_extract(t, r"^([+-]?[0-9]+):", 1).try_cast("bigint"))
-    df = df.withColumn("_idx", idx)
-    ok = F.transform(F.col("_feats"), lambda t: t.rlike(_TOKEN))
-    df = df.withColumn("_ok", ok)
-
-    def fault(t, i):
-        cur = F.element_at(F.col("_idx"), i + 1)
-        prev = F.when(i > 0, F.element_at(F.col("_idx"), F.greatest(i, F.lit(1))))
-        return (
-            F.when(~F.element_at(F.col("_ok"), i + 1), F.lit(1))
-            .when(cur.isNull() | (cur < 1) | (cur > width), F.lit(2))
-            .when((i > 0) & (cur <= prev), F.lit(3))
-            .otherwise(F.lit(0))
-        )
-
-    codes = F.transform(F.col("_feats"), fault)
-    first_fault = F.aggregate(codes, F.lit(0), lambda acc, c: F.when(acc == 0, c).otherwise(acc))
-    kind = (
-        F.when(F.col("_text") == "", F.lit("empty"))
-        .when(F.col("_text").startswith("#"), F.lit("comment"))
-        .otherwise(F.lit("data"))
+    df = lines.select(
+        "*",
+        kind.alias("kind"),
+        F.element_at(toks, 1).alias("_label"),
+        token_scan(feats, width).alias("_scan"),
     )
-    label_tok = F.element_at(F.split(F.col("_text"), " "), 1)
-    reason = F.when(kind != "data", F.lit(None).cast("string")).when(~is_decimal(label_tok), F.lit("bad_label"))
-    ff = F.col("_fault")
-    for code, name in _FAULTS.items():
-        reason = reason.when(ff == code, F.lit(name))
-    df = df.withColumn("_fault", first_fault).withColumn("kind", kind).withColumn("reason", reason)
+    reason = F.when(F.col("kind") != "data", F.lit(None).cast("string")).when(~is_decimal(F.col("_label")), F.lit("bad_label"))
+    for code, name in FAULT_NAMES.items():
+        reason = reason.when(F.col("_scan.fault") == code, F.lit(name))
+    df = df.withColumn("reason", reason)
     valid = (F.col("kind") == "data") & F.col("reason").isNull()
-    all_vals = F.transform(F.col("_feats"), lambda t: F.substring_index(t, ":", -1).try_cast("double"))
-    df = df.withColumn("_vals", F.when(valid, all_vals))
-    keep_idx = F.filter(
-        F.transform(F.col("_idx"), lambda x: (x - 1).cast("int")),
-        lambda x, pos: F.element_at(F.col("_vals"), pos + 1) != 0,
-    )
-    keep_vals = F.filter(F.col("_vals"), lambda v: v != 0)
+    kept = F.filter(F.col("_scan.entries"), lambda e: e["v"] != 0)
     return (
-        df.withColumn("day", feed_day("path"))
-        .withColumn("label", F.when(valid, label_tok.try_cast("double")))
+        df.withColumn("_kept", F.when(valid, kept))
+        .withColumn("day", feed_day("path"))
+        .withColumn("label", F.when(valid, F.col("_label").try_cast("double")))
         .withColumn("size", F.when(valid, F.lit(width)))
-        .withColumn("indices", F.when(valid, keep_idx))
-        .withColumn("vals", F.when(valid, keep_vals))
-        .withColumn("stored", F.when(valid, F.size(keep_vals)))
-        .withColumn("max_index", F.when(valid, F.coalesce(F.array_max(F.col("_idx")), F.lit(0)).cast("int")))
-        .drop("_text", "_feats", "_idx", "_ok", "_fault", "_vals")
+        .withColumn("indices", F.transform("_kept", lambda e: (e["i"] - 1).cast("int")))
+        .withColumn("vals", F.transform("_kept", lambda e: e["v"]))
+        .withColumn("stored", F.size("_kept"))
+        .withColumn("stored", F.when(valid, F.col("stored")))
+        .withColumn("max_index", F.when(valid, F.col("_scan.max_i").cast("int")))
+        .drop("_label", "_scan", "_kept")
     )
 
 
