@@ -32,6 +32,8 @@ SPARSE_SCHEMA_DDL = (
 )
 
 _TOKEN = "^[+-]?[0-9]+:" + DECIMAL_PATTERN + "$"
+# A whole token (between blanks or the line end) that obeys the token grammar.
+_GOOD_TOKEN = "(?<= )([+-]?[0-9]+:" + DECIMAL_PATTERN + ")(?= |$)"
 FAULT_NAMES = {1: "bad_token", 2: "bad_index", 3: "not_ascending"}
 
 
@@ -90,40 +92,65 @@ def token_scan(tokens: Column, width: int, *, allow_empty_value: bool = False) -
     return F.struct(scan["fault"].alias("fault"), entries.alias("entries"), scan["prev"].alias("max_i"))
 
 
+def fast_validity(text: Column, width: int) -> tuple[Column, Column, Column]:
+    """Validity of a data line and its parsed tokens without per-token lambdas.
+
+    A line is valid when every blank-separated token after the label matches the token
+    grammar (counted with one regex scan of the line), the label is a decimal, all indices
+    lie in 1..width, and the indices strictly ascend (equal to their sorted distinct set).
+    Returns ``(valid, indices, values)`` with indices still 1-based.
+    """
+    n_tokens = F.size(F.split(text, " ")) - 1
+    good_tokens = F.size(F.regexp_extract_all(text, F.lit(_GOOD_TOKEN), 1))
+    idx = F.regexp_extract_all(text, F.lit(r" ([+-]?[0-9]+):"), 1).try_cast("array<bigint>")
+    vals = F.regexp_extract_all(text, F.lit(r":([^ ]*)"), 1).try_cast("array<double>")
+    in_range = (F.size(F.array_compact(idx)) == F.size(idx)) & F.coalesce(
+        (F.array_min(idx) >= 1) & (F.array_max(idx) <= width), F.lit(True)
+    )
+    ascending = F.array_sort(F.array_distinct(idx)) == idx
+    valid = is_decimal(F.substring_index(text, " ", 1)) & (good_tokens == n_tokens) & in_range & ascending
+    return valid, idx, vals
+
+
+def first_fault(text: Column, width: int) -> Column:
+    """The first fault of a line that is not valid, reading left to right."""
+    toks = F.split(text, " ")
+    feats = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
+    scan = token_scan(feats, width)
+    reason = F.when(~is_decimal(F.element_at(toks, 1)), F.lit("bad_label"))
+    for code, name in FAULT_NAMES.items():
+        reason = reason.when(scan["fault"] == code, F.lit(name))
+    return reason
+
+
 def parse_feed_lines(lines: DataFrame, width: int = FEED_WIDTH) -> DataFrame:
     """Parse each line; keeps all input columns and adds the parse result.
 
     Added columns: ``kind`` ('empty', 'comment' or 'data'), ``reason`` (NULL for valid data
     lines), ``day``, ``label``, ``size``, ``indices`` (0-based, nonzero values only), ``vals``,
     ``stored`` (nonzero values) and ``max_index`` (largest 1-based index, zero values included).
+    The token-by-token fault scan runs only for lines that fail the fast validity check.
     """
     text = trim_line_end(F.col("line"))
-    toks = F.split(text, " ")
     kind = F.when(text == "", F.lit("empty")).when(text.startswith("#"), F.lit("comment")).otherwise(F.lit("data"))
-    feats = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
-    df = lines.select(
-        "*",
-        kind.alias("kind"),
-        F.element_at(toks, 1).alias("_label"),
-        token_scan(feats, width).alias("_scan"),
-    )
-    reason = F.when(F.col("kind") != "data", F.lit(None).cast("string")).when(~is_decimal(F.col("_label")), F.lit("bad_label"))
-    for code, name in FAULT_NAMES.items():
-        reason = reason.when(F.col("_scan.fault") == code, F.lit(name))
-    df = df.withColumn("reason", reason)
-    valid = (F.col("kind") == "data") & F.col("reason").isNull()
-    kept = F.filter(F.col("_scan.entries"), lambda e: e["v"] != 0)
+    df = lines.select("*", kind.alias("kind"), text.alias("_text"))
+    ok, idx, vals = fast_validity(F.col("_text"), width)
+    df = df.select("*", ok.alias("_ok"), idx.alias("_idx"), vals.alias("_vals"))
+    data = F.col("kind") == "data"
+    reason = F.when(~data | F.col("_ok"), F.lit(None).cast("string")).otherwise(first_fault(F.col("_text"), width))
+    valid = data & F.col("_ok")
+    kept = F.filter(F.arrays_zip(F.col("_idx").alias("i"), F.col("_vals").alias("v")), lambda e: e["v"] != 0)
     return (
-        df.withColumn("_kept", F.when(valid, kept))
+        df.withColumn("reason", reason)
+        .withColumn("_kept", F.when(valid, kept))
         .withColumn("day", feed_day("path"))
-        .withColumn("label", F.when(valid, F.col("_label").try_cast("double")))
+        .withColumn("label", F.when(valid, F.substring_index("_text", " ", 1).try_cast("double")))
         .withColumn("size", F.when(valid, F.lit(width)))
         .withColumn("indices", F.transform("_kept", lambda e: (e["i"] - 1).cast("int")))
         .withColumn("vals", F.transform("_kept", lambda e: e["v"]))
-        .withColumn("stored", F.size("_kept"))
-        .withColumn("stored", F.when(valid, F.col("stored")))
-        .withColumn("max_index", F.when(valid, F.col("_scan.max_i").cast("int")))
-        .drop("_label", "_scan", "_kept")
+        .withColumn("stored", F.when(valid, F.size("_kept")))
+        .withColumn("max_index", F.when(valid, F.coalesce(F.array_max("_idx"), F.lit(0)).cast("int")))
+        .drop("_text", "_ok", "_idx", "_vals", "_kept")
     )
 
 
