@@ -90,3 +90,14 @@ def vector_key(size="size", indices="indices", vals="vals") -> Column:
         F.xxhash64(_col(size), ki, kv).alias("h1"),
         F.xxhash64(F.lit("svmframe"), kv, ki, _col(size)).alias("h2"),
     )
+
+
+def with_columns_once(df, cols: dict):
+    """Adds ``cols`` so that each is evaluated once per row.
+
+    Catalyst inlines a computed column into every expression that reads it; for costly
+    columns read several times (parsed token arrays, filtered entries) that repeats the work.
+    Producing them through a one-element ``inline`` (a generator) keeps them as computed
+    values that later expressions only read.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))

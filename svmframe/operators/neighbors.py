@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from svmframe.functions.sparse import nonzero_entries, vector_key
+from svmframe.functions.sparse import nonzero_entries, vector_key, with_columns_once
 from svmframe.operators import _block_kernel
 from svmframe.operators._block_kernel import block_all_pairs, block_top_k
 
@@ -35,13 +35,15 @@ DEFAULT_BLOCK_ROWS = 3000
 
 
 def _prepare(df: DataFrame, id_col: str, extra: list[Column]) -> DataFrame:
+    base = df.select(F.col(id_col).cast("bigint").alias("_id"), *extra, "size", "indices", "vals")
     ki, kv = nonzero_entries("indices", "vals")
-    key = vector_key("size", "indices", "vals")
-    return df.select(
-        F.col(id_col).cast("bigint").alias("_id"),
-        *extra,
-        ki.alias("indices"),
-        kv.cast("array<double>").alias("vals"),
+    kept = with_columns_once(base, {"_ki": ki, "_kv": kv.cast("array<double>")})
+    key = vector_key("size", "_ki", "_kv")
+    names = [c for c in base.columns if c not in ("size", "indices", "vals")]
+    return kept.select(
+        *names,
+        F.col("_ki").alias("indices"),
+        F.col("_kv").alias("vals"),
         key["h1"].alias("h1"),
         key["h2"].alias("h2"),
     )
@@ -198,10 +200,13 @@ def knn_predict(
     exclude_zero: bool = True,
     max_block_rows: int = DEFAULT_BLOCK_ROWS,
     sizes: tuple[int, int] | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Every query row with its own label and the vote of its k nearest train rows.
 
     Returns the query's id column, ``label`` and ``prediction`` (NULL without candidates).
+    ``labels`` (id and label of every query row) may be given when it is cheaper to read
+    than ``queries`` itself.
     """
     nb = knn_neighbors(
         queries,
@@ -215,7 +220,8 @@ def knn_predict(
         sizes=sizes,
     )
     votes = majority_vote(nb).withColumnRenamed("query_id", query_id)
-    return queries.select(query_id, F.col("label").cast("double").alias("label")).join(votes, query_id, "left")
+    base = labels if labels is not None else queries
+    return base.select(query_id, F.col("label").cast("double").alias("label")).join(votes, query_id, "left")
 
 
 def pair_distances(queries: DataFrame, train: DataFrame, *, query_id: str, train_id: str, sizes=None) -> DataFrame:

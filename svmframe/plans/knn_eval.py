@@ -37,7 +37,8 @@ def prepare_split(
     values.
     """
     text = id_text if id_text is not None else F.col(id_col)
-    tagged = rows.withColumn("_train", is_train(text, seed, fraction))
+    # Keep only what the neighbour search needs, so no other column rides through the shuffles.
+    tagged = rows.select(id_col, "label", "size", "indices", "vals", is_train(text, seed, fraction).alias("_train"))
     sizes = split_sizes(tagged, F.col("_train"))
     if scale == "all":
         tagged = max_abs_scale(tagged, max_abs_fit(tagged), id_col, width=width)
@@ -66,8 +67,11 @@ def knn_study(
 ) -> DataFrame:
     """Per test row: its id, label and predicted label (NULL without candidates)."""
     test, train, sizes = prepare_split(rows, id_col, scale=scale, seed=seed, fraction=fraction, id_text=id_text, width=width)
+    text = id_text if id_text is not None else F.col(id_col)
+    # Ids and labels of test rows come straight from the input, not from the scaled table.
+    labels = rows.where(~is_train(text, seed, fraction)).select(id_col, F.col("label").cast("double").alias("label"))
     return knn_predict(
-        test, train, k, query_id=id_col, train_id=id_col, tie=tie, exclude_zero=exclude_zero, sizes=sizes
+        test, train, k, query_id=id_col, train_id=id_col, tie=tie, exclude_zero=exclude_zero, sizes=sizes, labels=labels
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from svmframe.functions.sparse import DECIMAL_PATTERN, is_decimal
+from svmframe.functions.sparse import DECIMAL_PATTERN, is_decimal, with_columns_once
 
 # Width of the URL feature space; 1-based feed indices run 1..FEED_WIDTH.
 FEED_WIDTH = 3231961
@@ -133,24 +133,25 @@ def parse_feed_lines(lines: DataFrame, width: int = FEED_WIDTH) -> DataFrame:
     """
     text = trim_line_end(F.col("line"))
     kind = F.when(text == "", F.lit("empty")).when(text.startswith("#"), F.lit("comment")).otherwise(F.lit("data"))
-    df = lines.select("*", kind.alias("kind"), text.alias("_text"))
+    df = with_columns_once(lines, {"_text": text})
     ok, idx, vals = fast_validity(F.col("_text"), width)
-    df = df.select("*", ok.alias("_ok"), idx.alias("_idx"), vals.alias("_vals"))
+    df = with_columns_once(df, {"kind": kind.cast("string"), "_ok": ok, "_idx": idx, "_vals": vals})
     data = F.col("kind") == "data"
-    reason = F.when(~data | F.col("_ok"), F.lit(None).cast("string")).otherwise(first_fault(F.col("_text"), width))
     valid = data & F.col("_ok")
+    reason = F.when(~data | F.col("_ok"), F.lit(None).cast("string")).otherwise(first_fault(F.col("_text"), width))
     kept = F.filter(F.arrays_zip(F.col("_idx").alias("i"), F.col("_vals").alias("v")), lambda e: e["v"] != 0)
-    return (
-        df.withColumn("reason", reason)
-        .withColumn("_kept", F.when(valid, kept))
-        .withColumn("day", feed_day("path"))
-        .withColumn("label", F.when(valid, F.substring_index("_text", " ", 1).try_cast("double")))
-        .withColumn("size", F.when(valid, F.lit(width)))
-        .withColumn("indices", F.transform("_kept", lambda e: (e["i"] - 1).cast("int")))
-        .withColumn("vals", F.transform("_kept", lambda e: e["v"]))
-        .withColumn("stored", F.when(valid, F.size("_kept")))
-        .withColumn("max_index", F.when(valid, F.coalesce(F.array_max("_idx"), F.lit(0)).cast("int")))
-        .drop("_text", "_ok", "_idx", "_vals", "_kept")
+    df = with_columns_once(df, {"reason": reason, "_kept": F.when(valid, kept)})
+    return df.select(
+        *[c for c in lines.columns],
+        "kind",
+        "reason",
+        feed_day("path").alias("day"),
+        F.when(valid, F.substring_index("_text", " ", 1).try_cast("double")).alias("label"),
+        F.when(valid, F.lit(width)).alias("size"),
+        F.transform("_kept", lambda e: (e["i"] - 1).cast("int")).alias("indices"),
+        F.transform("_kept", lambda e: e["v"]).alias("vals"),
+        F.when(valid, F.size("_kept")).alias("stored"),
+        F.when(valid, F.coalesce(F.array_max("_idx"), F.lit(0)).cast("int")).alias("max_index"),
     )
 
 
