@@ -105,17 +105,11 @@ def with_row_index(spark: SparkSession, base: str) -> DataFrame:
     return S.with_row_index(valid, ["path", "line_no"]).select("path", "line_no", "row_index")
 
 
-def recode_labels(df: DataFrame) -> DataFrame:
-    """-1 becomes 0.0; other labels keep their value."""
-    return df.withColumn("label", F.when(F.col("label") == -1, F.lit(0.0)).otherwise(F.col("label")))
-
-
 def prepare_knn_sample(spark: SparkSession, base: str, limit: int = 1615981, n: int = 10) -> DataFrame:
     """Recoded labels, features cut at a 1-based limit, first n rows of each label in feed order."""
-    rows = recode_labels(FD.ingest_feed_lines(_feed(spark, base)))
-    cut = S.truncate_features(rows, limit)
-    sample = S.balanced_sample(cut, n, ["path", "line_no"])
-    return sample.select("path", "line_no", "label", "size", "indices", "vals")
+    from svmframe.plans.feed_jobs import knn_study_sample
+
+    return knn_study_sample(_feed(spark, base), limit, n)
 
 
 def feed_day_rows(spark: SparkSession, base: str, day: int) -> DataFrame:
