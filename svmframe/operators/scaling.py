@@ -75,3 +75,20 @@ def standard_scale_dense(df: DataFrame, width: int, fit_rows: DataFrame) -> Data
             / F.when(F.coalesce(F.element_at(sd, j + 1), F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.element_at(sd, j + 1)),
         ),
     ).drop("_stats")
+
+
+def max_abs_scale_dense(df: DataFrame, width: int, fit_rows: DataFrame | None = None) -> DataFrame:
+    """Max-abs scaling of a dense ``features`` array: one aggregate of ``width`` maxima (a
+    single row, read as a scalar) and an element-wise division; positions whose maximum is 0
+    stay 0. No shuffle of the rows themselves."""
+    src = fit_rows if fit_rows is not None else df
+    maxima = src.select(F.array(*[F.max(F.abs(F.col("features")[j])) for j in range(width)]).alias("m")).scalar()
+    withm = df.withColumn("_m", maxima)
+    m = F.col("_m")
+    return withm.withColumn(
+        "features",
+        F.transform(
+            "features",
+            lambda x, j: F.when(F.coalesce(F.element_at(m, j + 1), F.lit(0.0)) > 0, x / F.element_at(m, j + 1)).otherwise(F.lit(0.0)),
+        ),
+    ).drop("_m")

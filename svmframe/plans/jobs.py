@@ -302,8 +302,13 @@ def sample_size_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 
 def knn_evaluate_embeddings(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
-    rows = embedding_rows(read_table(spark, base, "embeddings"))
-    return _knn_evaluate(rows, "id", k, width=64)
+    """7-NN on 64-dimensional embeddings scaled per dimension by its max-abs over all rows."""
+    from svmframe.operators.scaling import max_abs_scale_dense
+    from svmframe.sources.tables import dense_to_sparse
+
+    rows = embedding_rows(read_table(spark, base, "embeddings")).select("id", "label", "features")
+    scaled = dense_to_sparse(max_abs_scale_dense(rows, 64), 64)
+    return _knn_evaluate(scaled, "id", k, scale=None)
 
 
 def hashed_token_vectors(spark: SparkSession, base: str) -> DataFrame:
@@ -311,8 +316,10 @@ def hashed_token_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def knn_evaluate_documents(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
+    """k-NN on hashed document vectors. Every stored value is 1.0, so max-abs scaling is the
+    identity and is skipped."""
     rows = hashed_token_vectors(spark, base).where(F.col("label").isNotNull())
-    return _knn_evaluate(rows, "doc_id", k, width=FEED_WIDTH)
+    return _knn_evaluate(rows, "doc_id", k, scale=None)
 
 
 # Preparation ---------------------------------------------------------------------------
