@@ -99,6 +99,11 @@ def inferred_widths(spark: SparkSession, base: str) -> DataFrame:
     return FD.inferred_widths(_feed(spark, base))
 
 
+def late_feed_files(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed file: landing lag in days, deliveries and lines; flags files that landed late."""
+    return FD.late_feed_files(_feed(spark, base))
+
+
 def with_row_index(spark: SparkSession, base: str) -> DataFrame:
     """Valid feed lines numbered from 0 in (path, line_no) order."""
     valid = FD.ingest_feed_lines(_feed(spark, base)).select("path", "line_no")

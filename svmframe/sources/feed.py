@@ -208,3 +208,27 @@ def inferred_widths(lines: DataFrame, width: int = FEED_WIDTH) -> DataFrame:
         .groupBy("path")
         .agg(F.count("*").alias("valid"), F.max("max_index").cast("int").alias("width"))
     )
+
+
+def late_feed_files(lines: DataFrame, feed_start: str = "2026-03-02") -> DataFrame:
+    """Per feed file: its day, first landing, number of deliveries and distinct lines, and its
+    lag in days from the feed day's date (day 0 is ``feed_start``) to its first landing date
+    (UTC). A file normally lands the day after its feed day (lag 1); ``late`` flags lag > 1.
+    """
+    per_file = lines.groupBy("path").agg(
+        F.min("landed_at").alias("first_landed"),
+        F.count_distinct("landed_at").alias("deliveries"),
+        F.count_distinct("line_no").alias("lines"),
+    )
+    day = feed_day("path")
+    feed_date = F.date_add(F.to_date(F.lit(feed_start)), day)
+    lag = F.datediff(F.to_date("first_landed"), feed_date)
+    return per_file.select(
+        "path",
+        day.alias("day"),
+        "first_landed",
+        F.col("deliveries").cast("bigint"),
+        F.col("lines").cast("bigint"),
+        lag.alias("lag_days"),
+        (lag > 1).alias("late"),
+    )

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 import os
 
