@@ -170,33 +170,33 @@ def feed_line_errors(lines: DataFrame, width: int = FEED_WIDTH) -> DataFrame:
 
 
 def daily_feed_profile(lines: DataFrame, width: int = FEED_WIDTH) -> DataFrame:
-    """Per feed day: data lines, valid/malformed, classes, stored values, files, landing range."""
-    parsed = parse_feed_lines(distinct_feed_lines(lines), width).where(F.col("kind") == "data")
-    valid = F.col("reason").isNull()
-    counts = parsed.groupBy(F.col("day")).agg(
-        F.count("*").alias("lines"),
+    """Per feed day: data lines, valid/malformed, classes, stored values, files, landing range.
+
+    One scan and one shuffle: the dedupe aggregate also keeps each line's first and last
+    landing, so repeated deliveries still count toward the landing range.
+    """
+    distinct = lines.groupBy("path", "line_no").agg(
+        F.min("line").alias("line"), F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last")
+    )
+    parsed = parse_feed_lines(distinct, width)
+    data = F.col("kind") == "data"
+    valid = data & F.col("reason").isNull()
+    out = parsed.where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.count_if(data).alias("lines"),
         F.count_if(valid).alias("valid"),
-        F.count_if(~valid).alias("malformed"),
+        F.count_if(data & F.col("reason").isNotNull()).alias("malformed"),
         F.count_if(valid & (F.col("label") > 0)).alias("malicious"),
         F.count_if(valid & (F.col("label") < 0)).alias("benign"),
-        F.coalesce(F.sum(F.when(valid, F.col("stored"))), F.lit(0)).cast("bigint").alias("stored"),
-    )
-    landing = lines.groupBy(feed_day("path").alias("day")).agg(
+        F.coalesce(F.sum(F.when(valid, F.col("stored"))), F.lit(0)).alias("stored"),
         F.count_distinct("path").alias("files"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
+        F.min("_first").alias("first_landed"),
+        F.max("_last").alias("last_landed"),
     )
-    zero = F.lit(0).cast("bigint")
-    return (
-        landing.where(F.col("day").isNotNull())
-        .join(counts, "day", "left")
-        .select(
-            "day",
-            *[F.coalesce(F.col(c), zero).alias(c) for c in ("lines", "valid", "malformed", "malicious", "benign", "stored")],
-            "files",
-            "first_landed",
-            "last_landed",
-        )
+    return out.select(
+        "day",
+        *[F.col(c).cast("bigint").alias(c) for c in ("lines", "valid", "malformed", "malicious", "benign", "stored", "files")],
+        "first_landed",
+        "last_landed",
     )
 
 
