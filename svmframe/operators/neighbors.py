@@ -49,13 +49,19 @@ def _prepare(df: DataFrame, id_col: str, extra: list[Column]) -> DataFrame:
     )
 
 
+# Blocks are never cut below this many rows just to give idle cores work.
+MIN_BLOCK_ROWS = 256
+
+
 def _block_counts(spark, n_queries: int, n_train: int, max_block_rows: int) -> tuple[int, int]:
     bq = max(1, math.ceil(n_queries / max_block_rows))
     bt = max(1, math.ceil(n_train / max_block_rows))
-    # Give every core a block pair to work on even when both sides are small.
+    # Give every core a block pair to work on when both sides are small, without shrinking
+    # train blocks below MIN_BLOCK_ROWS (each extra train block copies every query once more).
     par = max(1, spark.sparkContext.defaultParallelism)
     if bq * bt < par:
-        bt = max(bt, min(max(1, n_train), math.ceil(par / bq)))
+        floor_rows = min(max_block_rows, MIN_BLOCK_ROWS)
+        bt = max(bt, min(max(1, math.ceil(n_train / floor_rows)), math.ceil(par / bq)))
     return bq, bt
 
 

@@ -16,6 +16,8 @@ from svmframe.functions.sparse import nonzero_count, truncate_entries, value_at
 from svmframe.session import shared_dir
 
 _POS_BITS = 33
+# Largest per-group limit that Spark plans as a partial (pre-shuffle) group limit.
+WINDOW_LIMIT = 1000
 # Positions up to this bound are served by a top-k instead of numbering the whole table.
 TOP_K_POSITIONS = 100_000
 
@@ -23,11 +25,18 @@ TOP_K_POSITIONS = 100_000
 def balanced_sample(df: DataFrame, n: int, order_cols: list[str], label_col: str = "label") -> DataFrame:
     """The first ``n`` rows of each label in ``order_cols`` order; short classes keep all rows.
 
-    ``row_number() <= n`` is planned as a group limit that also runs before the shuffle, so a
-    class holding most rows sends only ``n`` rows per task.
+    Up to ``WINDOW_LIMIT`` rows per class, ``row_number() <= n`` is planned as a group limit
+    that also runs before the shuffle, so a class holding most rows sends only ``n`` rows per
+    task. Beyond it, rows are ranked within their class from a distributed row numbering
+    (``with_row_index`` over label then order), so no class is ever sorted by one task.
     """
-    w = Window.partitionBy(label_col).orderBy(*order_cols)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    if n <= WINDOW_LIMIT:
+        w = Window.partitionBy(label_col).orderBy(*order_cols)
+        return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    numbered = with_row_index(df, [label_col, *order_cols], "_pos")
+    first = numbered.groupBy(label_col).agg(F.min("_pos").alias("_first"))
+    ranked = numbered.join(first, label_col)
+    return ranked.where(F.col("_pos") - F.col("_first") < n).drop("_pos", "_first")
 
 
 def filter_by_label(df: DataFrame, labels, label_col: str = "label") -> DataFrame:

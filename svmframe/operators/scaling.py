@@ -39,7 +39,11 @@ def max_abs_scale(df: DataFrame, fit: DataFrame, id_col: str, *, width: int | No
         *other, F.col("_e.feature").alias("feature"), F.col("_e.value").alias("value")
     )
     fitted = fit.select("feature", "max_abs")
-    if width is not None and width <= BROADCAST_FEATURES:
+    # The fitted table has at most one row per feature: broadcast it when that bound (the
+    # width) or its measured row count is small enough; otherwise shuffle-join it, where
+    # adaptive execution splits features that occur in most rows.
+    n_features = width if width is not None else fitted.count()
+    if n_features <= BROADCAST_FEATURES:
         fitted = F.broadcast(fitted)
     joined = exploded.join(fitted, "feature", "left")
     scale = F.when(F.col("max_abs") > 0, F.col("max_abs"))

@@ -119,3 +119,14 @@ def test_split_flag_matches_python_md5(spark):
     for i, t in got.items():
         h = int(hashlib.md5(f"1234:{i}".encode()).hexdigest()[:8], 16) / 2**32
         assert t == (h < 0.7)
+
+
+def test_balanced_sample_large_n_uses_distributed_rank(spark):
+    from svmframe.operators.sampling import WINDOW_LIMIT
+
+    rows = [(i, float(i % 3 == 0)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, label double")
+    n = WINDOW_LIMIT + 5
+    got = sorted(r.id for r in S.balanced_sample(df, n, ["id"]).collect())
+    want = sorted([i for i, l in rows if l == 1.0][:n] + [i for i, l in rows if l == 0.0][:n])
+    assert got == want
