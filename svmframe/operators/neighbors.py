@@ -66,6 +66,25 @@ def _block_counts(spark, n_queries: int, n_train: int, max_block_rows: int) -> t
 
 
 ALL_PAIRS_BLOCK_ROWS = 1000
+# At most this many partitions per core for the block pairs (each partition runs its block
+# pairs one after another, so memory stays bounded by one block pair).
+PARTITIONS_PER_CORE = 4
+
+
+def _block_partitions(spark, pairs_per_group: int, grouped: bool) -> int:
+    """Partitions for the block pairs: one per pair up to PARTITIONS_PER_CORE per core (with
+    groups the number of pairs is unknown, so the cap is used)."""
+    cap = max(1, spark.sparkContext.defaultParallelism) * PARTITIONS_PER_CORE
+    return cap if grouped else max(1, min(pairs_per_group, cap))
+
+
+def _group_sizes(queries: DataFrame, train: DataFrame, groups: list[str]) -> tuple[int, int]:
+    """Row counts of the largest query group and the largest train group (two small aggregates)."""
+    if not groups:
+        return queries.count(), train.count()
+    q = queries.groupBy(*groups).count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    t = train.groupBy(*groups).count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    return int(q), int(t)
 
 
 def knn_candidates(
@@ -79,34 +98,40 @@ def knn_candidates(
     exclude_zero: bool = True,
     max_block_rows: int = DEFAULT_BLOCK_ROWS,
     sizes: tuple[int, int] | None = None,
+    groups: list[str] | None = None,
 ) -> DataFrame:
     """Per query, the candidates that can be among its k nearest train rows.
 
     ``queries`` and ``train`` are sparse tables (``size, indices, vals``; train also ``label``).
     ``tie`` orders train rows at equal rounded distance (default: the train id).
     With ``exclude_zero`` train rows at distance 0 (identical vectors) are never candidates.
-    ``sizes`` may give upper bounds of both row counts to skip counting them.
-    Returns ``query_id, train_id, train_label, distance, tie``.
+    ``sizes`` may give upper bounds of both row counts (per group) to skip counting them.
+    ``groups`` names columns that split both sides into independent searches (for example
+    one per parameter setting of a sweep); they all run in the same blocked join.
+    With ``k=None`` every pair is returned with its distance (identical vectors at exactly 0).
+    Returns ``*groups, query_id, train_id, train_label, distance, tie``.
     """
     spark = queries.sparkSession
+    groups = list(groups or [])
+    # Fresh aliases: both sides may come from one source, and the cogroup needs distinct columns.
+    gcols = [F.col(g).alias(g) for g in groups]
     tie_expr = (tie if tie is not None else F.col(train_id)).alias("tie")
-    q = _prepare(queries, query_id, []).withColumnRenamed("_id", "qid")
-    t = _prepare(train, train_id, [F.col("label").cast("double").alias("label"), tie_expr]).withColumnRenamed(
+    q = _prepare(queries, query_id, gcols).withColumnRenamed("_id", "qid")
+    t = _prepare(train, train_id, [*gcols, F.col("label").cast("double").alias("label"), tie_expr]).withColumnRenamed(
         "_id", "tid"
     )
     tie_type = t.schema["tie"].dataType
-    n_q, n_t = sizes if sizes is not None else (queries.count(), train.count())
+    fields = [T.StructField(g, q.schema[g].dataType) for g in groups] + [
+        T.StructField("query_id", T.LongType()),
+        T.StructField("train_id", T.LongType()),
+        T.StructField("train_label", T.DoubleType()),
+        T.StructField("distance", T.DoubleType()),
+        T.StructField("tie", tie_type),
+    ]
+    out_type = T.StructType(fields)
+    n_q, n_t = sizes if sizes is not None else _group_sizes(queries, train, groups)
     if n_q == 0 or n_t == 0:
-        schema = T.StructType(
-            [
-                T.StructField("query_id", T.LongType()),
-                T.StructField("train_id", T.LongType()),
-                T.StructField("train_label", T.DoubleType()),
-                T.StructField("distance", T.DoubleType()),
-                T.StructField("tie", tie_type),
-            ]
-        )
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], out_type)
     bq, bt = _block_counts(spark, n_q, n_t, max_block_rows)
     qb = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)).cast("int")).withColumn(
         "tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))
@@ -114,15 +139,6 @@ def knn_candidates(
     tb = t.withColumn("tb", F.pmod(F.xxhash64("tid"), F.lit(bt)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))
     )
-    out_type = T.StructType(
-        [
-            T.StructField("query_id", T.LongType()),
-            T.StructField("train_id", T.LongType()),
-            T.StructField("train_label", T.DoubleType()),
-            T.StructField("distance", T.DoubleType()),
-            T.StructField("tie", tie_type),
-        ]
-    )
     tie_arrow = pa.string() if isinstance(tie_type, T.StringType) else pa.int64()
     arrow_schema = pa.schema(
         [
@@ -133,18 +149,27 @@ def knn_candidates(
             ("tie", tie_arrow),
         ]
     )
-    kk, excl = (int(k) if k is not None else None), bool(exclude_zero)
+    kk, excl, n_groups = (int(k) if k is not None else None), bool(exclude_zero), len(groups)
 
-    def per_block(left: pa.Table, right: pa.Table) -> pa.Table:
+    def per_block(key, left: pa.Table, right: pa.Table) -> pa.Table:
         if kk is None:
-            return block_all_pairs(left, right, arrow_schema)
-        return block_top_k(left, right, kk, excl, arrow_schema)
-
-    return (
-        qb.groupBy("qb", "tb")
-        .cogroup(tb.groupBy("qb", "tb"))
-        .applyInArrow(per_block, schema=out_type)
-    )
+            out = block_all_pairs(left, right, arrow_schema)
+        else:
+            out = block_top_k(left, right, kk, excl, arrow_schema)
+        if n_groups == 0:
+            return out
+        values = [key[i].as_py() if hasattr(key[i], "as_py") else key[i] for i in range(n_groups)]
+        cols = [pa.array([v] * out.num_rows, type=left.schema.field(g).type) for v, g in zip(values, groups)]
+        return pa.Table.from_arrays([*cols, *out.columns], names=[*groups, *out.column_names])
+
+    keys = [*groups, "qb", "tb"]
+    # The kernel is heavy per byte, so the block pairs are spread over a fixed number of
+    # partitions (adaptive execution would otherwise merge these small shuffles into one or
+    # two tasks). Both sides share the partitioning, so the cogroup adds no other exchange.
+    parts = _block_partitions(spark, bq * bt, bool(groups))
+    qb = qb.repartition(parts, *keys)
+    tb = tb.repartition(parts, *keys)
+    return qb.groupBy(*keys).cogroup(tb.groupBy(*keys)).applyInArrow(per_block, schema=out_type)
 
 
 def knn_neighbors(
@@ -158,12 +183,15 @@ def knn_neighbors(
     exclude_zero: bool = True,
     max_block_rows: int = DEFAULT_BLOCK_ROWS,
     sizes: tuple[int, int] | None = None,
+    groups: list[str] | None = None,
 ) -> DataFrame:
-    """The k nearest train rows of each query: ``query_id, train_id, train_label, distance, rank``.
+    """The k nearest train rows of each query:
+    ``*groups, query_id, train_id, train_label, distance, rank``.
 
     Order: distance rounded to 9 decimals, then the tie key. A query with fewer candidates
     lists all of them; a query with none has no rows.
     """
+    groups = list(groups or [])
     cand = knn_candidates(
         queries,
         train,
@@ -174,18 +202,21 @@ def knn_neighbors(
         exclude_zero=exclude_zero,
         max_block_rows=max_block_rows,
         sizes=sizes,
+        groups=groups,
     )
-    w = Window.partitionBy("query_id").orderBy(F.round("distance", 9), F.col("tie"))
+    w = Window.partitionBy(*groups, "query_id").orderBy(F.round("distance", 9), F.col("tie"))
     return (
         cand.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select("query_id", "train_id", "train_label", "distance", F.col("rank").cast("int"))
+        .select(*groups, "query_id", "train_id", "train_label", "distance", F.col("rank").cast("int"))
     )
 
 
-def majority_vote(neighbors: DataFrame) -> DataFrame:
-    """Most frequent neighbour label per query, the lowest on a tie: ``query_id, prediction``."""
-    return neighbors.groupBy("query_id").agg(F.mode("train_label", deterministic=True).alias("prediction"))
+def majority_vote(neighbors: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """Most frequent neighbour label per query, the lowest on a tie: ``*groups, query_id, prediction``."""
+    return neighbors.groupBy(*(groups or []), "query_id").agg(
+        F.mode("train_label", deterministic=True).alias("prediction")
+    )
 
 
 def mean_vote(neighbors: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -207,13 +238,15 @@ def knn_predict(
     max_block_rows: int = DEFAULT_BLOCK_ROWS,
     sizes: tuple[int, int] | None = None,
     labels: DataFrame | None = None,
+    groups: list[str] | None = None,
 ) -> DataFrame:
     """Every query row with its own label and the vote of its k nearest train rows.
 
-    Returns the query's id column, ``label`` and ``prediction`` (NULL without candidates).
-    ``labels`` (id and label of every query row) may be given when it is cheaper to read
-    than ``queries`` itself.
+    Returns ``*groups``, the query's id column, ``label`` and ``prediction`` (NULL without
+    candidates). ``labels`` (groups, id and label of every query row) may be given when it is
+    cheaper to read than ``queries`` itself.
     """
+    groups = list(groups or [])
     nb = knn_neighbors(
         queries,
         train,
@@ -224,10 +257,13 @@ def knn_predict(
         exclude_zero=exclude_zero,
         max_block_rows=max_block_rows,
         sizes=sizes,
+        groups=groups,
     )
-    votes = majority_vote(nb).withColumnRenamed("query_id", query_id)
+    votes = majority_vote(nb, groups).withColumnRenamed("query_id", query_id)
     base = labels if labels is not None else queries
-    return base.select(query_id, F.col("label").cast("double").alias("label")).join(votes, query_id, "left")
+    return base.select(*groups, query_id, F.col("label").cast("double").alias("label")).join(
+        votes, [*groups, query_id], "left"
+    )
 
 
 def pair_distances(queries: DataFrame, train: DataFrame, *, query_id: str, train_id: str, sizes=None) -> DataFrame:

@@ -22,21 +22,31 @@ WINDOW_LIMIT = 1000
 TOP_K_POSITIONS = 100_000
 
 
-def balanced_sample(df: DataFrame, n: int, order_cols: list[str], label_col: str = "label") -> DataFrame:
+def balanced_sample(
+    df: DataFrame, n: int, order_cols: list[str], label_col: str = "label", rank_col: str | None = None
+) -> DataFrame:
     """The first ``n`` rows of each label in ``order_cols`` order; short classes keep all rows.
 
     Up to ``WINDOW_LIMIT`` rows per class, ``row_number() <= n`` is planned as a group limit
     that also runs before the shuffle, so a class holding most rows sends only ``n`` rows per
     task. Beyond it, rows are ranked within their class from a distributed row numbering
     (``with_row_index`` over label then order), so no class is ever sorted by one task.
+    ``rank_col`` keeps each row's 1-based rank within its class.
     """
+    keep = rank_col or "_rn"
     if n <= WINDOW_LIMIT:
         w = Window.partitionBy(label_col).orderBy(*order_cols)
-        return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
-    numbered = with_row_index(df, [label_col, *order_cols], "_pos")
-    first = numbered.groupBy(label_col).agg(F.min("_pos").alias("_first"))
-    ranked = numbered.join(first, label_col)
-    return ranked.where(F.col("_pos") - F.col("_first") < n).drop("_pos", "_first")
+        out = df.withColumn(keep, F.row_number().over(w)).where(F.col(keep) <= n)
+    else:
+        numbered = with_row_index(df, [label_col, *order_cols], "_pos")
+        first = numbered.groupBy(label_col).agg(F.min("_pos").alias("_first"))
+        out = (
+            numbered.join(first, label_col)
+            .withColumn(keep, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+            .where(F.col(keep) <= n)
+            .drop("_pos", "_first")
+        )
+    return out if rank_col else out.drop(keep)
 
 
 def filter_by_label(df: DataFrame, labels, label_col: str = "label") -> DataFrame:

@@ -21,12 +21,22 @@ def cells(df: DataFrame, *keep: str) -> DataFrame:
     return df.select(*keep, F.inline(z))
 
 
-def max_abs_fit(df: DataFrame) -> DataFrame:
-    """``feature, max_abs`` for every feature stored in some row (0 if all its stored values are 0)."""
-    return cells(df).groupBy("feature").agg(F.max(F.abs("value")).cast("double").alias("max_abs"))
+def max_abs_fit(df: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """``*groups, feature, max_abs`` for every feature stored in some row (0 if all its stored
+    values are 0); with ``groups``, one fit per group."""
+    groups = list(groups or [])
+    return cells(df, *groups).groupBy(*groups, "feature").agg(F.max(F.abs("value")).cast("double").alias("max_abs"))
 
 
-def max_abs_scale(df: DataFrame, fit: DataFrame, id_col: str, *, width: int | None = None, default_scale: float | None = None) -> DataFrame:
+def max_abs_scale(
+    df: DataFrame,
+    fit: DataFrame,
+    id_col: str,
+    *,
+    width: int | None = None,
+    default_scale: float | None = None,
+    groups: list[str] | None = None,
+) -> DataFrame:
     """Divide every nonzero value by its feature's max-abs; zero entries are dropped.
 
     Features missing from ``fit`` or fitted at 0 are divided by ``default_scale`` when given
@@ -38,14 +48,20 @@ def max_abs_scale(df: DataFrame, fit: DataFrame, id_col: str, *, width: int | No
     exploded = df.select(*other, F.explode_outer(z).alias("_e")).select(
         *other, F.col("_e.feature").alias("feature"), F.col("_e.value").alias("value")
     )
-    fitted = fit.select("feature", "max_abs")
-    # The fitted table has at most one row per feature: broadcast it when that bound (the
-    # width) or its measured row count is small enough; otherwise shuffle-join it, where
+    groups = list(groups or [])
+    fitted = fit.select(*groups, "feature", "max_abs")
+    # The fitted table has at most one row per feature (and group): broadcast it when that
+    # bound or its measured row count is small enough; otherwise shuffle-join it, where
     # adaptive execution splits features that occur in most rows.
-    n_features = width if width is not None else fitted.count()
+    if width is not None and not groups:
+        n_features = width
+    else:
+        # Measure it; the fitted table is small next to the rows, so keep it cached for the join.
+        fitted = fitted.cache()
+        n_features = fitted.count()
     if n_features <= BROADCAST_FEATURES:
         fitted = F.broadcast(fitted)
-    joined = exploded.join(fitted, "feature", "left")
+    joined = exploded.join(fitted, [*groups, "feature"], "left")
     scale = F.when(F.col("max_abs") > 0, F.col("max_abs"))
     if default_scale is not None:
         scale = F.coalesce(scale, F.lit(float(default_scale)))

@@ -14,9 +14,12 @@ from svmframe.operators.scaling import max_abs_fit, max_abs_scale
 from svmframe.operators.split import DEFAULT_SEED, is_train
 
 
-def split_sizes(rows: DataFrame, train_flag: Column) -> tuple[int, int]:
-    """(test rows, train rows) in one aggregate, used to size the k-NN blocks."""
-    r = rows.agg(F.count_if(~train_flag).alias("q"), F.count_if(train_flag).alias("t")).first()
+def split_sizes(rows: DataFrame, train_flag: Column, groups: list[str] | None = None) -> tuple[int, int]:
+    """(test rows, train rows) of the largest group, from one aggregate of the unscaled rows;
+    used to size the k-NN blocks."""
+    groups = list(groups or [])
+    per = rows.groupBy(*groups).agg(F.count_if(~train_flag).alias("q"), F.count_if(train_flag).alias("t"))
+    r = per.agg(F.coalesce(F.max("q"), F.lit(0)).alias("q"), F.coalesce(F.max("t"), F.lit(0)).alias("t")).first()
     return int(r["q"]), int(r["t"])
 
 
@@ -29,22 +32,26 @@ def prepare_split(
     fraction: float = 0.7,
     id_text: Column | None = None,
     width: int | None = None,
+    groups: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame, tuple[int, int]]:
     """Tags rows train/test, scales them, and returns ``(test, train, sizes)``.
 
     ``scale``: 'all' fits max-abs on all rows before the split; 'train' fits on train rows
     only (test values of features without a train maximum are divided by 1); None keeps raw
-    values.
+    values. With ``groups``, each group is split, scaled and later searched on its own.
     """
+    groups = list(groups or [])
     text = id_text if id_text is not None else F.col(id_col)
     # Keep only what the neighbour search needs, so no other column rides through the shuffles.
-    tagged = rows.select(id_col, "label", "size", "indices", "vals", is_train(text, seed, fraction).alias("_train"))
-    sizes = split_sizes(tagged, F.col("_train"))
+    tagged = rows.select(
+        *groups, id_col, "label", "size", "indices", "vals", is_train(text, seed, fraction).alias("_train")
+    )
+    sizes = split_sizes(tagged, F.col("_train"), groups)
     if scale == "all":
-        tagged = max_abs_scale(tagged, max_abs_fit(tagged), id_col, width=width)
+        tagged = max_abs_scale(tagged, max_abs_fit(tagged, groups), id_col, width=width, groups=groups)
     elif scale == "train":
-        fit = max_abs_fit(tagged.where(F.col("_train")))
-        tagged = max_abs_scale(tagged, fit, id_col, width=width, default_scale=1.0)
+        fit = max_abs_fit(tagged.where(F.col("_train")), groups)
+        tagged = max_abs_scale(tagged, fit, id_col, width=width, default_scale=1.0, groups=groups)
     elif scale is not None:
         raise ValueError(f"unknown scale mode: {scale!r}")
     test = tagged.where(~F.col("_train")).drop("_train")
@@ -64,14 +71,29 @@ def knn_study(
     id_text: Column | None = None,
     tie: Column | None = None,
     width: int | None = None,
+    groups: list[str] | None = None,
 ) -> DataFrame:
-    """Per test row: its id, label and predicted label (NULL without candidates)."""
-    test, train, sizes = prepare_split(rows, id_col, scale=scale, seed=seed, fraction=fraction, id_text=id_text, width=width)
+    """Per test row (and group): its id, label and predicted label (NULL without candidates)."""
+    groups = list(groups or [])
+    test, train, sizes = prepare_split(
+        rows, id_col, scale=scale, seed=seed, fraction=fraction, id_text=id_text, width=width, groups=groups
+    )
     text = id_text if id_text is not None else F.col(id_col)
     # Ids and labels of test rows come straight from the input, not from the scaled table.
-    labels = rows.where(~is_train(text, seed, fraction)).select(id_col, F.col("label").cast("double").alias("label"))
+    labels = rows.where(~is_train(text, seed, fraction)).select(
+        *groups, id_col, F.col("label").cast("double").alias("label")
+    )
     return knn_predict(
-        test, train, k, query_id=id_col, train_id=id_col, tie=tie, exclude_zero=exclude_zero, sizes=sizes, labels=labels
+        test,
+        train,
+        k,
+        query_id=id_col,
+        train_id=id_col,
+        tie=tie,
+        exclude_zero=exclude_zero,
+        sizes=sizes,
+        labels=labels,
+        groups=groups,
     )
 
 
@@ -91,13 +113,17 @@ def study_neighbors(
     return knn_neighbors(test, train, k, query_id=id_col, train_id=id_col, exclude_zero=exclude_zero, sizes=sizes)
 
 
-def score(predictions: DataFrame) -> DataFrame:
-    """``correct, total, accuracy``; NULL predictions count as wrong, accuracy NULL if no rows."""
-    agg = predictions.agg(
+def score(predictions: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """``*groups, correct, total, accuracy``; NULL predictions count as wrong, accuracy NULL if
+    no rows."""
+    groups = list(groups or [])
+    agg = predictions.groupBy(*groups).agg(
         F.count_if(F.col("prediction") == F.col("label")).cast("bigint").alias("correct"),
         F.count("*").cast("bigint").alias("total"),
     )
-    return agg.select("correct", "total", F.try_divide(F.col("correct"), F.col("total")).cast("double").alias("accuracy"))
+    return agg.select(
+        *groups, "correct", "total", F.try_divide(F.col("correct"), F.col("total")).cast("double").alias("accuracy")
+    )
 
 
 def knn_evaluate(rows: DataFrame, id_col: str, k: int = 7, **kwargs) -> DataFrame:
