@@ -7,22 +7,23 @@ is left to the caller (see ``sources.writers`` and ``plans.feed_jobs``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from svmframe.operators import metrics as M
 from svmframe.operators import profile as P
 from svmframe.operators import sampling as S
 from svmframe.operators.mlp import mlp_fit, mlp_predict as _mlp_predict, with_feature_vector
-from svmframe.operators.neighbors import distances_to_row as _distances_to_row, knn_predict as _knn_predict
-from svmframe.operators.scaling import max_abs_fit as _max_abs_fit, max_abs_scale as _max_abs_scale
-from svmframe.operators.split import is_train, random_split as _random_split
+from svmframe.operators.neighbors import distances_to_row as _distances_to_row, knn_predict as _knn_predict, pair_distances
+from svmframe.operators.scaling import max_abs_fit as _max_abs_fit, max_abs_scale as _max_abs_scale, max_abs_scale_dense
+from svmframe.operators.split import holdout_split as _holdout, is_train, random_split as _random_split
 from svmframe.plans import dense_study as D
 from svmframe.plans import sweeps as SW
-from svmframe.plans.knn_eval import knn_evaluate as _knn_evaluate, knn_study, score, study_neighbors
+from svmframe.plans.feed_jobs import knn_study_sample
+from svmframe.plans.knn_eval import knn_evaluate as _knn_evaluate, knn_study, prepare_split, score, study_neighbors
 from svmframe.sources import feed as FD
 from svmframe.sources import text_tables as TT
-from svmframe.sources.tables import embedding_rows, hashed_token_vectors as _hashed, read_table, table_path, url_vectors
+from svmframe.sources.tables import dense_to_sparse, embedding_rows, hashed_token_vectors as _hashed, read_table, table_path, url_vectors
 from svmframe.sources.writers import to_dense
 from svmframe.functions.sparse import libsvm_line
 
@@ -112,8 +113,6 @@ def with_row_index(spark: SparkSession, base: str) -> DataFrame:
 
 def prepare_knn_sample(spark: SparkSession, base: str, limit: int = 1615981, n: int = 10) -> DataFrame:
     """Recoded labels, features cut at a 1-based limit, first n rows of each label in feed order."""
-    from svmframe.plans.feed_jobs import knn_study_sample
-
     return knn_study_sample(_feed(spark, base), limit, n)
 
 
@@ -210,17 +209,13 @@ def nearest_to_row(spark: SparkSession, base: str, query: int | None = None, k:
     rows = _urls(spark, base)
     d = _distances_to_row(rows, _query_row(rows, query), id_col="row_id").where(F.col("distance") > 0)
     top = d.orderBy(F.round("distance", 9), "row_id").limit(k)
-    from pyspark.sql import Window
-
+    # Numbering the k kept rows (a bounded set) needs no partitioning.
     w = Window.orderBy(F.round("distance", 9), "row_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "row_id", "label", "distance")
 
 
 def pairwise_distances(spark: SparkSession, base: str) -> DataFrame:
     """Distance of every (test, train) pair under the seeded split."""
-    from svmframe.operators.neighbors import pair_distances
-    from svmframe.plans.knn_eval import prepare_split
-
     test, train, sizes = prepare_split(_urls(spark, base), "row_id", scale=None)
     return pair_distances(test, train, query_id="row_id", train_id="row_id", sizes=sizes)
 
@@ -237,8 +232,7 @@ def dense_knn_holdout(spark: SparkSession, base: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, base: str, seed: int = 1234, test_fraction: float = 0.25) -> DataFrame:
-    from svmframe.operators.split import holdout_split as _holdout
-
+    """Exact-size shuffled holdout of the valid dense rows."""
     return _holdout(_dense(spark, base), D.line_id(), ["path", "line_no"], seed, test_fraction).select("path", "line_no", "split")
 
 
@@ -308,9 +302,6 @@ def sample_size_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 def knn_evaluate_embeddings(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
     """7-NN on 64-dimensional embeddings scaled per dimension by its max-abs over all rows."""
-    from svmframe.operators.scaling import max_abs_scale_dense
-    from svmframe.sources.tables import dense_to_sparse
-
     rows = embedding_rows(read_table(spark, base, "embeddings")).select("id", "label", "features")
     scaled = dense_to_sparse(max_abs_scale_dense(rows, 64), 64)
     return _knn_evaluate(scaled, "id", k, scale=None)

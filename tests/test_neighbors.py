@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,7 +105,3 @@ def test_pair_distances_cover_all_pairs(spark, table):
     assert by[(0, 1)] == 0.0 and by[(0, 4)] == 3.0
     assert abs(by[(0, 5)] - math.sqrt(85)) < 1e-12
     assert all(abs(by[(a, b)] - by[(b, a)]) < 1e-12 for a, b in by)
-
-
-def test_vote_counts_follow_majority():
-    assert Counter([0, 1, 1]).most_common(1)[0][0] == 1
