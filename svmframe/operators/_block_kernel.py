@@ -187,9 +187,48 @@ def _exact(b, ri, ci):
     return np.sqrt(_exact_sq_dist(ri, ci, *b["q"], *b["tc"], b["width"]))
 
 
+# Rows of each side handled at once; larger blocks are walked chunk by chunk.
+CHUNK_ROWS = 3000
+
+
 def block_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema: pa.Schema) -> pa.Table:
     """Candidates for the k nearest train rows of each query row of this block pair.
 
+    Blocks larger than ``CHUNK_ROWS`` on either side are processed chunk pair by chunk pair
+    (memory bounded by one chunk pair); the chunk results are merged per query with the same
+    rule, which keeps the result exact.
+    """
+    if q.num_rows <= CHUNK_ROWS and t.num_rows <= CHUNK_ROWS:
+        return _chunk_top_k(q, t, k, exclude_zero, out_schema)
+    parts = []
+    for qs in range(0, q.num_rows, CHUNK_ROWS):
+        qc = q.slice(qs, CHUNK_ROWS)
+        for ts in range(0, t.num_rows, CHUNK_ROWS):
+            part = _chunk_top_k(qc, t.slice(ts, CHUNK_ROWS), k, exclude_zero, out_schema)
+            if part.num_rows:
+                parts.append(part)
+    if not parts:
+        return out_schema.empty_table()
+    return _keep_near_kth(pa.concat_tables(parts).combine_chunks(), k)
+
+
+def _keep_near_kth(cand: pa.Table, k: int) -> pa.Table:
+    """Per query, the candidates within rounding distance (2e-9) of its k-th distance."""
+    qid = cand.column("query_id").to_numpy()
+    dist = cand.column("distance").to_numpy()
+    _, tie_rank = np.unique(cand.column("tie").to_numpy(zero_copy_only=False), return_inverse=True)
+    o = np.lexsort((tie_rank.reshape(-1), dist, qid))
+    qid_s, dist_s = qid[o], dist[o]
+    g_start = np.flatnonzero(np.r_[True, qid_s[1:] != qid_s[:-1]])
+    g_len = np.diff(np.r_[g_start, len(qid_s)])
+    kth = dist_s[g_start + np.minimum(g_len, k) - 1]
+    keep = dist_s <= np.repeat(kth, g_len) + 2e-9
+    return cand.take(pa.array(o[keep]))
+
+
+def _chunk_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema: pa.Schema) -> pa.Table:
+    """Candidates for the k nearest train rows of each query row of this block pair.
+
     ``q`` has ``qid, indices, vals, h1, h2``; ``t`` has ``tid, tie, label, indices, vals, h1, h2``.
     The result has ``query_id, train_id, train_label, distance, tie``. It holds, for each
     query, all candidates whose distance is within 2e-9 of its k-th smallest, so a later
@@ -201,16 +240,32 @@ def block_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema
     approx = b["approx"]
     approx[b["same"]] = np.inf if exclude_zero else 0.0
     kk = min(k, b["nt"])
-    kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-    finite_kth = np.where(np.isfinite(kth), kth, np.inf)
-    thr = finite_kth + 4e-9 * np.sqrt(np.where(np.isfinite(finite_kth), finite_kth, 0.0)) + 1e-8
-    ri, ci = np.nonzero((approx <= thr[:, None]) & np.isfinite(approx))
-    if len(ri) == 0:
-        return out_schema.empty_table()
-    dist = _exact(b, ri, ci)
-    if exclude_zero:
-        live = dist > 0
-        ri, ci, dist = ri[live], ci[live], dist[live]
+    rows = np.arange(approx.shape[0])
+    found_r, found_c, found_d = [], [], []
+    # Usually one pass. If an exact recomputation finds a zero distance that the vector keys
+    # did not flag, that pair is ruled out and its query is selected again.
+    while len(rows):
+        sub = approx[rows]
+        kth = np.partition(sub, kk - 1, axis=1)[:, kk - 1]
+        finite_kth = np.where(np.isfinite(kth), kth, np.inf)
+        thr = finite_kth + 4e-9 * np.sqrt(np.where(np.isfinite(finite_kth), finite_kth, 0.0)) + 1e-8
+        li, ci = np.nonzero((sub <= thr[:, None]) & np.isfinite(sub))
+        ri = rows[li]
+        dist = _exact(b, ri, ci)
+        if exclude_zero:
+            zero = dist == 0
+            if zero.any():
+                approx[ri[zero], ci[zero]] = np.inf
+                redo = np.unique(ri[zero])
+                done = ~np.isin(ri, redo)
+                found_r.append(ri[done]), found_c.append(ci[done]), found_d.append(dist[done])
+                rows = redo
+                continue
+        found_r.append(ri), found_c.append(ci), found_d.append(dist)
+        break
+    ri = np.concatenate(found_r) if found_r else np.zeros(0, dtype=np.int64)
+    ci = np.concatenate(found_c) if found_c else np.zeros(0, dtype=np.int64)
+    dist = np.concatenate(found_d) if found_d else np.zeros(0)
     if len(ri) == 0:
         return out_schema.empty_table()
     # Keep, per query, everything within rounding distance of its k-th exact distance.

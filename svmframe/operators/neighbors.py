@@ -31,7 +31,9 @@ from svmframe.operators._block_kernel import block_all_pairs, block_top_k
 # installed copy of this package.
 cloudpickle.register_pickle_by_value(_block_kernel)
 
-DEFAULT_BLOCK_ROWS = 3000
+# Rows per block and side. The kernel walks a block in chunks of 3,000 rows, so memory per
+# task stays bounded while larger blocks cut how often rows are copied to other blocks.
+DEFAULT_BLOCK_ROWS = 20000
 
 
 def _prepare(df: DataFrame, id_col: str, extra: list[Column]) -> DataFrame:

@@ -74,7 +74,11 @@ def brute(queries, train, k, exclude_zero):
 
 
 @pytest.mark.parametrize("exclude_zero", [True, False])
-def test_blocked_join_matches_brute_force(spark, exclude_zero):
+@pytest.mark.parametrize("chunk", [7, 3000])
+def test_blocked_join_matches_brute_force(spark, exclude_zero, chunk, monkeypatch):
+    from svmframe.operators import _block_kernel
+
+    monkeypatch.setattr(_block_kernel, "CHUNK_ROWS", chunk)
     rng = random.Random(7)
     rows = []
     for rid in range(120):
