@@ -166,6 +166,15 @@ def knn_evaluate(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
     return _knn_evaluate(_urls(spark, base), "row_id", k, width=FEED_WIDTH)
 
 
+def knn_confusion_by_day(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
+    """The flagship's test predictions as a confusion matrix per feed day (empty cells
+    included), to see whether accuracy drifts across the feed."""
+    rows = _urls(spark, base)
+    pred = knn_study(rows, "row_id", k, width=FEED_WIDTH)
+    by_day = pred.join(rows.select("row_id", "day"), "row_id")
+    return M.confusion_matrix(by_day, "day")
+
+
 def knn_evaluate_unscaled(spark: SparkSession, base: str) -> DataFrame:
     return _knn_evaluate(_urls(spark, base), "row_id", 1, scale=None)
 
