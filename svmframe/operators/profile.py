@@ -165,3 +165,20 @@ def approx_density_quantiles(df: DataFrame, probabilities=(0.5, 0.9, 0.99, 1.0),
     if any(p >= 1.0 for p in probabilities):
         parts.append(F.struct(F.lit(1.0).alias("p"), F.col("mx").cast("bigint").alias("nonzeros")))
     return agg.select(F.inline(F.array(*parts)))
+
+
+def feature_drift_by_day(df: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Per listed (1-based) real-valued feature and day: rows with a nonzero value there, and
+    their mean and largest value, to spot days whose scale differs from the rest."""
+    listed = kinds.select(F.col("feature").cast("int").alias("feature")).distinct()
+    vals = (
+        cells(df, "day")
+        .where(F.col("value") != 0)
+        .select("day", (F.col("feature") + 1).alias("feature"), "value")
+        .join(listed, "feature", "left_semi")
+    )
+    return vals.groupBy("feature", "day").agg(
+        F.count("*").cast("bigint").alias("nonzero_rows"),
+        F.avg("value").cast("double").alias("mean_value"),
+        F.max("value").cast("double").alias("max_value"),
+    )

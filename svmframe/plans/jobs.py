@@ -404,6 +404,11 @@ def feature_value_profile(spark: SparkSession, base: str) -> DataFrame:
     return P.feature_value_profile(_urls(spark, base), read_table(spark, base, "feature_kinds"))
 
 
+def feature_drift_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily count, mean and max of the nonzero values of each real-valued feature."""
+    return P.feature_drift_by_day(_urls(spark, base), read_table(spark, base, "feature_kinds"))
+
+
 def duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     return P.duplicate_vectors(_urls(spark, base), "row_id")
 
