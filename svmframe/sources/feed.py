@@ -222,7 +222,9 @@ def late_feed_files(lines: DataFrame, feed_start: str = "2026-03-02") -> DataFra
     )
     day = feed_day("path")
     feed_date = F.date_add(F.to_date(F.lit(feed_start)), day)
-    lag = F.datediff(F.to_date("first_landed"), feed_date)
+    # The UTC calendar date of the landing instant, whatever the session time zone.
+    landed_date = F.date_from_unix_date(F.floor(F.unix_seconds("first_landed") / 86400).cast("int"))
+    lag = F.datediff(landed_date, feed_date)
     return per_file.select(
         "path",
         day.alias("day"),
