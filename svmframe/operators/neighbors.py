@@ -8,9 +8,9 @@ every query block with every train block through a cogrouped Arrow step, and kee
 handful of candidates per query and block pair (``_block_kernel``). A window with a group
 limit then merges the candidates per query. Block sizes are bounded, so no task holds more
 than ``max_block_rows`` rows of either side whatever the table size or key skew (ids are
-unique, so hashing them spreads copies and hot groups evenly); the shuffle after the kernel
-carries O(k) rows per query and train block. Nothing goes through the driver except two
-row counts used to size the blocks.
+unique, so hashing them spreads copies and hot groups evenly), and the kernel computes on at
+most 3,000 rows per side at a time; the shuffle after the kernel carries O(k) rows per query
+and train block. Nothing goes through the driver except row counts used to size the blocks.
 """
 
 from __future__ import annotations
