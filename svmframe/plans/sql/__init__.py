@@ -1,4 +1,4 @@
-"""Expected-result SQL (DuckDB dialect) stating what several jobs return; used by the tests.
+"""Expected-result SQL (DuckDB dialect) stating what the jobs in ``plans.jobs`` return; used by the tests.
 
 Each ``<query>.sql`` file beside this module is a SELECT over tables registered as views
 under their own names (``url_vectors``, ``predictions``, ...).

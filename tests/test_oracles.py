@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from svmframe import oracles
+from svmframe.plans import sql as oracles
 from svmframe.plans import jobs
 from tests.compare import assert_same_rows
 
