@@ -61,3 +61,48 @@ def test_dense_export_has_width_and_label_last(spark):
     out = os.path.join(_fresh(), "dense")
     export_dense(rows.withColumn("size", F.lit(100)), out, width=4)
     assert spark.read.text(out).first().value == "0.5, 0.0, 0.0, 2.0, 1.0"
+
+
+def _dense_lines(spark):
+    # Made-up dense rows: 76 features then the label; line 3 is malformed.
+    rows = []
+    for i in range(1, 13):
+        feats = [float((i * j) % 5) / 4 for j in range(76)]
+        rows.append(("dense/b.csv", i, ", ".join(str(x) for x in feats + [float(i % 2)])))
+    rows[2] = ("dense/b.csv", 3, "1.0, 2.0")
+    return spark.createDataFrame(rows, "path string, line_no long, line string")
+
+
+def test_difference_files_one_folder_per_test_row(spark):
+    from svmframe.plans.dense_study import feature_diffs
+    from svmframe.plans.feed_jobs import export_feature_diffs
+    from svmframe.sources.text_tables import read_dense_csv
+
+    lines = _dense_lines(spark)
+    pairs = feature_diffs(read_dense_csv(lines)).collect()
+    tests = {(r.test_path, r.test_line_no) for r in pairs}
+    trains = {(r.train_path, r.train_line_no) for r in pairs}
+    assert len(pairs) == len(tests) * len(trains) and len(tests) + len(trains) == 11
+    for layout in ("plain", "indexed"):
+        out = os.path.join(_fresh(), layout)
+        export_feature_diffs(lines, out, layout)
+        folders = [d for d in os.listdir(out) if d.startswith("test=")]
+        assert len(folders) == len(tests)
+        first = spark.read.text(os.path.join(out, folders[0])).collect()
+        assert len(first) == len(trains)
+        toks = first[0].value.split(" ")
+        assert len(toks) == 77
+        if layout == "indexed":
+            assert toks[1].startswith("1:") and toks[76].startswith("76:")
+
+
+def test_dense_study_writes_reports_and_quarantine(spark):
+    from svmframe.plans.feed_jobs import run_dense_study
+
+    out = _fresh()
+    run_dense_study(_dense_lines(spark), out)
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
+    acc = {r.split: r.total for r in spark.read.parquet(os.path.join(out, "accuracy")).collect()}
+    assert acc["test"] == 3 and acc["train"] == 8
+    assert spark.read.parquet(os.path.join(out, "confusion")).count() >= 1
+    assert spark.read.parquet(os.path.join(out, "report")).where("entry = 'accuracy'").count() == 1
