@@ -127,3 +127,5 @@ def test_knn_from_diffs_votes_by_mean(spark):
     tests = spark.createDataFrame([(1, "f", 1.0), (2, "g", 0.0), (3, "h", 1.0)], "test_id long, path string, label double")
     got = {r.test_id: r.prediction for r in TT.knn_from_diffs(lines, tests, k=2).collect()}
     assert got == {1: 1.0, 2: 0.0, 3: None}
+    acc = TT.knn_from_diffs_accuracy(lines, tests, k=2).first()
+    assert (acc.correct, acc.total) == (2, 3)
