@@ -65,14 +65,17 @@ def classification_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weighted_precision(spark: SparkSession, base: str) -> DataFrame:
+    """Support-weighted precision of every run."""
     return M.weighted_means(_preds(spark, base)).select("run", "weighted_precision")
 
 
 def weighted_recall(spark: SparkSession, base: str) -> DataFrame:
+    """Support-weighted recall of every run (equal to its accuracy)."""
     return M.weighted_means(_preds(spark, base)).select("run", "weighted_recall")
 
 
 def weighted_f1(spark: SparkSession, base: str) -> DataFrame:
+    """Support-weighted F1 of every run."""
     return M.weighted_means(_preds(spark, base)).select("run", "weighted_f1")
 
 
@@ -85,18 +88,22 @@ def metrics_by_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """One labelled sparse row per distinct valid feed line."""
     return FD.ingest_feed_lines(_feed(spark, base))
 
 
 def feed_line_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Malformed feed lines with the first fault found, for the quarantine."""
     return FD.feed_line_errors(_feed(spark, base))
 
 
 def daily_feed_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed day: lines, valid and malformed lines, classes, stored values, files, landing range."""
     return FD.daily_feed_profile(_feed(spark, base))
 
 
 def inferred_widths(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed file: valid lines and the largest index they use."""
     return FD.inferred_widths(_feed(spark, base))
 
 
@@ -133,28 +140,34 @@ def knn_evaluate_feed_day(spark: SparkSession, base: str, day: int = 17, k: int
 
 
 def read_sparse_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Valid sparse CSV rows as a labelled sparse table."""
     return TT.read_sparse_csv(read_table(spark, base, "sparse_csv_lines").select("path", "line_no", "line"))
 
 
 def read_dense_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Valid dense CSV rows: 76 features, then the label."""
     return _dense(spark, base)
 
 
 def export_dense_csv(spark: SparkSession, base: str, width: int = 76) -> DataFrame:
+    """Full-width dense rows (76 values by default) with the label, ready to write as CSV."""
     return to_dense(_urls(spark, base), width, "row_id")
 
 
 def export_libsvm(spark: SparkSession, base: str) -> DataFrame:
+    """Each row as a LIBSVM text line that reads back to the same values."""
     return _urls(spark, base).select("row_id", libsvm_line().alias("line"))
 
 
 def knn_from_diffs(spark: SparkSession, base: str) -> DataFrame:
+    """Test rows classified from their stored difference files by a mean vote of the 5 closest lines."""
     lines = read_table(spark, base, "diff_lines").select("path", "line_no", "line")
     tests = read_table(spark, base, "diff_tests")
     return TT.knn_from_diffs(lines, tests)
 
 
 def smallest_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The five lexicographically smallest lines of every difference file."""
     return TT.smallest_lines(read_table(spark, base, "diff_lines").select("path", "line_no", "line"))
 
 
@@ -176,18 +189,22 @@ def knn_confusion_by_day(spark: SparkSession, base: str, k: int = 7) -> DataFram
 
 
 def knn_evaluate_unscaled(spark: SparkSession, base: str) -> DataFrame:
+    """1-NN accuracy on raw values under the seeded split."""
     return _knn_evaluate(_urls(spark, base), "row_id", 1, scale=None)
 
 
 def knn_evaluate_train_fit(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
+    """The flagship evaluation with max-abs scaling fitted on train rows only."""
     return _knn_evaluate(_urls(spark, base), "row_id", k, scale="train", width=FEED_WIDTH)
 
 
 def knn_predict(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
+    """Predicted label of every test row by a vote of its k nearest train rows."""
     return knn_study(_urls(spark, base), "row_id", k, width=FEED_WIDTH).select("row_id", "label", "prediction")
 
 
 def knn_neighbors(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
+    """The k nearest train rows of every test row, with distance and rank."""
     return study_neighbors(_urls(spark, base), "row_id", k, width=FEED_WIDTH)
 
 
@@ -209,6 +226,7 @@ def _query_row(rows: DataFrame, query: int | None) -> DataFrame:
 
 
 def distances_to_row(spark: SparkSession, base: str, query: int | None = None) -> DataFrame:
+    """Unscaled distance from one row (default: the smallest row id) to every row."""
     rows = _urls(spark, base)
     return _distances_to_row(rows, _query_row(rows, query), id_col="row_id").select("row_id", "distance")
 
@@ -233,10 +251,12 @@ def pairwise_distances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def train_test_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of inclusive 3-NN on the train and on the test rows of the dense holdout."""
     return D.train_test_accuracy(_dense(spark, base))
 
 
 def dense_knn_holdout(spark: SparkSession, base: str) -> DataFrame:
+    """Inclusive 3-NN predictions for the exact-size holdout of dense CSV rows."""
     return D.dense_knn_holdout(_dense(spark, base))
 
 
@@ -246,10 +266,12 @@ def holdout_split(spark: SparkSession, base: str, seed: int = 1234, test_fractio
 
 
 def standard_scale(spark: SparkSession, base: str) -> DataFrame:
+    """Dense holdout rows z-scored with train means and population deviations."""
     return D.standard_scale(_dense(spark, base))
 
 
 def feature_diffs(spark: SparkSession, base: str) -> DataFrame:
+    """Per-feature absolute differences of every (test, train) pair of dense rows."""
     return D.feature_diffs(_dense(spark, base))
 
 
@@ -269,6 +291,7 @@ def _summary(pred: DataFrame) -> DataFrame:
 
 
 def url_mlp_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out predictions of the perceptron 100-5-4-c trained on the first 100 features."""
     rows = with_feature_vector(_urls(spark, base), 100)
     train, test = _mlp_split(rows, "row_id")
     model = mlp_fit(train, 100)
@@ -281,10 +304,12 @@ def mlp_evaluate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mlp_predict(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted class of every held-out row from the trained perceptron."""
     return url_mlp_predictions(spark, base)
 
 
 def mlp_evaluate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Perceptron 64-5-4-c on embeddings; metrics of the held-out 40%."""
     rows = with_feature_vector(embedding_rows(read_table(spark, base, "embeddings")))
     train, test = _mlp_split(rows, "id")
     model = mlp_fit(train, 64)
@@ -295,14 +320,17 @@ def mlp_evaluate_embeddings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def knn_k_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of scaled k-NN for several k from one neighbour search."""
     return SW.knn_k_sweep(_urls(spark, base), "row_id", width=FEED_WIDTH)
 
 
 def truncation_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy after cutting the features at several limits, one grouped search."""
     return SW.truncation_sweep(_urls(spark, base), "row_id")
 
 
 def sample_size_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of balanced study sets of several sizes, one grouped search."""
     return SW.sample_size_sweep(_urls(spark, base), "row_id")
 
 
@@ -317,6 +345,7 @@ def knn_evaluate_embeddings(spark: SparkSession, base: str, k: int = 7) -> DataF
 
 
 def hashed_token_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Wide sparse rows from labelled documents by hashing word tokens."""
     return _hashed(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
 
 
@@ -331,26 +360,32 @@ def knn_evaluate_documents(spark: SparkSession, base: str, k: int = 7) -> DataFr
 
 
 def truncate_features(spark: SparkSession, base: str, limit: int = 1615981) -> DataFrame:
+    """Every row cut to the features below a 1-based limit."""
     return S.truncate_features(_urls(spark, base), limit).select("row_id", "label", "size", "indices", "vals")
 
 
 def balanced_sample(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The first n rows of each label by row id, to build a class-balanced study set."""
     return S.balanced_sample(_urls(spark, base), n, ["row_id"]).select("row_id", "label", "day")
 
 
 def filter_by_label(spark: SparkSession, base: str, labels=(1.0,)) -> DataFrame:
+    """Rows whose label is one of the given classes."""
     return S.filter_by_label(_urls(spark, base), labels).select("row_id", "label", "day")
 
 
 def random_split(spark: SparkSession, base: str, seed: int = 1234, fraction: float = 0.7) -> DataFrame:
+    """Seeded train/test assignment of every row from an md5 draw of its id."""
     return _random_split(_urls(spark, base), "row_id", seed, fraction).select("row_id", "split")
 
 
 def max_abs_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Largest absolute stored value of every used feature."""
     return _max_abs_fit(_urls(spark, base))
 
 
 def max_abs_scale(spark: SparkSession, base: str) -> DataFrame:
+    """Every row divided feature-wise by the max-abs fit, zeros dropped."""
     rows = _urls(spark, base)
     return _max_abs_scale(rows, _max_abs_fit(rows), "row_id", width=FEED_WIDTH).select(
         "row_id", "label", "size", "indices", "vals"
@@ -358,18 +393,22 @@ def max_abs_scale(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_column(spark: SparkSession, base: str, feature: int = 0) -> DataFrame:
+    """One feature of every row as a plain column, 0.0 where absent."""
     return S.feature_column(_urls(spark, base), "row_id", feature)
 
 
 def rows_at(spark: SparkSession, base: str, positions=(0, 1, 2)) -> DataFrame:
+    """Rows at given positions of row-id order."""
     return S.rows_at(_urls(spark, base), positions, ["row_id"]).select("pos", "row_id", "label")
 
 
 def first_rows(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """The n rows with the smallest row id and their nonzero counts."""
     return S.first_rows(_urls(spark, base), n, "row_id")
 
 
 def rows_with_zero_feature(spark: SparkSession, base: str, feature: int = 0) -> DataFrame:
+    """Rows whose value at a given feature is 0, absent or stored."""
     return S.rows_with_zero_feature(_urls(spark, base), "row_id", feature)
 
 
@@ -377,30 +416,37 @@ def rows_with_zero_feature(spark: SparkSession, base: str, feature: int = 0) ->
 
 
 def table_shape(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and width of the table and of each side of the seeded split."""
     return P.table_shape(_urls(spark, base), "row_id")
 
 
 def zeros_per_row(spark: SparkSession, base: str) -> DataFrame:
+    """Zero count of every row over its full width."""
     return P.zeros_per_row(_urls(spark, base), "row_id")
 
 
 def zeros_per_column(spark: SparkSession, base: str) -> DataFrame:
+    """Zero count of every column up to the table width, unused columns included."""
     return P.zeros_per_column(_urls(spark, base))
 
 
 def zeros_column_report(spark: SparkSession, base: str, step: int = 10000) -> DataFrame:
+    """Column zero counts for every 10,000th column."""
     return P.zeros_per_column(_urls(spark, base), step=step)
 
 
 def zeros_total(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and zeros of the whole table."""
     return P.zeros_total(_urls(spark, base))
 
 
 def tag_feature_kinds(spark: SparkSession, base: str) -> DataFrame:
+    """Every feature marked real-valued or binary, with its zero count."""
     return P.tag_feature_kinds(_urls(spark, base), read_table(spark, base, "feature_kinds"))
 
 
 def feature_value_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Range and spread of the nonzero values of each real-valued feature."""
     return P.feature_value_profile(_urls(spark, base), read_table(spark, base, "feature_kinds"))
 
 
@@ -410,12 +456,15 @@ def feature_drift_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of rows with identical vectors, their size and whether their labels conflict."""
     return P.duplicate_vectors(_urls(spark, base), "row_id")
 
 
 def approx_used_features(spark: SparkSession, base: str) -> DataFrame:
+    """Per day: exact rows and an estimate (within a few percent) of distinct features in use."""
     return P.approx_used_features(_urls(spark, base))
 
 
 def approx_density_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quantiles (0.5, 0.9, 0.99) and the exact maximum of nonzeros per row."""
     return P.approx_density_quantiles(_urls(spark, base))
