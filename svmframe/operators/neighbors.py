@@ -221,9 +221,9 @@ def majority_vote(neighbors: DataFrame, groups: list[str] | None = None) -> Data
     )
 
 
-def mean_vote(neighbors: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Binary vote: 1.0 when the mean neighbour label is above ``threshold``, else 0.0."""
-    return neighbors.groupBy("query_id").agg(
+def mean_vote(neighbors: DataFrame, threshold: float = 0.5, key: str = "query_id") -> DataFrame:
+    """Binary vote per ``key``: 1.0 when the mean neighbour label is above ``threshold``, else 0.0."""
+    return neighbors.groupBy(key).agg(
         F.when(F.avg("train_label") > threshold, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction")
     )
 
