@@ -28,8 +28,9 @@ def local_session(cores: int = 8, app: str = "svmframe") -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run or a test), a fresh folder under the system
-    temporary directory is made and registered, so lineage-cutting checkpoints still work.
+    A local session runs in one process, so it may go without: a fresh folder under the system
+    temporary directory is made and registered. On a cluster a missing setting is an error,
+    since executors can't read each other's local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf_dir = tempfile.mkdtemp(prefix="svmframe-ckpt-")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
