@@ -22,10 +22,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under the cluster's shared checkpoint folder and reads it back.
 
     This cuts the lineage at a place every executor can read, so a lost executor costs only
-    its running tasks.
+    its running tasks. The shuffle files behind it aren't needed any more; Spark deletes them
+    once the driver has collected its garbage, which is asked for here.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -25,7 +25,7 @@ from svmframe.llm.common import Hasher, batches_of, map_arrow, text_bytes, with_
 from svmframe.llm.window_runs import Windows, covered, unrepeated, with_cover
 
 #: Units in one shard's transform before merging.
-SHARD_UNITS = 1 << 16
+SHARD_UNITS = 1 << 17
 
 
 @dataclass
@@ -43,7 +43,7 @@ class Transform:
 
 def _steps(width: int) -> tuple[int, int]:
     rounds = 1
-    while rounds < 8 and width % (2 * rounds) == 0:
+    while rounds < 4 and width % (2 * rounds) == 0:
         rounds *= 2
     return width // rounds, rounds
 

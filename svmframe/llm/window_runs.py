@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svmframe.llm.common import BASE, BYTE_VALUES, Hasher, batches_of, map_arrow, mix64, stored, text_bytes, word_units
+from svmframe.llm.common import BASE, BYTE_VALUES, Hasher, batches_of, chunks_of, map_arrow, mix64, stored, text_bytes, word_units
 
 #: Different runs at one anchor that are compared as one group; windows of larger groups are counted one by one.
 GROUP_RUNS = 256
@@ -48,9 +48,13 @@ class Windows:
     earlier: bool = False
     apart: bool = False
 
-    def units(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def read(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The units of all texts in a row as they are sent (bytes, or hashes of words), and the row offsets."""
         raw, offsets = text_bytes(column)
-        return word_units(raw, offsets) if self.words else (BYTE_VALUES[raw], offsets)
+        return word_units(raw, offsets) if self.words else (raw, offsets)
+
+    def units(self, sent: np.ndarray) -> np.ndarray:
+        return sent if self.words else BYTE_VALUES[sent]
 
 
 def grams(units: np.ndarray, k: int) -> np.ndarray:
@@ -122,9 +126,8 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 def _slices(batch: pa.RecordBatch, spec: Windows):
     for part in batches_of(batch, "text"):
-        units, offsets = spec.units(part.column("text"))
-        runs = find_runs(units, offsets, spec)
-        yield part, units, offsets, runs
+        sent, offsets = spec.read(part.column("text"))
+        yield part, sent, find_runs(spec.units(sent), offsets, spec)
 
 
 def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
@@ -139,14 +142,14 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
     """
 
     def emit(batch):
-        for part, _, _, runs in _slices(batch, spec):
+        for part, _, runs in _slices(batch, spec):
             if runs is not None:
                 ids = part.column("id").take(pa.array(runs.row))
                 yield pa.RecordBatch.from_arrays([_signed(runs.anchor), _signed(runs.mark), ids, pa.array(runs.again)], ["anchor", "mark", "id", "again"])
 
     found = map_arrow(docs, emit, "anchor long, mark long, id long, again boolean")
     seen = F.when(F.min("id") == F.max("id"), 1).otherwise(2) if spec.apart else F.count("*")
-    owners = found.groupBy("anchor", "mark").agg(seen.alias("n"), F.min("id").alias("id"), F.max("again").alias("again"))
+    owners = stored(found.groupBy("anchor", "mark").agg(seen.alias("n"), F.min("id").alias("id"), F.max("again").alias("again")), "runs")
     shared = owners.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     open_ = F.col("rivals").isNotNull() | F.col("again")
     owners = stored(
@@ -157,7 +160,7 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
     texts = docs.join(wanted.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id"))).select("id", "text", "wanted")
 
     def fetch(batch):
-        for part, units, _, runs in _slices(batch, spec):
+        for part, sent, runs in _slices(batch, spec):
             if runs is None:
                 continue
             wants = part.column("wanted")
@@ -176,7 +179,7 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
             ids = part.column("id").take(pa.array(row[src]))
             crowd = rivals > GROUP_RUNS
             small = np.flatnonzero(~crowd)
-            body = [units[runs.start[r] : runs.start[r] + runs.count[r] + spec.width - 1].tobytes() for r in pick[small]]
+            body = [sent[runs.start[r] : runs.start[r] + runs.count[r] + spec.width - 1].tobytes() for r in pick[small]]
             yield pa.RecordBatch.from_arrays(
                 [_signed(runs.anchor[pick[small]]), _signed(runs.mark[pick[small]]), ids.take(pa.array(small)), pa.array(n[small], pa.int32()), pa.array(body, pa.binary())],
                 ["anchor", "mark", "id", "n", "units"],
@@ -196,21 +199,17 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
         singles = singles.where("n = 1")
 
     def judge(batches):
-        held: list[pa.RecordBatch] = []
-        size = 0
+        """Compares the groups, which come in order of anchor; the last one read may go on."""
+        held = None
         for batch in batches:
-            held.append(batch)
-            size += batch.column("units").nbytes // 8
-            if size > GROUP_UNITS:
-                table = pa.Table.from_batches(held).combine_chunks()
-                anchors = table.column("anchor").to_numpy()
-                cut = int(np.searchsorted(anchors, anchors[-1]))  # the last group may go on
-                if cut:
-                    yield from _judged(table.slice(0, cut), compare, spec.width)
-                    table = table.slice(cut)
-                held, size = table.to_batches(), table.column("units").nbytes // 8
-        if held:
-            yield from _judged(pa.Table.from_batches(held), compare, spec.width)
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            anchors = held.column("anchor").to_numpy()
+            if cut := int(np.searchsorted(anchors, anchors[-1])):
+                yield from _judged(held.slice(0, cut), compare, spec)
+                held = held.slice(cut)
+        if held is not None:
+            yield from _judged(held, compare, spec)
 
     groups = fetched.where("mark is not null").repartition("anchor").sortWithinPartitions("anchor")
     partly = groups.mapInArrow(judge, "id long, mark long, mask binary")
@@ -223,30 +222,31 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
     return rows.groupBy("id").agg(*(F.collect_list(c).alias(c) for c in ("whole", "partly", "single")))
 
 
-def _judged(table: pa.Table, compare: Callable, width: int):
+def _judged(table: pa.Table, compare: Callable, spec: Windows):
+    """Masks of the runs in ``table`` that have windows without a repeat."""
     anchors = table.column("anchor").to_numpy()
-    edges = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1], True]) if len(anchors) else np.zeros(1, int)
-    units = table.column("units").to_pylist()
-    n, ids = table.column("n").to_numpy(), table.column("id").to_pylist()
-    groups = []
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        group = []
-        for i in range(a, b):
-            u = np.frombuffer(units[i], np.uint64)
-            group.append((u, len(u) - width + 1, int(n[i]), ids[i]))
-        groups.append(group)
-    repeats = [m for group in compare(groups) for m in group]
-    keep = [i for i, m in enumerate(repeats) if not m.all()]
-    if keep:
-        masks = [(~repeats[i]).astype(np.uint8).tobytes() for i in keep]
-        marks = table.column("mark").to_numpy()[keep]
-        yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in keep], pa.int64()), pa.array(marks), pa.array(masks, pa.binary())], ["id", "mark", "mask"])
+    edges = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1], True])
+    kind = np.uint64 if spec.words else np.uint8
+    runs = [
+        (units := spec.units(np.frombuffer(u, kind)), len(units) - spec.width + 1, n, id_)
+        for u, n, id_ in zip(*(table.column(c).to_pylist() for c in ("units", "n", "id")), strict=True)
+    ]
+    marks = table.column("mark").to_numpy()
+    total = np.r_[0, np.cumsum([len(r[0]) for r in runs])][edges]
+    for a, b in chunks_of(total, GROUP_UNITS):
+        repeats = [m for group in compare([runs[x:y] for x, y in zip(edges[a:b], edges[a + 1 : b + 1], strict=True)]) for m in group]
+        keep = [i for i, m in enumerate(repeats) if not m.all()]
+        if keep:
+            at = edges[a] + np.array(keep)
+            masks = [(~repeats[i]).astype(np.uint8).tobytes() for i in keep]
+            yield pa.RecordBatch.from_arrays([pa.array([runs[i][3] for i in at], pa.int64()), pa.array(marks[at]), pa.array(masks, pa.binary())], ["id", "mark", "mask"])
 
 
 def covered(part: pa.RecordBatch, spec: Windows) -> tuple[np.ndarray, np.ndarray]:
     """Which units of the rows of ``part`` (``text, whole, partly, single``) lie in a repeated
     window, and the row offsets."""
-    units, offsets = spec.units(part.column("text"))
+    sent, offsets = spec.read(part.column("text"))
+    units = spec.units(sent)
     runs = find_runs(units, offsets, spec)
     hit = np.zeros(len(units) + 1, np.int32)
     if runs is None:
