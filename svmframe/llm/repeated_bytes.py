@@ -143,7 +143,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, id_col: str = "doc_
     Returns the columns of ``docs`` plus ``kept`` (binary, the bytes left), ``n_bytes`` and
     ``spans`` (removed runs as ``start, end``). Input columns of these names are left out.
     """
-    spec = Windows(width=width, gram=min(16, width), words=False)
+    spec = Windows(width=width, gram=max(1, width // 5), words=False)
 
     def compare(groups):
         flat = [run for group in groups for run in group]

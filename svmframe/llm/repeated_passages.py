@@ -111,7 +111,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, id_col: str = "do
     Returns the columns of ``docs`` plus ``kept_text`` (kept words joined by one space),
     ``n_words`` and ``n_removed``. Input columns of these names are left out.
     """
-    spec = Windows(width=width, gram=max(1, width // 3), words=True, earlier=True)
+    spec = Windows(width=width, gram=(width + 2) // 3, words=True, earlier=True)
 
     def compare(groups):
         return [earlier_windows(group, width) for group in groups]

@@ -138,7 +138,7 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
     that tell which windows are repeats.
 
     Returns ``id, whole`` (fingerprints of runs without repeats), ``partly`` (fingerprint and
-    one byte per window, 1 for those without a repeat) and ``single`` (hashes of windows).
+    one bit per window, 1 for those without a repeat) and ``single`` (hashes of windows).
     """
 
     def emit(batch):
@@ -238,7 +238,7 @@ def _judged(table: pa.Table, compare: Callable, spec: Windows):
         keep = [i for i, m in enumerate(repeats) if not m.all()]
         if keep:
             at = edges[a] + np.array(keep)
-            masks = [(~repeats[i]).astype(np.uint8).tobytes() for i in keep]
+            masks = [np.packbits(~repeats[i]).tobytes() for i in keep]
             yield pa.RecordBatch.from_arrays([pa.array([runs[i][3] for i in at], pa.int64()), pa.array(marks[at]), pa.array(masks, pa.binary())], ["id", "mark", "mask"])
 
 
@@ -268,7 +268,7 @@ def covered(part: pa.RecordBatch, spec: Windows) -> tuple[np.ndarray, np.ndarray
     if len(known):
         masks = dict(zip(known.tolist(), flat.field("mask").to_pylist(), strict=True))
         for r in np.flatnonzero(np.isin(own, known)):
-            flag[first[r] : first[r] + runs.count[r]] = np.frombuffer(masks[int(own[r])], np.uint8) == 0
+            flag[first[r] : first[r] + runs.count[r]] = np.unpackbits(np.frombuffer(masks[int(own[r])], np.uint8), count=runs.count[r]) == 0
     lone, _ = keys(part.column("single"))
     if len(lone):
         row = np.repeat(salt, runs.count)
