@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from svmframe.llm.common import BASE, BYTE_VALUES, Hasher, batches_of, chunks_of, map_arrow, mix64, stored, text_bytes, word_units
 
 #: Different runs at one anchor that are compared as one group; windows of larger groups are counted one by one.
-GROUP_RUNS = 256
+GROUP_RUNS = 4096
 #: Units of runs that are compared at once.
 GROUP_UNITS = 1 << 18
 
