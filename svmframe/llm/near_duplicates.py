@@ -5,7 +5,8 @@
 2. Every coordinate of a signature is posted under its value. Similar sets agree in at least
    ``MATCHES`` of ``COORDINATES`` values, so they must share one of each other's rarest
    ``COORDINATES - MATCHES + 1``; only those are kept. Most documents have that many values of
-   their own and drop out.
+   their own and drop out. Postings are also divided by the size of the sets, since sets of
+   very different sizes can't be similar.
 3. In each posting the members are compared with its first member: the number of equal
    coordinates first, then the full sets. Members that are already connected are skipped, and
    a posting is done when all its members are connected or each has been first. So a group of
@@ -16,6 +17,8 @@ Links become groups by passing on the smallest id.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +29,7 @@ from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, map_arrow, mix6
 COORDINATES = 24
 MATCHES = 11
 #: Postings up to this size are compared pair by pair at once.
-SMALL_POSTING = 16
+SMALL_POSTING = 256
 #: Members compared with one set in one task.
 SALT_ROWS = 2000
 SEEDS = mix64(np.arange(101, 101 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
@@ -84,18 +87,17 @@ def _compare(k: int, percent: int):
     """Streams sets in order of the set they are compared with, which comes first."""
 
     def run(batches):
-        current, first, first_signature = None, None, None
+        current, first = None, None
         for batch in batches:
             for part in batches_of(batch, "text"):
                 values, edges = shingle_sets(part.column("text"), k)
-                signature = signatures(values, edges)
                 keys = list(zip(part.column("a").to_pylist(), part.column("salt").to_pylist(), strict=True))
                 b, a_out, b_out = part.column("b").to_pylist(), [], []
                 for i, key in enumerate(keys):
                     own = values[edges[i] : edges[i + 1]]
                     if key != current:
-                        current, first, first_signature = key, own, signature[i]
-                    elif (signature[i] == first_signature).sum() >= MATCHES:
+                        current, first = key, own
+                    elif len(own) and len(first):
                         at = np.searchsorted(first, own)
                         both = int((first[np.minimum(at, len(first) - 1)] == own).sum())
                         if 100 * both >= percent * (len(first) + len(own) - both):
@@ -147,12 +149,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     distinct = sets.where("size > 0 and id is not null").groupBy(*key).agg(F.min(F.struct("id", "signature")).alias("s"), F.count("*").alias("copies"))
     distinct = stored(distinct.select(*key, "copies", "s.id", "s.signature"), "distinct-sets")
 
-    posted = distinct.select("id", F.explode("signature").alias("value"))
+    posted = distinct.select("id", "size", F.explode("signature").alias("value"))
     shared = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    own = posted.join(shared, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values"))
+    own = posted.join(shared, "value").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values"))
     # Values that no other set has are the rarest and fill the first places.
     places = F.size("values") - MATCHES + 1
-    members = own.where(places > 0).select("id", F.explode(F.slice("values", 1, places)).alias("v")).select("v.value", "id")
+    # Sizes of similar sets fall into the same class or the next, so each set is posted in two.
+    size_class = F.floor(F.log("size") / -math.log(percent / 100)).cast("int")
+    members = own.where(places > 0).select("id", F.explode(F.array(size_class, size_class + 1)).alias("class"), F.slice("values", 1, places).alias("values"))
+    members = members.select("id", "class", F.explode("values").alias("v")).select(F.xxhash64("v.value", "class").alias("value"), "id")
     members = stored(members, "postings")
     texts = stored(rows.join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("text").alias("text")), "candidates")
 
@@ -172,7 +177,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                 pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("group").alias(f"of_{side}")), side, "left")
             pairs = pairs.where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
             members = met.where(~few).select("value", "id")
-        new = stored(_links(stored(pairs, "pairs"), texts, k, percent), "links")
+        for side in ("a", "b"):
+            pairs = pairs.join(distinct.select(F.col("id").alias(side), F.col("signature").alias(f"by_{side}")), side)
+        equal = F.size(F.filter(F.arrays_zip("by_a", "by_b"), lambda c: c["by_a"] == c["by_b"]))
+        pairs = stored(pairs.where(equal >= MATCHES).select("a", "b"), "pairs")
+        new = stored(_links(pairs, texts, k, percent), "links")
         links = new if links is None else links.unionByName(new)
         groups = connected_groups(links)
         # The first member has met all others, and those that are connected need not meet.
