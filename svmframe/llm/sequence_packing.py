@@ -24,11 +24,18 @@ CAPACITIES = (512, 1024, 2048, 4096, 8192)
 def best_fit(sizes: np.ndarray, capacities: Sequence[int] = CAPACITIES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each piece its sequence and place in it, and the length of every sequence.
 
-    A sequence costs its length, and attention that grows with the square of it. No piece may
-    be longer than the largest capacity.
+    A sequence costs its length, padding included, and attention that grows with the square of
+    it. The pieces are packed once with long and once with short sequences preferred where one
+    is opened, and the cheaper result stands. No piece may be longer than the largest capacity.
     """
     lengths = np.array(sorted(capacities))
-    price = lengths * (1 + lengths / (4 * lengths[-1]))
+    cost = dict(zip(lengths.tolist(), lengths * (1 + lengths / (20 * lengths[-1])), strict=True))
+    plans = [_fill(sizes, lengths, lengths * (1 + taste * lengths / lengths[-1])) for taste in (-0.25, 0.25)]
+    return min(plans, key=lambda plan: sum(cost[c] for c in plan[2].tolist()))
+
+
+def _fill(sizes: np.ndarray, lengths: np.ndarray, price: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best fit in order of falling size; ``price`` decides which length is opened."""
     order = np.argsort(-sizes, kind="stable")
     rest = int(sizes.sum())
     where, place = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
