@@ -53,11 +53,11 @@ def densify(width: int, indices="indices", vals="vals") -> Column:
     """Full-width ``ARRAY<DOUBLE>`` of ``width`` values; entries at ``width`` or above are dropped."""
     if width < 1:
         return F.array().cast("array<double>")
-    m = F.map_from_arrays(_col(indices), _col(vals).cast("array<double>"))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda j: F.coalesce(F.try_element_at(m, j), F.lit(0.0)),
-    )
+    i, v = truncate_entries(width, indices, vals)
+    # A one-row array binds the map, so it is built once and not for every position.
+    held = F.array(F.map_from_arrays(i, v.cast("array<double>")))
+    places = F.sequence(F.lit(0), F.lit(width - 1))
+    return F.transform(held, lambda m: F.transform(places, lambda j: F.coalesce(F.try_element_at(m, j), F.lit(0.0))))[0]
 
 
 def hash_unit(text) -> Column:

@@ -189,6 +189,8 @@ def _exact(b, ri, ci):
 
 # Rows of each side handled at once; larger blocks are walked chunk by chunk.
 CHUNK_ROWS = 3000
+# Pairs whose distance is computed exactly at once.
+EXACT_PAIRS = 200_000
 
 
 def block_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema: pa.Schema) -> pa.Table:
@@ -209,30 +211,30 @@ def block_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema
                 parts.append(part)
     if not parts:
         return out_schema.empty_table()
-    return _keep_near_kth(pa.concat_tables(parts).combine_chunks(), k)
+    return _merge_chunks(pa.concat_tables(parts).combine_chunks(), k)
 
 
-def _keep_near_kth(cand: pa.Table, k: int) -> pa.Table:
-    """Per query, the candidates within rounding distance (2e-9) of its k-th distance."""
-    qid = cand.column("query_id").to_numpy()
-    dist = cand.column("distance").to_numpy()
+def _first_k(query: np.ndarray, distance: np.ndarray, tie_rank: np.ndarray, k: int) -> np.ndarray:
+    """Places of the first ``k`` candidates of each query by (distance to 9 decimals, tie)."""
+    order = np.lexsort((tie_rank, np.round(distance, 9), query))
+    ranked = query[order]
+    return order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
+
+
+def _merge_chunks(cand: pa.Table, k: int) -> pa.Table:
+    """The first ``k`` candidates of each query over all chunks."""
     _, tie_rank = np.unique(cand.column("tie").to_numpy(zero_copy_only=False), return_inverse=True)
-    o = np.lexsort((tie_rank.reshape(-1), dist, qid))
-    qid_s, dist_s = qid[o], dist[o]
-    g_start = np.flatnonzero(np.r_[True, qid_s[1:] != qid_s[:-1]])
-    g_len = np.diff(np.r_[g_start, len(qid_s)])
-    kth = dist_s[g_start + np.minimum(g_len, k) - 1]
-    keep = dist_s <= np.repeat(kth, g_len) + 2e-9
-    return cand.take(pa.array(o[keep]))
+    best = _first_k(cand.column("query_id").to_numpy(), cand.column("distance").to_numpy(), tie_rank.reshape(-1), k)
+    return cand.take(pa.array(best))
 
 
 def _chunk_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schema: pa.Schema) -> pa.Table:
     """Candidates for the k nearest train rows of each query row of this block pair.
 
     ``q`` has ``qid, indices, vals, h1, h2``; ``t`` has ``tid, tie, label, indices, vals, h1, h2``.
-    The result has ``query_id, train_id, train_label, distance, tie``. It holds, for each
-    query, all candidates whose distance is within 2e-9 of its k-th smallest, so a later
-    merge ordered by ``(round(distance, 9), tie)`` picks the exact global top k.
+    The result has ``query_id, train_id, train_label, distance, tie``. It holds the first k
+    candidates of each query by ``(round(distance, 9), tie)``, the order of the later merge, so
+    that picks the exact global top k however many rows are equally far.
     """
     if q.num_rows == 0 or t.num_rows == 0:
         return out_schema.empty_table()
@@ -240,43 +242,36 @@ def _chunk_top_k(q: pa.Table, t: pa.Table, k: int, exclude_zero: bool, out_schem
     approx = b["approx"]
     approx[b["same"]] = np.inf if exclude_zero else 0.0
     kk = min(k, b["nt"])
-    rows = np.arange(approx.shape[0])
-    found_r, found_c, found_d = [], [], []
-    # Usually one pass. If an exact recomputation finds a zero distance that the vector keys
-    # did not flag, that pair is ruled out and its query is selected again.
-    while len(rows):
+    found = []
+    pending = [np.arange(approx.shape[0])]
+    while pending:
+        rows = pending.pop()
         sub = approx[rows]
         kth = np.partition(sub, kk - 1, axis=1)[:, kk - 1]
         finite_kth = np.where(np.isfinite(kth), kth, np.inf)
-        thr = finite_kth + 4e-9 * np.sqrt(np.where(np.isfinite(finite_kth), finite_kth, 0.0)) + 1e-8
-        li, ci = np.nonzero((sub <= thr[:, None]) & np.isfinite(sub))
+        # Ranking values are rounded in proportion to the squared norms they come from.
+        slack = 1e-8 + 1e-13 * (b["qn"][rows] + b["tn"].max())
+        thr = finite_kth + 4e-9 * np.sqrt(np.where(np.isfinite(finite_kth), finite_kth, 0.0)) + slack
+        close = (sub <= thr[:, None]) & np.isfinite(sub)
+        if len(rows) > 1 and np.count_nonzero(close) > EXACT_PAIRS:
+            pending += np.array_split(rows, 2)
+            continue
+        li, ci = np.nonzero(close)
         ri = rows[li]
         dist = _exact(b, ri, ci)
-        if exclude_zero:
-            zero = dist == 0
-            if zero.any():
-                approx[ri[zero], ci[zero]] = np.inf
-                redo = np.unique(ri[zero])
-                done = ~np.isin(ri, redo)
-                found_r.append(ri[done]), found_c.append(ci[done]), found_d.append(dist[done])
-                rows = redo
-                continue
-        found_r.append(ri), found_c.append(ci), found_d.append(dist)
-        break
-    ri = np.concatenate(found_r) if found_r else np.zeros(0, dtype=np.int64)
-    ci = np.concatenate(found_c) if found_c else np.zeros(0, dtype=np.int64)
-    dist = np.concatenate(found_d) if found_d else np.zeros(0)
+        if exclude_zero and (zero := dist == 0).any():
+            # The vector keys did not flag these pairs: rule them out and select again.
+            approx[ri[zero], ci[zero]] = np.inf
+            redo = np.unique(ri[zero])
+            pending.append(redo)
+            done = ~np.isin(ri, redo)
+            ri, ci, dist = ri[done], ci[done], dist[done]
+        best = _first_k(ri, dist, b["tie_rank"][ci], k)
+        found.append((ri[best], ci[best], dist[best]))
+    ri, ci, dist = (np.concatenate(part) for part in zip(*found, strict=True))
     if len(ri) == 0:
         return out_schema.empty_table()
-    # Keep, per query, everything within rounding distance of its k-th exact distance.
-    o = np.lexsort((b["tie_rank"][ci], dist, ri))
-    ri, ci, dist = ri[o], ci[o], dist[o]
-    g_start = np.flatnonzero(np.r_[True, ri[1:] != ri[:-1]])
-    g_len = np.diff(np.r_[g_start, len(ri)])
-    kth_pos = g_start + np.minimum(g_len, k) - 1
-    limit = np.repeat(dist[kth_pos], g_len) + 2e-9
-    sel = dist <= limit
-    return _emit(b, ri[sel], ci[sel], dist[sel], out_schema)
+    return _emit(b, ri, ci, dist, out_schema)
 
 
 def block_all_pairs(q: pa.Table, t: pa.Table, out_schema: pa.Schema) -> pa.Table:

@@ -61,15 +61,15 @@ def dense_to_sparse(df: DataFrame, width: int) -> DataFrame:
 
 
 def hashed_token_vectors(
-    documents: DataFrame, labels: DataFrame, width: int = FEED_WIDTH, max_tokens: int = 120
+    documents: DataFrame, labels: DataFrame, width: int = FEED_WIDTH
 ) -> DataFrame:
     """Wide sparse rows from labelled documents by hashing word tokens.
 
-    Tokens are the first ``max_tokens`` matches of ``[A-Za-z0-9]+`` (case kept). A token's
+    Tokens are all matches of ``[A-Za-z0-9]+`` (case kept). A token's
     0-based feature is its first 8 md5 hex digits as an integer, modulo ``width``; every
     distinct feature has value 1.0. The label is ``quality`` as a double.
     """
-    toks = F.slice(F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit("[A-Za-z0-9]+"), 0), 1, max_tokens)
+    toks = F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit("[A-Za-z0-9]+"), F.lit(0))
     feats = F.array_sort(
         F.array_distinct(
             F.transform(toks, lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"), F.lit(width)).cast("int"))

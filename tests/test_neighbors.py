@@ -3,10 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from svmframe.operators.neighbors import knn_neighbors, knn_predict, pair_distances
+from svmframe.operators.neighbors import knn_candidates, knn_neighbors, knn_predict, pair_distances
 
 # id, label, 0-based indices, values; row 1 copies row 0, row 4 is empty, row 5 stores a zero.
 ROWS = [
@@ -109,3 +110,24 @@ def test_pair_distances_cover_all_pairs(spark, table):
     assert by[(0, 1)] == 0.0 and by[(0, 4)] == 3.0
     assert abs(by[(0, 5)] - math.sqrt(85)) < 1e-12
     assert all(abs(by[(a, b)] - by[(b, a)]) < 1e-12 for a, b in by)
+
+
+def test_equally_far_rows_send_on_k_candidates(spark):
+    """Rows that all differ in one value each are equally far; the smallest ids win."""
+    rows = [(i, 0.0, 2000, [i], [1.0]) for i in range(1200)]
+    table = spark.createDataFrame(rows, "row_id bigint, label double, size int, indices array<int>, vals array<double>")
+    found = knn_candidates(table, table, 3, query_id="row_id", train_id="row_id", max_block_rows=1200).groupBy("query_id").count()
+    assert found.agg({"count": "max"}).first()[0] <= 3 * 8
+
+
+def test_neighbours_of_large_close_values(spark):
+    x = 1e6 + np.random.default_rng(3).normal(size=(300, 3))
+    rows = [(i, 0.0, 3, [0, 1, 2], v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "row_id bigint, label double, size int, indices array<int>, vals array<double>")
+    got = {}
+    for r in knn_neighbors(table, table, 5, query_id="row_id", train_id="row_id").collect():
+        got.setdefault(r.query_id, set()).add(r.train_id)
+    for i in range(0, 300, 7):
+        d = ((x - x[i]) ** 2).sum(1)
+        d[i] = np.inf
+        assert got[i] == set(np.argsort(d)[:5].tolist())
