@@ -8,14 +8,13 @@ different ones stay different.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, kept_in_worker, map_arrow, mix64, text_bytes, word_spans
+from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, map_arrow, mix64, text_bytes, word_spans
 
 NUMBER, UNIT, NAME = 1, 2, 3
 #: Units of measure and money that stand for one another in questions.
@@ -24,57 +23,74 @@ UNITS = frozenset(
     "ml l litre litres liter liters gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
     "mph kmh kph degree degrees percent dollar dollars euro euros cent cents usd eur gbp".split()
 )
-NUMBERS = re.compile(r"[+-]?\d[\d.,:/]*(?:st|nd|rd|th|%)?")
-EDGES = re.compile(r"^\W+|[\W_]+$")
+DIGIT, NUMERIC, STOP, MARK = (np.zeros(256, bool) for _ in range(4))
+DIGIT[list(b"0123456789")] = True
+NUMERIC[list(b"0123456789.,:/")] = True
+STOP[list(b".!?:")] = True
+MARK[[b for b in range(128) if not chr(b).isalnum()]] = True
+#: Endings of ordinal numbers, as two-byte integers.
+ORDINALS = np.array([int.from_bytes(e, "big") for e in (b"st", b"nd", b"rd", b"th")])
 #: Benchmark words handled in one pass over the documents.
 BLOCK_WORDS = 2_000_000
 
 
-class Templates:
-    """Turns words into template codes and fillings, remembering words it has seen."""
-
-    def __init__(self) -> None:
-        self.known: dict[int, int] = {}
-        self.table = np.zeros((0, 3), np.uint64)
-
-    @staticmethod
-    def _describe(word: str) -> tuple[str, int]:
-        """The bare word in lower case, and what it is: 0 nothing, a placeholder, or NAME + 1 for
-        a word with a capital. 8 is added where a sentence ends."""
-        bare = EDGES.sub("", word)
-        stop = 8 if word.rstrip("\"')]")[-1:] in (".", "!", "?", ":") else 0
-        if not bare:
-            return "", stop
-        low = bare.lower()
-        kind = NUMBER if NUMBERS.fullmatch(bare) else UNIT if low in UNITS else NAME if bare[0].isupper() and not bare.isupper() else 4
-        return low, kind + stop
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Template code and filling of each word that isn't just punctuation, and row offsets."""
-        raw, offsets = text_bytes(texts)
-        start, end, rows = word_spans(raw, offsets)
-        if len(self.known) > 2_000_000:
-            self.__init__()
-        keys, first, which = np.unique(Hasher(BYTE_VALUES[raw]).of(start, end), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        fresh = [i for i, k in enumerate(keys) if k not in self.known]
-        if fresh:
-            data, new = raw.tobytes(), []
-            for i in fresh:
-                low, kind = self._describe(data[start[first[i]] : end[first[i]]].decode())
-                new.append((hash_text(low), kind & 7, kind >> 3))
-            self.known.update(zip((keys[i] for i in fresh), range(len(self.known), len(self.known) + len(fresh)), strict=True))
-            self.table = np.concatenate([self.table, np.array(new, np.uint64)])
-        word = self.table[np.fromiter(map(self.known.get, keys), np.int64, len(keys))][which]
-        kind = word[:, 1]
-        # A capital marks a name only inside a sentence.
-        begins = np.ones(len(word), bool)
-        begins[1:] = word[:-1, 2] == 1
-        begins[rows[:-1][rows[:-1] < len(word)]] = True
-        slot = (kind == NUMBER) | (kind == UNIT) | ((kind == NAME) & ~begins)
-        code = np.where(slot, kind, word[:, 0] | np.uint64(8))
-        real = kind > 0
-        return code[real], word[real, 0], np.r_[0, np.cumsum(real)][rows]
+def _punctuation(raw: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to punctuation marks (ASCII, Latin-1, general and CJK ones)."""
+    out = MARK[raw]
+    for lead, second, size in ((0xC2, range(0xA0, 0xC0), 2), (0xE2, (0x80, 0x81), 3), (0xE3, (0x80,), 3)):
+        at = np.flatnonzero(raw[: len(raw) - size + 1] == lead)
+        at = at[np.isin(raw[at + 1], list(second))]
+        if lead == 0xC2:
+            at = at[~np.isin(raw[at + 1], (0xAA, 0xB5, 0xBA))]  # these are letters
+        for i in range(size):
+            out[at + i] = True
+    return out
+
+
+def _is_capital(raw: np.ndarray, at: np.ndarray, low: np.ndarray, low_at: np.ndarray) -> np.ndarray:
+    """Whether the letters of one or two bytes at ``at`` differ from their lower case at ``low_at``."""
+    after, low_after = np.minimum(at + 1, len(raw) - 1), np.minimum(low_at + 1, len(low) - 1)
+    return (raw[at] != low[low_at]) | (raw[at] >= 0xC3) & (raw[after] != low[low_after])
+
+
+def read_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template code and filling of each word that isn't just punctuation, and row offsets.
+
+    Words are compared in lower case and without punctuation around them. Numbers, units and
+    names (capitalised words inside a sentence) have their placeholder as code; all others have
+    a hash of at least 8. The filling is the hash of the word in any case.
+    """
+    raw, offsets = text_bytes(texts)
+    low, low_offsets = text_bytes(pc.utf8_lower(texts))
+    start, _, rows = word_spans(raw, offsets)
+    if not len(start):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), rows
+    low_start, low_end, _ = word_spans(low, low_offsets)
+    core, at = ~_punctuation(low), np.arange(len(low))
+    first = np.minimum.accumulate(np.where(core, at, len(low))[::-1])[::-1][low_start]
+    real = first < low_end
+    first = np.where(real, first, low_start)
+    last = np.where(real, np.maximum.accumulate(np.where(core, at, -1))[low_end - 1], low_start - 1)
+
+    # A capital marks a name only inside a sentence.
+    stops = np.r_[0, np.cumsum(STOP[low])]
+    inside = np.r_[False, stops[low_end[:-1]] == stops[last[:-1] + 1]]
+    inside[rows[:-1][rows[:-1] < len(inside)]] = False
+
+    start, first, last, inside, low_start = start[real], first[real], last[real], inside[real], low_start[real]
+    word = Hasher(BYTE_VALUES[low]).of(first, last + 1)
+    letters = np.r_[0, np.cumsum(~NUMERIC[low])]
+    letters = letters[last + 1] - letters[first]
+    ending = low[np.maximum(last - 1, 0)].astype(np.int64) * 256 + low[last]
+    number = DIGIT[low[first]] & ((letters == 0) | (letters == 2) & np.isin(ending, ORDINALS))
+    unit = UNIT_HASHES[np.minimum(np.searchsorted(UNIT_HASHES, word), len(UNIT_HASHES) - 1)] == word
+    # Words all in capitals are no names, so the second letter must be a small one.
+    begin = start + first - low_start
+    second, low_second = begin + 1 + (raw[begin] >= 0xC0), first + 1 + (low[first] >= 0xC0)
+    name = inside & (low_second <= last) & _is_capital(raw, begin, low, first)
+    name[name] = ~_is_capital(raw, second[name], low, low_second[name])
+    code = np.select([number, unit, name], [np.uint64(NUMBER), np.uint64(UNIT), np.uint64(NAME)], word | np.uint64(8))
+    return code, word, np.r_[0, np.cumsum(real)][rows]
 
 
 def hash_text(text: str) -> int:
@@ -82,6 +98,9 @@ def hash_text(text: str) -> int:
     return int(Hasher(units).of(np.array([0]), np.array([len(units)]))[0])
 
 
+UNIT_HASHES = np.array(sorted(map(hash_text, UNITS)), np.uint64)
+
+
 def _pattern(code: np.ndarray, filling: np.ndarray) -> np.ndarray:
     """For each row of windows, the first place with the same filling, for filled places."""
     same = (filling[:, :, None] == filling[:, None, :]) & (code[:, :, None] == code[:, None, :])
@@ -92,7 +111,7 @@ class Questions:
     """Template windows of benchmark items, sorted by hash."""
 
     def __init__(self, items: list, texts: list[str], width: int):
-        code, filling, rows = Templates().read(pa.array(texts, pa.string()))
+        code, filling, rows = read_templates(pa.array(texts, pa.string()))
         self.lengths = sorted({min(width, int(n)) for n in np.diff(rows) if n >= min(width, 5)})
         self.windows = {}
         for n in self.lengths:
@@ -160,9 +179,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 13, id_col: s
 
 def _matcher(questions: Questions):
     def match(batch):
-        words = kept_in_worker("template words", Templates)
         for part in batches_of(batch, "text"):
-            hits = questions.match(*words.read(part.column("text")))
+            hits = questions.match(*read_templates(part.column("text")))
             pair, which, n = np.unique(hits[:, :2], axis=0, return_inverse=True, return_counts=True)
             exact = np.bincount(which.ravel(), hits[:, 2], minlength=len(pair)) if len(pair) else np.zeros(0)
             yield pa.RecordBatch.from_arrays(

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from svmframe.llm.benchmark_leaks import find_leaks
+from svmframe.llm.benchmark_leaks import NAME, NUMBER, UNIT, find_leaks, read_templates
 from svmframe.llm.host_reputation import judge_urls
 from svmframe.llm.main_text import extract_main_text, page_text
 from svmframe.llm.near_duplicates import connected_groups, near_duplicates
@@ -176,3 +176,13 @@ def test_best_fit_fills_without_overflow():
     order = np.lexsort((place, where))
     assert all(place[b] == place[a] + sizes[a] for a, b in zip(order, order[1:], strict=False) if where[a] == where[b])
     assert pa.array(capacity).type == pa.int64()
+
+
+def test_templates_mark_numbers_units_and_names_inside_sentences():
+    texts = ["On Tuesday Anna Müller ran 3.5 km in the 2nd HEAT. Then (Élan) won -- 40%", "", None, "-- !"]
+    code, filling, rows = read_templates(pa.array(texts))
+    kinds = [int(c) if c < 8 else 0 for c in code]
+    assert kinds == [0, NAME, NAME, NAME, 0, NUMBER, UNIT, 0, 0, NUMBER, 0, 0, NAME, 0, NUMBER]
+    assert rows.tolist() == [0, 15, 15, 15, 15]
+    same, _, _ = read_templates(pa.array(["heat, (éLAN"]))
+    assert same.tolist() == [filling[10] | np.uint64(8), filling[12] | np.uint64(8)]
