@@ -20,40 +20,18 @@ def pair_counts(preds: DataFrame, group: str = "run") -> DataFrame:
     ).agg(F.count("*").alias("n"))
 
 
-def run_classes(pairs: DataFrame, group: str = "run") -> DataFrame:
-    """The classes of each run: its distinct labels and non-NULL predictions."""
-    labels = pairs.select(group, F.col("label").alias("class"))
-    predicted = pairs.where(F.col("prediction").isNotNull()).select(group, F.col("prediction").alias("class"))
-    return labels.union(predicted).distinct()
-
-
 def class_stats(pairs: DataFrame, group: str = "run") -> DataFrame:
-    """Per run and class: support, predicted, hits, precision, recall, f1."""
-    support = pairs.groupBy(group, F.col("label").alias("class")).agg(F.sum("n").alias("support"))
-    predicted = (
-        pairs.where(F.col("prediction").isNotNull())
-        .groupBy(group, F.col("prediction").alias("class"))
-        .agg(F.sum("n").alias("predicted"))
-    )
-    hits = (
-        pairs.where(F.col("label") == F.col("prediction"))
-        .groupBy(group, F.col("label").alias("class"))
-        .agg(F.sum("n").alias("hits"))
-    )
+    """Per run and class: support, predicted, hits, precision, recall, f1.
+
+    The classes of a run are its distinct labels and non-NULL predictions. Each pair counts
+    once for its label and once for its prediction, so one aggregate gives all three counts.
+    """
     zero = F.lit(0).cast("bigint")
-    s = (
-        run_classes(pairs, group)
-        .join(support, [group, "class"], "left")
-        .join(predicted, [group, "class"], "left")
-        .join(hits, [group, "class"], "left")
-        .select(
-            group,
-            "class",
-            F.coalesce("support", zero).cast("bigint").alias("support"),
-            F.coalesce("predicted", zero).cast("bigint").alias("predicted"),
-            F.coalesce("hits", zero).cast("bigint").alias("hits"),
-        )
-    )
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(zero)
+    as_label = F.struct(F.col("label").alias("class"), F.col("n").alias("support"), zero.alias("predicted"), hit.alias("hits"))
+    as_prediction = F.struct(F.col("prediction").alias("class"), zero.alias("support"), F.col("n").alias("predicted"), zero.alias("hits"))
+    parts = F.when(F.col("prediction").isNull(), F.array(as_label)).otherwise(F.array(as_label, as_prediction))
+    s = pairs.select(group, F.inline(parts)).groupBy(group, "class").agg(*(F.sum(c).alias(c) for c in ("support", "predicted", "hits")))
     p = F.coalesce(F.try_divide(F.col("hits"), F.col("predicted")), F.lit(0.0))
     r = F.coalesce(F.try_divide(F.col("hits"), F.col("support")), F.lit(0.0))
     s = s.withColumn("precision", p.cast("double")).withColumn("recall", r.cast("double"))
@@ -71,6 +49,19 @@ def run_totals(pairs: DataFrame, group: str = "run") -> DataFrame:
     )
 
 
+def _summaries(stats: DataFrame, group: str) -> DataFrame:
+    """Per run: rows, correct predictions, plain means (``mp, mr, mf``) and support-weighted sums
+    (``wp, wr, wf``) of precision, recall and F1, with the run's classes kept as ``classes``."""
+    measures = {"p": "precision", "r": "recall", "f": "f1"}
+    return stats.groupBy(group).agg(
+        F.sum("support").alias("rows"),
+        F.sum("hits").alias("correct"),
+        *(F.avg(c).alias(f"m{k}") for k, c in measures.items()),
+        *(F.sum(F.col(c) * F.col("support")).alias(f"w{k}") for k, c in measures.items()),
+        F.collect_list(F.struct("class", *measures.values(), "support")).alias("classes"),
+    )
+
+
 def accuracy(preds: DataFrame, group: str = "run") -> DataFrame:
     """``group, correct, total, accuracy`` per run."""
     t = run_totals(pair_counts(preds, group), group)
@@ -81,73 +72,46 @@ def accuracy(preds: DataFrame, group: str = "run") -> DataFrame:
 
 def confusion_matrix(preds: DataFrame, group: str = "run") -> DataFrame:
     """Every ordered pair of a run's classes with its count, empty cells included."""
-    pairs = pair_counts(preds, group)
-    classes = run_classes(pairs, group)
-    grid = classes.select(group, F.col("class").alias("label")).join(
-        classes.select(group, F.col("class").alias("prediction")), group
-    )
-    counted = pairs.where(F.col("prediction").isNotNull())
-    return grid.join(counted, [group, "label", "prediction"], "left").select(
-        group, "label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
+    counted = F.when(F.col("prediction").isNotNull(), F.struct("label", "prediction", "n"))
+    runs = pair_counts(preds, group).groupBy(group).agg(
+        F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("classes"),
+        F.collect_list(counted).alias("cells"),
     )
+    # A zero for every pair of classes, to which the counted cells are added.
+    zeros = F.flatten(F.transform("classes", lambda a: F.transform(
+        "classes", lambda b: F.struct(a.alias("label"), b.alias("prediction"), F.lit(0).cast("bigint").alias("n"))
+    )))
+    cells = runs.select(group, F.inline(F.concat(zeros, "cells")))
+    return cells.groupBy(group, "label", "prediction").agg(F.sum("n").alias("n"))
 
 
 def weighted_means(preds: DataFrame, group: str = "run") -> DataFrame:
     """Per run: rows, accuracy and support-weighted precision, recall and F1."""
-    pairs = pair_counts(preds, group)
-    stats = class_stats(pairs, group)
-    totals = run_totals(pairs, group)
-    w = stats.groupBy(group).agg(
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"),
-    )
-    return totals.join(w, group).select(
-        group,
-        "rows",
-        F.try_divide(F.col("correct"), F.col("rows")).cast("double").alias("accuracy"),
-        F.try_divide(F.col("wp"), F.col("rows")).cast("double").alias("weighted_precision"),
-        F.try_divide(F.col("wr"), F.col("rows")).cast("double").alias("weighted_recall"),
-        F.try_divide(F.col("wf"), F.col("rows")).cast("double").alias("weighted_f1"),
+    means = _summaries(class_stats(pair_counts(preds, group), group), group)
+    shares = {"accuracy": "correct", "weighted_precision": "wp", "weighted_recall": "wr", "weighted_f1": "wf"}
+    return means.select(
+        group, "rows", *(F.try_divide(F.col(c), F.col("rows")).cast("double").alias(name) for name, c in shares.items())
     )
 
 
 def classification_report(preds: DataFrame, group: str = "run") -> DataFrame:
     """Per-class precision, recall, F1 and support, plus 'accuracy', 'macro avg' and
     'weighted avg' summary rows (class NULL, support = rows of the run)."""
-    pairs = pair_counts(preds, group)
-    stats = class_stats(pairs, group)
-    totals = run_totals(pairs, group)
-    per_class = stats.select(
-        group, F.lit("class").alias("entry"), "class", "precision", "recall", "f1", "support"
-    )
-    means = stats.groupBy(group).agg(
-        F.avg("precision").alias("mp"),
-        F.avg("recall").alias("mr"),
-        F.avg("f1").alias("mf"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"),
-    ).join(totals, group)
-    null_d = F.lit(None).cast("double")
-    acc = means.select(
-        group,
-        F.lit("accuracy").alias("entry"),
-        null_d.alias("class"),
-        null_d.alias("precision"),
-        null_d.alias("recall"),
-        F.try_divide(F.col("correct"), F.col("rows")).cast("double").alias("f1"),
-        F.col("rows").alias("support"),
-    )
-    macro = means.select(
-        group, F.lit("macro avg").alias("entry"), null_d.alias("class"),
-        F.col("mp").alias("precision"), F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("rows").alias("support"),
-    )
-    weighted = means.select(
-        group, F.lit("weighted avg").alias("entry"), null_d.alias("class"),
-        F.try_divide(F.col("wp"), F.col("rows")).cast("double").alias("precision"),
-        F.try_divide(F.col("wr"), F.col("rows")).cast("double").alias("recall"),
-        F.try_divide(F.col("wf"), F.col("rows")).cast("double").alias("f1"),
-        F.col("rows").alias("support"),
+    means = _summaries(class_stats(pair_counts(preds, group), group), group)
+    null = F.lit(None).cast("double")
+
+    def line(entry: str, class_, precision, recall, f1, support):
+        values = {"class": class_, "precision": precision, "recall": recall, "f1": f1}
+        return F.struct(F.lit(entry).alias("entry"), *(v.cast("double").alias(k) for k, v in values.items()), support.cast("bigint").alias("support"))
+
+    def share(column: str):
+        return F.try_divide(F.col(column), F.col("rows"))
+
+    rows = F.col("rows")
+    classes = F.transform("classes", lambda c: line("class", c["class"], c["precision"], c["recall"], c["f1"], c["support"]))
+    summary = F.array(
+        line("accuracy", null, null, null, share("correct"), rows),
+        line("macro avg", null, F.col("mp"), F.col("mr"), F.col("mf"), rows),
+        line("weighted avg", null, share("wp"), share("wr"), share("wf"), rows),
     )
-    return per_class.unionByName(acc).unionByName(macro).unionByName(weighted)
+    return means.select(group, F.inline(F.concat(classes, summary)))

@@ -63,3 +63,12 @@ def test_per_class_and_per_query_limits_run_before_the_shuffle(plan_of):
 
 def test_first_rows_is_a_top_k(plan_of):
     assert "TakeOrderedAndProject" in plan_of("first_rows")
+
+
+@pytest.mark.parametrize("name", ["metrics_by_run", "classification_report", "confusion_matrix", "weighted_f1"])
+def test_metrics_scan_the_predictions_once(plan_of, name):
+    assert plan_of(name).count("FileScan") == 1
+
+
+def test_confusion_by_day_joins_neighbours_once(plan_of):
+    assert plan_of("knn_confusion_by_day").count("FlatMapCoGroupsIn") == 1
