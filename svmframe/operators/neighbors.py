@@ -282,6 +282,14 @@ def pair_distances(queries: DataFrame, train: DataFrame, *, query_id: str, train
 
 def distances_to_row(table: DataFrame, query: DataFrame, *, id_col: str) -> DataFrame:
     """Distance from one query row (a one-row sparse table) to every row of ``table``:
-    ``id, label, distance``. An empty ``query`` gives no rows."""
-    d = pair_distances(query.limit(1), table, query_id=id_col, train_id=id_col)
-    return d.select(F.col("train_id").alias(id_col), F.col("train_label").alias("label"), "distance")
+    ``id, label, distance``. An empty ``query`` gives no rows.
+
+    The query row reaches every task as one map of its entries, so the table is only scanned.
+    """
+    entries = F.map_from_arrays("indices", F.col("vals").cast("array<double>"))
+    # The map enters as a column first: lambdas cannot hold a subquery.
+    rows = table.withColumn("_query", query.limit(1).select(entries.alias("q")).scalar()).where(F.col("_query").isNotNull())
+    own = F.zip_with("indices", "vals", lambda i, v: v - F.coalesce(F.try_element_at("_query", i), F.lit(0.0)))
+    only_query = F.transform(F.array_except(F.map_keys("_query"), "indices"), lambda i: F.try_element_at("_query", i))
+    squares = F.aggregate(F.concat(own, only_query), F.lit(0.0), lambda total, d: total + d * d)
+    return rows.select(id_col, F.col("label").cast("double").alias("label"), F.sqrt(squares).alias("distance"))

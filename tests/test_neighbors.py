@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from svmframe.operators.neighbors import knn_candidates, knn_neighbors, knn_predict, pair_distances
+from svmframe.operators.neighbors import distances_to_row, knn_candidates, knn_neighbors, knn_predict, pair_distances
 
 # id, label, 0-based indices, values; row 1 copies row 0, row 4 is empty, row 5 stores a zero.
 ROWS = [
@@ -131,3 +131,11 @@ def test_neighbours_of_large_close_values(spark):
         d = ((x - x[i]) ** 2).sum(1)
         d[i] = np.inf
         assert got[i] == set(np.argsort(d)[:5].tolist())
+
+
+def test_distances_to_one_row_by_hand(spark):
+    rows = [(1, 0.0, 9, [0, 4], [3.0, 1.0]), (2, 1.0, 9, [4, 7], [1.0, 4.0]), (3, 0.0, 9, [], []), (4, 1.0, 9, [0, 2, 4], [3.0, 0.0, 1.0])]
+    table = spark.createDataFrame(rows, "row_id bigint, label double, size int, indices array<int>, vals array<double>")
+    got = {r.row_id: r.distance for r in distances_to_row(table, table.where("row_id = 1"), id_col="row_id").collect()}
+    assert got == {1: 0.0, 2: 5.0, 3: pytest.approx(10**0.5), 4: 0.0}
+    assert distances_to_row(table, table.where("row_id = 9"), id_col="row_id").count() == 0

@@ -72,3 +72,9 @@ def test_metrics_scan_the_predictions_once(plan_of, name):
 
 def test_confusion_by_day_joins_neighbours_once(plan_of):
     assert plan_of("knn_confusion_by_day").count("FlatMapCoGroupsIn") == 1
+
+
+@pytest.mark.parametrize("name", ["distances_to_row", "nearest_to_row"])
+def test_one_row_distances_only_scan_the_table(plan_of, name):
+    plan = plan_of(name)
+    assert "hashpartitioning" not in plan and not any(node in plan for node in PYTHON_NODES)
