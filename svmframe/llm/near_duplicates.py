@@ -8,9 +8,11 @@
    their own and drop out. Postings are also divided by the size of the sets, since sets of
    very different sizes can't be similar.
 3. In each posting the members are compared with its first member: the number of equal
-   coordinates first, then the full sets. Members that are already connected are skipped, and
-   a posting is done when all its members are connected or each has been first. So a group of
-   thousands of copies costs one comparison each, and no link between groups is lost.
+   coordinates first, then the full sets. A posting is done when all its members are
+   connected, so a group of thousands of copies costs one comparison each.
+4. The postings that are left hold a value that unlike sets have. Their members are compared
+   with one another in cells of bounded size, and only pairs that agree in enough coordinates
+   leave a cell. No link between groups is lost.
 
 Links become groups by passing on the smallest id.
 """
@@ -26,10 +28,12 @@ from pyspark.sql import functions as F
 
 from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, map_arrow, mix64, stored, text_bytes, word_spans
 
-COORDINATES = 24
-MATCHES = 11
-#: Postings up to this size are compared pair by pair at once.
-SMALL_POSTING = 256
+COORDINATES = 48
+MATCHES = 27
+#: Members on each side of a cell in which a posting is compared.
+CELL_ROWS = 512
+#: Postings up to this size are compared by Spark's own functions.
+SMALL_POSTING = 24
 #: Members compared with one set in one task.
 SALT_ROWS = 2000
 SEEDS = mix64(np.arange(101, 101 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
@@ -159,37 +163,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     members = own.where(places > 0).select("id", F.explode(F.array(size_class, size_class + 1)).alias("class"), F.slice("values", 1, places).alias("values"))
     members = members.select("id", "class", F.explode("values").alias("v")).select(F.xxhash64("v.value", "class").alias("value"), "id")
     members = stored(members, "postings")
-    texts = stored(rows.join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("text").alias("text")), "candidates")
-
-    links = groups = None
-    while True:
-        postings = members.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-        met = members.join(postings, "value").where("id != a")
-        if groups is None:
-            pairs, members = met.select("a", F.col("id").alias("b")).distinct(), met.select("value", "id")
-        else:
-            # Small postings are settled pair by pair; in larger ones the next member is first.
-            few = F.col("n") <= SMALL_POSTING
-            lists = members.join(postings.where(few), "value").groupBy("value").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-            each = "flatten(transform(ids, (a, i) -> transform(slice(ids, i + 2, size(ids)), b -> struct(a as a, b as b))))"
-            pairs = met.where(~few).select("a", F.col("id").alias("b")).unionByName(lists.select(F.explode(F.expr(each)).alias("p")).select("p.a", "p.b")).distinct()
-            for side in ("a", "b"):
-                pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("group").alias(f"of_{side}")), side, "left")
-            pairs = pairs.where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
-            members = met.where(~few).select("value", "id")
-        for side in ("a", "b"):
-            pairs = pairs.join(distinct.select(F.col("id").alias(side), F.col("signature").alias(f"by_{side}")), side)
-        equal = F.size(F.filter(F.arrays_zip("by_a", "by_b"), lambda c: c["by_a"] == c["by_b"]))
-        pairs = stored(pairs.where(equal >= MATCHES).select("a", "b"), "pairs")
-        new = stored(_links(pairs, texts, k, percent), "links")
-        links = new if links is None else links.unionByName(new)
-        groups = connected_groups(links)
-        # The first member has met all others, and those that are connected need not meet.
-        left = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-        mixed = left.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("value")
-        members = stored(left.join(mixed, "value").select("value", "id"), "postings")
-        if members.isEmpty():
-            break
+    ids = members.select("id").distinct()
+    texts = stored(rows.join(ids, "id", "left_semi").groupBy("id").agg(F.max("text").alias("text")), "candidates")
+    signed = stored(distinct.join(ids, "id", "left_semi").select("id", "signature"), "signatures")
+
+    heads = members.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    met = members.join(heads, "value").where("id != a")
+    links = stored(_links(_agreeing(met.select("a", F.col("id").alias("b")), signed), texts, k, percent), "links")
+    groups = connected_groups(links)
+
+    # The first member has met all others, and those that are connected need not meet.
+    left = met.select("value", "id").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    mixed = left.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low != high").select("value", "n")
+    left = stored(left.join(mixed, "value"), "postings")
+    few = F.col("n") <= SMALL_POSTING
+    pairs = _agreeing(_pairs_within(left.where(few)), signed).unionByName(_pairs_in_cells(left.where(~few), signed)).distinct()
+    links = stored(_links(stored(pairs, "pairs"), texts, k, percent), "links")
+    if not links.isEmpty():
+        groups = connected_groups(links.unionByName(groups.select(F.col("id").alias("a"), F.col("group").alias("b"))))
 
     named = distinct.join(groups, "id", "left").where("copies > 1 or group is not null").select(*key, F.coalesce("group", "id").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
@@ -197,6 +188,50 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     return out.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+def _agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` (``a, b``) whose signatures have enough equal coordinates."""
+    pairs = pairs.distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(signed.select(F.col("id").alias(side), F.col("signature").alias(f"by_{side}")), side)
+    equal = F.size(F.filter(F.arrays_zip("by_a", "by_b"), lambda c: c["by_a"] == c["by_b"]))
+    return pairs.where(equal >= MATCHES).select("a", "b")
+
+
+def _pairs_within(postings: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of members of small postings that aren't connected yet."""
+    lists = postings.groupBy("value").agg(F.sort_array(F.collect_list(F.struct("id", "group"))).alias("m"))
+    each = "flatten(transform(m, (a, i) -> transform(filter(slice(m, i + 2, size(m)), b -> b.group != a.group), b -> struct(a.id as a, b.id as b))))"
+    return lists.select(F.explode(F.expr(each)).alias("p")).select("p.a", "p.b")
+
+
+def _pairs_in_cells(postings: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of unconnected members of large postings whose signatures agree.
+
+    A posting is dealt into blocks, and each two blocks meet in one cell.
+    """
+    blocks = F.ceil(F.col("n") / CELL_ROWS).cast("int")
+    dealt = postings.join(signed, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    cells = dealt.select("value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "group", "signature")
+
+    def compare(table):
+        table = table.combine_chunks()
+        id_, group, block = (table.column(c).to_numpy() for c in ("id", "group", "block"))
+        signature = table.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        one = block == table.column("low")[0].as_py()
+        first, second = np.flatnonzero(one), np.flatnonzero(~one)
+        if table.column("low")[0] == table.column("high")[0]:
+            second = first
+        equal = np.zeros((len(first), len(second)), np.uint8)
+        for c in range(COORDINATES):
+            equal += signature[first, c][:, None] == signature[second, c]
+        i, j = np.nonzero((equal >= MATCHES) & (group[first][:, None] != group[second]))
+        a, b = id_[first[i]], id_[second[j]]
+        a, b = np.minimum(a, b), np.maximum(a, b)
+        return pa.table({"a": a, "b": b})
+
+    return cells.groupBy("value", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough."""
     salts = F.ceil(F.col("n") / SALT_ROWS)
