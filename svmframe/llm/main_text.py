@@ -26,37 +26,69 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']
 MARKS = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content isn't markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
-ASIDE = {"nav", "footer", "aside", "form", "template", "svg", "math", "object", "video", "audio", "canvas", "button", "select", "dialog", "menu", "head"}
+ASIDE = {"nav", "footer", "aside", "template", "svg", "math", "object", "video", "audio", "canvas", "button", "select", "dialog", "menu"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCK = {
     "address", "article", "aside", "blockquote", "body", "br", "caption", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "legend", "li", "main", "menu",
     "nav", "ol", "option", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
-#: Words in an element's class, id or role that mark it as something beside the text.
+#: Class names, ids and roles of elements beside the text.
 BESIDE = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertisements", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
     "cookie", "cookies", "consent", "gdpr", "notice", "notices", "alert", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs",
     "masthead", "footer", "contentinfo", "complementary", "comment", "comments", "disqus", "newsletter", "subscribe", "popup", "modal", "search",
+    "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "adsbygoogle", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "main-menu", "main-nav",
+    "main-navigation", "nav-menu", "site-nav", "site-navigation", "site-footer", "page-footer", "comment-form", "comment-list", "comments-area", "comment-respond",
+    "disqus_thread", "newsletter-signup", "search-form", "search-box", "searchbox",
 }
+#: Start tags that end an open element of these names, unless it lies around a list or table that is still open.
+ENDS = {
+    "li": (("li",), ("ul", "ol", "menu", "dir")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "tr": (("tr",), ("table",)), "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)),
+} | {name: (("p",), ()) for name in BLOCK - {"br", "li", "dt", "dd", "tr", "td", "th", "tbody", "thead", "tfoot", "caption", "option", "legend", "body", "html"}}
+#: A form with so many times the words around it is the frame of the text, not a part beside it.
+FRAME = 4
+
+
+def _joined(parts: list[tuple[str, bool]]) -> str:
+    """The text of ``parts`` (text, and whether it stands in a form), with single spaces."""
+    around = "".join(text for text, form in parts if not form).split()
+    if any(form for _, form in parts):
+        whole = "".join(text for text, _ in parts).split()
+        if len(whole) - len(around) > FRAME * len(around):
+            return " ".join(whole)
+    return " ".join(around)
 
 
 def page_text(page: str) -> tuple[str, bool]:
     """The text of a page with single spaces, and whether the page marks it as an article.
 
-    Broken markup is read as far as it goes: a part beside the text ends with its own end tag
-    or with the element around it.
+    An element beside the text is left out, but not an article or main part that it holds: if
+    all of them stand in such elements, those under the fewest are taken, unless more text
+    stands outside. Broken markup is read as far as it goes: an element ends with its own end
+    tag or with the element around it, and only its own end tag ends an article.
     """
-    found: dict[str, list[str]] = {"article": [], "main": [], "": []}
-    inside = {"article": 0, "main": 0}
-    skipped, depth, at, low = "", 0, 0, ""
+    # Where text stands: the mark around it, the elements beside the text around that, and whether a form is in between.
+    mark, level, form = "", 0, False
+    found: dict[tuple[str, int], list[tuple[str, bool]]] = {}
+    opened: list[tuple[str, tuple[str, int, bool]]] = []
+    places: dict[str, list[int]] = {"article": [], "main": []}
+    at, low = 0, ""
+
+    def last(names: tuple[str, ...]) -> int:
+        end = -1
+        for n in names:
+            if (spots := places.get(n)) and spots[-1] > end:
+                end = spots[-1]
+        return end
 
     def add(text: str) -> None:
-        if text and not skipped:
-            found["article" if inside["article"] else "main" if inside["main"] else ""].append(text)
+        if text and (mark or not level):
+            found.setdefault((mark, level), []).append((text, form))
 
     while match := TAG.search(page, at):
-        if match.start() > at and not skipped:
+        if match.start() > at:
             add(html.unescape(page[at : match.start()]))
         at = match.end()
         name = (match[2] or match[5] or "").lower()
@@ -68,36 +100,50 @@ def page_text(page: str) -> tuple[str, bool]:
             end = low.find("</" + name, at)
             at = len(page) if end < 0 else end
             continue
-        if skipped:
-            if name == skipped and name not in VOID:
-                depth += -1 if closes else 1
-            if closes and (depth == 0 or name == "body" or inside.get(name)):
-                skipped = ""
-                if name in inside:
-                    inside[name] = max(0, inside[name] - 1)
-                add(" ")
-            continue
         if name in BLOCK:
             add(" ")
         if closes:
-            if name in inside:
-                inside[name] = max(0, inside[name] - 1)
+            end = last((name,))
+            if end < 0 or end < len(opened) - 1 and name not in ("article", "main") and end < last(("article", "main")):
+                continue
+        elif name in VOID or name in ("html", "head", "body"):
             continue
-        if name in VOID or name in ("html", "body"):
+        elif name in ENDS:
+            names, around = ENDS[name]
+            end = last(names)
+            if end >= 0 and end < last(("article", "main", *around)):
+                end = -1
+        else:
+            end = -1
+        if end >= 0:
+            inside = level
+            while len(opened) > end:
+                inner, (mark, level, form) = opened.pop()
+                places[inner].pop()
+            if level != inside:
+                add(" ")
+        if closes or attributes.endswith("/") and (name in ("svg", "math") or last(("svg", "math")) >= 0):
             continue
-        beside = name in ASIDE or name == "header" and not inside["article"]
+        places.setdefault(name, []).append(len(opened))
+        opened.append((name, (mark, level, form)))
+        beside = name in ASIDE or name == "header" and mark != "article"
         if not beside and "=" in attributes:
-            words = {w for m in MARKS.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            beside = not words.isdisjoint(BESIDE)
+            beside = any(not BESIDE.isdisjoint((m[1] or m[2] or m[3] or "").lower().split()) for m in MARKS.finditer(attributes))
         if beside:
-            skipped, depth = name, 1
-        elif name in inside:
-            inside[name] += 1
+            add(" ")
+            mark, level, form = "", level + 1, False
+        if name == "form":
+            form = True
+        elif name == "article" or name == "main" and not mark:
+            mark, form = name, form and mark == name
     add(html.unescape(page[at:]))
-    for kind in ("article", "main", ""):
-        if text := " ".join("".join(found[kind]).split()):
-            return text, kind != ""
-    return "", True
+
+    texts = {where: text for where in sorted(found) if (text := _joined(found[where]))}
+    best = next((where for where in (("article", 0), ("main", 0), ("", 0)) if where in texts), None)
+    held = next((where for where in texts if where[0] and where[1]), None)
+    if held and (best is None or best[0] != "article" and len(texts[held]) >= len(texts[best])):
+        best = held
+    return (texts[best], best[0] != "") if best else ("", True)
 
 
 def extract_main_text(pages: DataFrame, shared_words: int = 8, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -134,6 +134,22 @@ def test_page_text_leaves_out_what_is_beside_the_article():
     assert page_text(page) == ("Head & tail Onetwo three four", True)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content no-sidebar'><article class='has-comments'>one<p>two</article></div>",
+        "<form id=f><nav>Home</nav><div>one <p>two</div></form>",
+        "<form><div class=menu>Home</div><article>one<p>two</article></form><aside><article>Other</article></aside>",
+        "<div>Home</div><div class=search><article>one<p>two</article></div>",
+        "<article>one<aside><article>Teaser</article></aside><p>two</p></article><footer>End</footer>",
+        "<article>one<div class=comments><article class=comment>Me<div>too</div></article></div><article>two</article></article>",
+        "<article>one<p class=notice>Old<p>two</div></article>",
+    ],
+)
+def test_page_text_keeps_the_whole_article(page):
+    assert page_text(page)[0] == "one two"
+
+
 def test_pages_without_article_lose_what_their_host_repeats(spark):
     menu = " ".join(f"menu{i}" for i in range(12))
     rows = [(i, "http://a.org/x", f"<div>{menu}</div><p>{i} own text") for i in range(3)] + [(3, "http://b.org/", f"<div>{menu}</div>"), (4, None, None)]
