@@ -3,7 +3,7 @@
 What stands in a page's ``article`` (or else ``main``) is its text, without the parts that are
 marked as menus, adverts, notices and so on. Pages that mark no article are told apart from
 their surroundings by their host: the words of all its pages are searched for long stretches
-that different pages share, with the suffix order of ``repeated_bytes``, and what such
+that several different pages share, with the suffix order of ``repeated_bytes``, and what such
 stretches cover is boilerplate.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svmframe.llm.common import map_arrow
+from svmframe.llm.common import map_arrow, stored
 from svmframe.llm.host_reputation import host_and_path
 from svmframe.llm.repeated_bytes import repeated_windows
 from svmframe.llm.window_runs import Windows, covered, unrepeated, with_cover
@@ -151,39 +151,36 @@ def extract_main_text(pages: DataFrame, shared_words: int = 8, id_col: str = "pa
 
     Character references are decoded, white space becomes single spaces, and blocks are joined
     by one space in page order. On pages without an article, stretches of ``shared_words`` words
-    that another page of the same host also holds are left out. A null or empty page has an
+    that at least three different texts of the same host hold are left out; copies of a page
+    count once, so a page and its copies keep their text, and so does a quotation on two pages. A null or empty page has an
     empty text; repeated rows stay.
 
     Returns the id and url columns and ``text``.
     """
     rows = pages.select(F.col(id_col).alias("key"), F.col(url_col).alias("url"), host_and_path(F.col(url_col))[0].alias("host"), F.col(html_col).alias("html"))
 
-    def texts(marked: bool):
-        def parse(batch):
-            keep, out = [], []
-            for i, (page, host) in enumerate(zip(batch.column("html").to_pylist(), batch.column("host").to_pylist(), strict=True)):
-                text, article = page_text(page or "")
-                if article == marked:
-                    keep.append(i)
-                    # Words of other hosts are other words.
-                    out.append(text if marked else " ".join(f"{w}\0{host}" for w in text.split()))
-            part = batch.take(pa.array(keep, pa.int64()))
-            yield pa.RecordBatch.from_arrays([part.column("key"), part.column("url"), pa.array(out, pa.string())], ["key", "url", "text"])
-
-        return parse
+    def parse(batch):
+        texts = []
+        for page, host in zip(batch.column("html").to_pylist(), batch.column("host").to_pylist(), strict=True):
+            text, marked = page_text(page or "")
+            # Words of other hosts are other words.
+            texts.append((text, None) if marked else (None, " ".join(f"{w}\0{host}" for w in text.split())))
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), *(pa.array(t, pa.string()) for t in zip(*texts, strict=True))], ["key", "url", "text", "loose"])
 
     kind = rows.schema["key"].dataType.simpleString()
     schema = f"key {kind}, url string, text string"
-    plain = map_arrow(rows, texts(True), schema)
-    loose = map_arrow(rows, texts(False), schema)
+    parsed = stored(map_arrow(rows, parse, f"{schema}, loose string"), "page-texts")
+    plain = parsed.where("loose is null").select("key", "url", "text")
+    # Copies of a page are one text, whatever their ids.
+    loose = parsed.where("loose is not null").select("key", "url", F.col("loose").alias("text"), F.xxhash64("loose").alias("same"))
     spec = Windows(width=shared_words, gram=max(1, shared_words // 3), words=True, apart=True)
 
     def compare(groups):
         flat = [run for group in groups for run in group]
-        flags = iter(repeated_windows([r[0] for r in flat], [r[2] for r in flat], shared_words, [r[3] or 0 for r in flat]))
+        flags = iter(repeated_windows([r[0] for r in flat], [r[2] for r in flat], shared_words, [r[3] for r in flat]))
         return [[next(flags) for _ in group] for group in groups]
 
-    lone = unrepeated(loose.select(F.col("key").cast("bigint").alias("id"), "text"), spec, compare)
+    lone = unrepeated(stored(loose.select(F.col("same").alias("id"), "text").dropDuplicates(["id"]), "distinct-texts"), spec, compare)
 
     def cut(batch):
         cover, offsets = covered(batch, spec)
@@ -193,5 +190,5 @@ def extract_main_text(pages: DataFrame, shared_words: int = 8, id_col: str = "pa
             out.append(" ".join(words[i].partition("\0")[0] for i in np.flatnonzero(~cover[a:b])))
         yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(out, pa.string())], ["key", "url", "text"])
 
-    unique = map_arrow(with_cover(loose, lone, "key"), cut, schema)
+    unique = map_arrow(with_cover(loose, lone, "same"), cut, schema)
     return plain.unionByName(unique).withColumnRenamed("key", id_col).withColumnRenamed("url", url_col)

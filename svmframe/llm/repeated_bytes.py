@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from svmframe.llm.common import Hasher, batches_of, map_arrow, text_bytes, with_fields
-from svmframe.llm.window_runs import Windows, covered, unrepeated, with_cover
+from svmframe.llm.window_runs import SEVERAL, Windows, covered, unrepeated, with_cover
 
 #: Units in one shard's transform before merging.
 SHARD_UNITS = 1 << 17
@@ -107,8 +107,8 @@ def merge(a: Transform, b: Transform, width: int) -> Transform:
 
 def repeated_windows(strings: list[np.ndarray], weights: list[int], width: int, owners: list[int] | None = None, shard_units: int = SHARD_UNITS) -> list[np.ndarray]:
     """For each string, which of its windows of ``width`` units occur at least twice in all
-    strings; a string of weight 2 stands for two. With ``owners``, only occurrences in strings
-    of different owners count as two."""
+    strings; a string of weight 2 stands for two. With ``owners``, a window
+    must occur in strings of at least ``SEVERAL`` owners, and a string's weight is how many hold it."""
     size = np.array([len(s) + 1 for s in strings])
     first = np.cumsum(size) - size
     limit = min(shard_units, max(1, int(size.sum()) // 2))
@@ -127,9 +127,12 @@ def repeated_windows(strings: list[np.ndarray], weights: list[int], width: int,
         total = np.add.reduceat(weight, heads)
     else:
         owner = np.repeat(np.asarray(owners), size)[whole.place]
-        total = np.maximum.reduceat(weight, heads) + (np.maximum.reduceat(owner, heads) != np.minimum.reduceat(owner, heads))
+        group = np.cumsum(~whole.same) - 1
+        order = np.lexsort((owner, group))
+        new = np.r_[True, (owner[order][1:] != owner[order][:-1]) | (group[order][1:] != group[order][:-1])]
+        total = np.maximum(np.maximum.reduceat(weight, heads), np.bincount(group[order][new]))
     flag = np.zeros(int(size.sum()), bool)
-    flag[whole.place] = np.repeat(total > 1, np.diff(np.r_[heads, len(weight)]))
+    flag[whole.place] = np.repeat(total >= (2 if owners is None else SEVERAL), np.diff(np.r_[heads, len(weight)]))
     return [flag[f : f + len(s) - width + 1] for f, s in zip(first, strings, strict=True)]
 
 

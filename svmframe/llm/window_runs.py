@@ -32,14 +32,16 @@ from svmframe.llm.common import BASE, BYTE_VALUES, Hasher, batches_of, chunks_of
 GROUP_RUNS = 4096
 #: Units of runs that are compared at once.
 GROUP_UNITS = 1 << 18
+#: Different row ids that must hold a window for it to be a repeat, where one other isn't enough.
+SEVERAL = 3
 
 
 @dataclass(frozen=True)
 class Windows:
     """What a window is, and when it counts as a repeat.
 
-    ``earlier``: only if it also occurs under a smaller row id. ``apart``: only if it also occurs
-    under another row id. Else if it occurs anywhere else.
+    ``earlier``: only if it also occurs under a smaller row id. ``apart``: only if it occurs
+    under at least ``SEVERAL`` row ids. Else if it occurs anywhere else.
     """
 
     width: int
@@ -148,12 +150,16 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([_signed(runs.anchor), _signed(runs.mark), ids, pa.array(runs.again)], ["anchor", "mark", "id", "again"])
 
     found = map_arrow(docs, emit, "anchor long, mark long, id long, again boolean")
-    seen = F.when(F.min("id") == F.max("id"), 1).otherwise(2) if spec.apart else F.count("*")
-    owners = stored(found.groupBy("anchor", "mark").agg(seen.alias("n"), F.min("id").alias("id"), F.max("again").alias("again")), "runs")
+    if spec.apart:
+        found = found.distinct()
+    # While fewer than SEVERAL ids hold something, the least and the largest are all of them.
+    least = SEVERAL if spec.apart else 2
+    holders = F.when(F.col("n") < SEVERAL, F.array_distinct(F.array("id", "last"))).otherwise(F.array("id")) if spec.apart else F.array("id")
+    owners = stored(found.groupBy("anchor", "mark").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.max("id").alias("last"), F.max("again").alias("again")), "runs")
     shared = owners.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     open_ = F.col("rivals").isNotNull() | F.col("again")
     owners = stored(
-        owners.join(shared, "anchor", "left").where(open_ | (F.lit(True) if spec.earlier else F.col("n") == 1)).select("id", "anchor", "mark", F.least("n", F.lit(2)).cast("int").alias("n"), F.when(open_, F.coalesce("rivals", F.lit(1))).alias("rivals")),
+        owners.join(shared, "anchor", "left").where(open_ | (F.lit(True) if spec.earlier else F.col("n") < least)).select(F.explode(holders).alias("id"), "anchor", "mark", F.least("n", F.lit(least)).cast("int").alias("n"), F.when(open_, F.coalesce("rivals", F.lit(1))).alias("rivals")),
         "window-runs",
     )
     wanted = owners.where("rivals is not null").groupBy("id").agg(F.collect_list(F.struct("mark", "n", "rivals")).alias("wanted"))
@@ -194,9 +200,13 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
                 )
 
     fetched = stored(map_arrow(texts, fetch, "anchor long, mark long, id long, n int, units binary"), "window-texts")
-    singles = fetched.where("mark is null").groupBy("anchor").agg((F.greatest(seen, F.max("n")) if spec.apart else F.sum("n")).alias("n"), F.min("id").alias("id"))
+    singles = fetched.where("mark is null")
+    if spec.apart:
+        singles = singles.groupBy("anchor", "id").agg(F.max("n").alias("n"))
+    singles = singles.groupBy("anchor").agg((F.greatest(F.count("*"), F.max("n")) if spec.apart else F.sum("n")).alias("n"), F.min("id").alias("id"), F.max("id").alias("last"))
     if not spec.earlier:
-        singles = singles.where("n = 1")
+        singles = singles.where(F.col("n") < least)
+    singles = singles.select("anchor", F.explode(holders).alias("id"))
 
     def judge(batches):
         """Compares the groups, which come in order of anchor; the last one read may go on."""

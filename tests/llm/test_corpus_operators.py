@@ -157,6 +157,17 @@ def test_pages_without_article_lose_what_their_host_repeats(spark):
     assert got == {0: "0 own text", 1: "1 own text", 2: "2 own text", 3: menu, 4: ""}
 
 
+@pytest.mark.parametrize("group_runs", [4096, 1])
+def test_copies_and_quotations_keep_their_text(spark, monkeypatch, group_runs):
+    monkeypatch.setattr("svmframe.llm.window_runs.GROUP_RUNS", group_runs)
+    menu, quote, story = (" ".join(f"{w}{i}" for i in range(12)) for w in ("menu", "quote", "story"))
+    texts = [story, story, story, f"{menu} a {quote}", f"{menu} b {quote} c", f"d {menu}", f"{menu} {menu} e", "alone " + " ".join("fghijklmnop")]
+    want = [story, story, story, f"a {quote}", f"b {quote} c", "d", "e", texts[-1]]
+    rows = [(None if i in (1, 7) else i, f"http://a.org/{i}", f"<p>{t}") for i, t in enumerate(texts)]
+    got = {r.url: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {f"http://a.org/{i}": t for i, t in enumerate(want)}
+
+
 def test_urls_are_judged_by_rule_then_by_host(spark):
     pages = spark.createDataFrame([(1, "http://Bad.com/a"), (2, "http://good.com?q"), (3, "ftp://x.net/en/1#a"), (4, None), (5, "none")], "page_id bigint, url string")
     outcomes = spark.createDataFrame([("bad.com", 1)] * 60 + [("good.com", 0)] * 60, "host string, bad int")
