@@ -1,7 +1,8 @@
 """Finds documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units are replaced by placeholders. Windows of
-template words are hash-joined with those of the benchmark. A match counts only if the filled
+template words are hash-joined with those of the benchmark, and so are windows of the words
+themselves, which find every exact copy. A template's match counts only if the filled
 places are consistent: equal fillings in the question stay equal in the document, and
 different ones stay different.
 """
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, map_arrow, mix64, text_bytes, word_spans
 
@@ -107,59 +109,81 @@ def _pattern(code: np.ndarray, filling: np.ndarray) -> np.ndarray:
     return np.where(code < 8, same.argmax(axis=2), -1)
 
 
+class Lookup:
+    """Finds hashes among known ones, which may repeat."""
+
+    def __init__(self, hashes: np.ndarray, places: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[order], places[order]
+
+    def find(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each match: its index in ``asked`` and the known hash's place."""
+        if not len(self.hashes):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        low = np.searchsorted(self.hashes, asked)
+        hit = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == asked)
+        low = low[hit]
+        count = np.searchsorted(self.hashes, asked[hit], side="right") - low
+        return np.repeat(hit, count), self.places[np.arange(int(count.sum())) + np.repeat(low - (np.cumsum(count) - count), count)]
+
+
 class Questions:
-    """Template windows of benchmark items, sorted by hash."""
+    """Windows of benchmark items: all by their words, and those that say enough also by their template."""
 
-    def __init__(self, items: list, texts: list[str], width: int):
-        code, filling, rows = read_templates(pa.array(texts, pa.string()))
-        self.lengths = sorted({min(width, int(n)) for n in np.diff(rows) if n >= min(width, 5)})
+    def __init__(self, texts: list[str], width: int):
+        code, word, rows = read_templates(pa.array(texts, pa.string()))
+        by_code, by_word = Hasher(mix64(code)), Hasher(mix64(word))
+        row = np.repeat(np.arange(len(texts)), np.diff(rows))
+        size = np.diff(rows)[row]
         self.windows = {}
-        for n in self.lengths:
-            row = np.repeat(np.arange(len(texts)), np.diff(rows))
-            size = np.diff(rows)[row]
+        for n in sorted({min(width, int(n)) for n in np.diff(rows) if n}):
             at = np.flatnonzero((np.arange(len(row)) + n <= rows[row + 1]) & ((size == n) | (n == width)))
             grid = at[:, None] + np.arange(n)
-            # Mostly filled windows say too little.
-            at = at[(code[grid] >= 8).sum(1) * 2 > n] if len(at) else at
-            grid = at[:, None] + np.arange(n)
-            hashes = Hasher(mix64(code)).of(at, at + n)
-            order = np.argsort(hashes, kind="stable")
-            self.windows[n] = (hashes[order], _pattern(code[grid], filling[grid])[order], row[at][order], filling[grid][order])
-        self.items = np.array(items)
+            # Very short or mostly filled templates say too little.
+            telling = np.flatnonzero(((code[grid] >= 8).sum(1) * 2 > n) & (n >= min(width, 5)))
+            words = Lookup(by_word.of(at, at + n), np.arange(len(at)))
+            templates = Lookup(by_code.of(at[telling], at[telling] + n), telling)
+            self.windows[n] = (words, templates, word[grid], _pattern(code[grid], word[grid]), row[at])
 
-    def match(self, code: np.ndarray, filling: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def match(self, code: np.ndarray, word: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Rows of ``(text, item, exact)`` for each window that matches."""
-        hasher, found = Hasher(mix64(code)), []
+        by_code, by_word, found = Hasher(mix64(code)), Hasher(mix64(word)), []
         row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-        for n, (hashes, pattern, item, fillings) in self.windows.items():
-            if len(code) < n or not len(hashes):
+        for n, (words, templates, known, pattern, item) in self.windows.items():
+            if len(code) < n:
                 continue
             at = np.flatnonzero(row[: len(row) - n + 1] == row[n - 1 :])
-            own = hasher.of(at, at + n)
-            low = np.searchsorted(hashes, own)
-            hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == own)
-            at, low = at[hit], low[hit]
-            count = np.searchsorted(hashes, own[hit], side="right") - low
-            each = np.repeat(np.arange(len(at)), count)
-            other = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-            grid = at[each][:, None] + np.arange(n)
-            fits = (_pattern(code[grid], filling[grid]) == pattern[other]).all(1)
-            exact = (filling[grid] == fillings[other]).all(1)
-            found.append(np.stack([row[at[each]], item[other], exact], axis=1)[fits])
+            each, other = words.find(by_word.of(at, at + n))
+            hits = [(at[each], other)]
+            # The first word of a question can look like a name inside a longer sentence.
+            named = at[code[at] == NAME]
+            plain = word[named] | np.uint64(8)
+            for begin, first, hashes in ((at, code[at], by_code.of(at, at + n)), (named, plain, by_code.of(named, named + n, mix64(plain) - mix64(code[named])))):
+                each, other = templates.find(hashes)
+                grid = begin[each][:, None] + np.arange(n)
+                codes = code[grid]
+                codes[:, 0] = first[each]
+                fits = (_pattern(codes, word[grid]) == pattern[other]).all(1)
+                hits.append((begin[each][fits], other[fits]))
+            place, other = np.unique(np.concatenate([np.stack(h, axis=1) for h in hits]), axis=0).T
+            exact = (word[place[:, None] + np.arange(n)] == known[other]).all(1)
+            found.append(np.stack([row[place], item[other], exact], axis=1))
         return np.concatenate(found) if found else np.zeros((0, 3), np.int64)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 13, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Documents that hold a window of ``width`` template words of a benchmark item.
+    """Documents that hold ``width`` words in a row of a benchmark item, or their template.
 
-    Items of 5 to ``width`` words are looked for as a whole; shorter, empty and null ones can't
-    leak. Windows that are mostly placeholders don't count. The benchmark is read in blocks of
+    Items of up to ``width`` words are looked for as a whole; those without a word can't leak.
+    Case and punctuation around words don't matter. Templates of fewer than 5 words, or with
+    placeholders in half of their places, say too little: there only the same words count. Items
+    without an id are looked for too. The benchmark is read in blocks of
     at most about ``BLOCK_WORDS`` words, each sent to one pass over the documents.
 
     Returns one row per document row and item: the id columns, ``windows`` matched, and
     ``changed``: whether all of them had other numbers, names or units.
     """
-    items = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
+    items = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
     words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = max(1, -(-int(words) // BLOCK_WORDS))
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
@@ -168,7 +192,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 13, id_col: s
     for block in range(blocks):
         held = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).orderBy("item", "text").collect()
         if held:
-            passes.append(map_arrow(rows, _matcher(Questions([r.item for r in held], [r.text for r in held], width)), f"key {types[0]}, item {types[1]}, windows int, changed boolean"))
+            passes.append(map_arrow(rows, _matcher(Questions([r.text for r in held], width), pa.array([r.item for r in held], to_arrow_type(items.schema["item"].dataType))), f"key {types[0]}, item {types[1]}, windows int, changed boolean"))
     if not passes:
         return docs.sparkSession.createDataFrame([], f"{id_col} {types[0]}, {item_col} {types[1]}, windows int, changed boolean")
     out = passes[0]
@@ -177,23 +201,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 13, id_col: s
     return out.withColumnRenamed("key", id_col).withColumnRenamed("item", item_col)
 
 
-def _matcher(questions: Questions):
+def _matcher(questions: Questions, items: pa.Array):
     def match(batch):
         for part in batches_of(batch, "text"):
             hits = questions.match(*read_templates(part.column("text")))
             pair, which, n = np.unique(hits[:, :2], axis=0, return_inverse=True, return_counts=True)
             exact = np.bincount(which.ravel(), hits[:, 2], minlength=len(pair)) if len(pair) else np.zeros(0)
             yield pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(pair[:, 0])), pa.array(questions.items[pair[:, 1]] if len(pair) else [], type=ITEM_TYPES.get(questions.items.dtype.kind)), pa.array(n.astype(np.int32)), pa.array(exact == 0)],
+                [part.column("key").take(pa.array(pair[:, 0])), items.take(pa.array(pair[:, 1])), pa.array(n.astype(np.int32)), pa.array(exact == 0)],
                 ["key", "item", "windows", "changed"],
             )
 
     return match
 
 
-ITEM_TYPES = {"i": pa.int64(), "U": pa.string()}
-
-
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **columns) -> DataFrame:
     """``docs`` without the documents that :func:`find_leaks` reports; rows without an id stay."""
     id_col = columns.get("id_col", "doc_id")

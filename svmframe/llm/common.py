@@ -124,8 +124,9 @@ class Hasher:
         self.sums = np.zeros(n, np.uint64)
         np.cumsum(units * Hasher._up[: n - 1], dtype=np.uint64, out=self.sums[1:])
 
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        raw = (self.sums[end] - self.sums[start]) * Hasher._down[start]
+    def of(self, start: np.ndarray, end: np.ndarray, more: np.ndarray | np.uint64 = np.uint64(0)) -> np.ndarray:
+        """Hashes from ``start`` to ``end``, as if the first unit of each were larger by ``more``."""
+        raw = (self.sums[end] - self.sums[start]) * Hasher._down[start] + more
         return mix64(raw + (end - start).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
 
 

@@ -182,6 +182,13 @@ def test_leaks_with_other_numbers_are_found(spark):
     assert got == {(1, False), (2, True)}
 
 
+def test_short_and_mostly_filled_items_are_found(spark):
+    items = [(1, "Who wrote Emma?"), (2, "12 + 7 - 3 = 16 km"), (None, "Name the largest lake in northern Italy"), (4, "What is the sum of 5 and 8 here"), (5, "?!"), (6, None)]
+    docs = [(1, "so: who wrote emma"), (2, "x 12 + 7 - 3 = 16 km y"), (3, "12 + 7 - 3 = 17 km"), (4, "Task name the largest lake in northern Italy"), (5, "Question 7) What is the sum of 6 and 9 here"), (6, "who wrote it?!"), (None, "Who wrote Emma")]
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id, r.windows, r.changed) for r in leaks.collect()} == {(1, 1, 1, False), (2, 2, 1, False), (4, None, 1, False), (5, 4, 1, True), (None, 1, 1, False)}
+
+
 def test_quality_of_unseen_documents(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("aeioustrnl", k=rng.randrange(2, 8)))
