@@ -32,10 +32,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 
+def with_own_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, ``_row``; of rows that are equal throughout, one is left.
+
+    The key is the document's id, or a hash of the whole row where several rows have that id or
+    it is missing.
+    """
+    # Stored, so that its size is known and a short list doesn't move the documents.
+    unclear = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("_id")), "unclear-ids")
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    clear = docs.join(unclear, same, "left_anti").withColumn("_row", F.col("doc_id").cast("bigint"))
+    return clear.unionByName(docs.join(unclear, same, "left_semi").distinct().withColumn("_row", F.xxhash64(*docs.columns)))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies; documents without an id stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near copies."""
+    rows = with_own_keys(docs)
+    dropped = near_duplicates(rows, id_col="_row").where("not kept").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +57,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without such a passage stay exactly as they are.
     """
-    cut = remove_repeated_passages(docs, PASSAGE_WORDS)
+    cut = remove_repeated_passages(with_own_keys(docs), PASSAGE_WORDS, id_col="_row")
     changed = F.col("n_removed") > 0
     text = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
     left = cut.where(~changed | (F.col("n_removed") < F.col("n_words"))).withColumn("n_chars", F.when(changed, F.char_length("kept_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))

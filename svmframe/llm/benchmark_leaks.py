@@ -216,7 +216,7 @@ def _matcher(questions: Questions, items: pa.Array):
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **columns) -> DataFrame:
-    """``docs`` without the documents that :func:`find_leaks` reports; rows without an id stay."""
-    id_col = columns.get("id_col", "doc_id")
-    leaks = find_leaks(docs, benchmark, **columns).select(id_col).distinct()
-    return docs.join(leaks, id_col, "left_anti")
+    """``docs`` without the rows whose own text :func:`find_leaks` reports, whatever their ids."""
+    rows = docs.withColumn("_text", F.xxhash64(F.col(columns.get("text_col", "text")).cast("string")))
+    leaks = find_leaks(rows, benchmark, **columns | {"id_col": "_text"}).select("_text").distinct()
+    return rows.join(leaks, "_text", "left_anti").select(docs.columns)

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from svmframe.llm.benchmark_leaks import NAME, NUMBER, UNIT, find_leaks, read_templates
+from corpus_pipeline import cut_repeated_passages, keep_one_of_each
+from svmframe.llm.benchmark_leaks import NAME, NUMBER, UNIT, find_leaks, read_templates, without_leaks
 from svmframe.llm.host_reputation import judge_urls
 from svmframe.llm.main_text import extract_main_text, page_text
 from svmframe.llm.near_duplicates import connected_groups, near_duplicates
@@ -189,6 +190,17 @@ def test_short_and_mostly_filled_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.windows, r.changed) for r in leaks.collect()} == {(1, 1, 1, False), (2, 2, 1, False), (4, None, 1, False), (5, 4, 1, True), (None, 1, 1, False)}
 
 
+def test_stages_judge_rows_that_share_an_id(spark):
+    one, two, three, item = (" ".join(f"{w}{i}" for i in range(60)) for w in "abcd")
+    rows = [(1, one), (2, two), (2, two), (3, one), (3, three), (None, three), (None, item), (5, f"{item} x"), (5, "clean")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id bigint, text string, n_chars bigint")
+    kept = [r.text for r in keep_one_of_each(spark, docs, "").collect()]
+    assert len(kept) == 5 and {one, two, three, "clean"} < set(kept)
+    assert sorted(r.text for r in cut_repeated_passages(spark, docs, "").collect() if r.text != "x") == sorted([one, two, three, item, "clean"])
+    left = without_leaks(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted((i or 0, t) for i, t in rows if item not in t)
+
+
 def test_quality_of_unseen_documents(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("aeioustrnl", k=rng.randrange(2, 8)))
