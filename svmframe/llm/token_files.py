@@ -124,20 +124,18 @@ class Grammar:
         return self.expand(self.sequence[a:b])[start - edge[a] : end - edge[a]]
 
 
-def compress(ids: np.ndarray, least: int = 8, rounds: int = 8) -> Grammar:
+def compress(ids: np.ndarray, least: int = 8) -> Grammar:
     """Builds the grammar of a block.
 
     Each round counts all neighbouring pairs and replaces those that occur as often as the
     round's aim, from left to right. The aim falls from round to round down to ``least``, so
-    the most frequent pairs come first.
+    the most frequent pairs come first. Rounds go on until no pair occurs ``least`` times.
     """
     sequence = ids.astype(np.int32)
     rules: list[np.ndarray] = []
     lengths = np.zeros(0, np.int64)
     aim = max(least, len(ids) // 256)
-    for _ in range(rounds):
-        if len(sequence) < 2:
-            break
+    while len(sequence) > 1:
         # A small table of hashed counts rules out rare pairs before exact counting.
         symbol = sequence.view(np.uint32)
         slot = (symbol[:-1] * np.uint32(0x9E3779B1) ^ symbol[1:] * np.uint32(0x85EBCA77)) >> np.uint32(14)

@@ -235,6 +235,14 @@ def test_grammar_round_trip_and_ranges():
     assert len(compress(np.zeros(0, np.int64)).sequence) == 0
 
 
+def test_grammar_leaves_no_frequent_pair():
+    ids = np.tile(np.random.default_rng(7).integers(0, 40_000, 4096), 12)
+    grammar = compress(ids)
+    pairs = np.stack([grammar.sequence[:-1], grammar.sequence[1:]])
+    assert pairs.size == 0 or np.unique(pairs, axis=1, return_counts=True)[1].max() < 8
+    assert (grammar.expand(grammar.sequence) == ids).all()
+
+
 def test_best_fit_fills_without_overflow():
     sizes = np.random.default_rng(8).integers(1, 100, 500)
     where, place, capacity = best_fit(sizes, (32, 64, 100))
