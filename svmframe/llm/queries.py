@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from svmframe.llm import (
     benchmark_leaks,
+    dataset_manifest,
     host_reputation,
     main_text,
+    merge_pieces,
     near_duplicates,
     passage_quality,
     repeated_bytes,
     repeated_passages,
     sequence_packing,
+    token_alignment,
     token_files,
     vector_index,
 )
@@ -26,9 +29,9 @@ from svmframe.sources.tables import read_table
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
-def tokenizer_file() -> str:
-    """The tokenizer that these jobs use, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def unique_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,3 +109,33 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their pairs of words, exact copies included."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs, shingle_words=2)
+
+
+def verified_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A manifest of all documents by language, and whether each row still folds to its root.
+
+    To show that changes are found, about a seventh of the rows is checked with one more character
+    in ``n_chars`` than the manifest was built from.
+    """
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    longer = F.when(changed, F.col("n_chars").cast("decimal(20,0)") + 1).otherwise(F.col("n_chars"))
+    out = dataset_manifest.manifest(docs, now={"n_chars": longer.cast("decimal(20,0)")})
+    proof = F.sha2(F.array_join("proof", "").cast("binary"), 256)
+    return out.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encodes every document into pieces and decodes it again: sizes and digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    tokens = merge_pieces.encode_pieces(docs, model).select("doc_id", "n_tokens", "ids")
+    out = merge_pieces.decode_pieces(tokens, model)
+    return out.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer cut every document, and how usual their links are."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    out = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest=True)
+    return out.withColumnRenamed("groups", "groups_sha256")
