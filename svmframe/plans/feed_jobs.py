@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from svmframe.operators.feature_choice import best_features, keep_features
 from svmframe.operators.sampling import balanced_sample, truncate_features
 from svmframe.plans import dense_study as D
 from svmframe.sources import feed as FD
@@ -58,6 +59,21 @@ def export_dense(rows: DataFrame, out_dir: str, width: int = 76, id_col: str = "
     write_dense_csv(to_dense(rows, width, id_col), out_dir)
 
 
+def write_best_features(rows: DataFrame, out_dir: str, m: int = 100, id_col: str = "row_id") -> DataFrame:
+    """Cut ``rows`` to the ``m`` features that tell most about the label, for training.
+
+    ``out_dir`` gets ``features`` (old index, new index, score), ``table`` (the reduced rows,
+    which are returned) and ``libsvm`` (the same rows as text).
+    """
+    spark = rows.sparkSession
+    features, table = os.path.join(out_dir, "features"), os.path.join(out_dir, "table")
+    best_features(rows, m).write.mode("overwrite").parquet(features)
+    keep_features(rows, spark.read.parquet(features).select("feature", "new"), id_col).write.mode("overwrite").parquet(table)
+    reduced = spark.read.parquet(table)
+    write_libsvm(reduced, os.path.join(out_dir, "libsvm"))
+    return reduced
+
+
 def export_feature_diffs(dense_lines: DataFrame, out_dir: str, layout: str = "plain") -> None:
     """One difference file per dense test row, one line per train row."""
     write_feature_diffs(D.feature_diffs(TT.read_dense_csv(dense_lines)), out_dir, layout)
@@ -79,5 +95,6 @@ __all__ = [
     "recode_labels",
     "run_dense_study",
     "run_feed_ingest",
+    "write_best_features",
     "write_knn_study_sample",
 ]

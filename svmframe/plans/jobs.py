@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from svmframe.operators import metrics as M
 from svmframe.operators import profile as P
 from svmframe.operators import sampling as S
+from svmframe.operators.components import principal_components as _components
+from svmframe.operators.linear import logistic_evaluate as _logistic
 from svmframe.operators.mlp import mlp_fit, mlp_predict as _mlp_predict, with_feature_vector
+from svmframe.operators.naive_bayes import forward_evaluate
 from svmframe.operators.neighbors import distances_to_row as _distances_to_row, knn_predict as _knn_predict, pair_distances
 from svmframe.operators.scaling import max_abs_fit as _max_abs_fit, max_abs_scale as _max_abs_scale, max_abs_scale_dense
 from svmframe.operators.split import holdout_split as _holdout, is_train, random_split as _random_split
 from svmframe.plans import dense_study as D
 from svmframe.plans import sweeps as SW
-from svmframe.plans.feed_jobs import knn_study_sample
+from svmframe.plans.feed_jobs import knn_study_sample, write_best_features
 from svmframe.plans.knn_eval import knn_evaluate as _knn_evaluate, knn_study, prepare_split, score, study_neighbors
+from svmframe.session import scratch_path
 from svmframe.sources import feed as FD
 from svmframe.sources import text_tables as TT
 from svmframe.sources.tables import dense_to_sparse, embedding_rows, hashed_token_vectors as _hashed, read_table, table_path, url_vectors
@@ -468,3 +472,26 @@ def approx_used_features(spark: SparkSession, base: str) -> DataFrame:
 def approx_density_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quantiles (0.5, 0.9, 0.99) and the exact maximum of nonzeros per row."""
     return P.approx_density_quantiles(_urls(spark, base))
+
+
+# Linear models and feature spaces --------------------------------------------------------
+
+
+def forward_day_evaluate(spark: SparkSession, base: str) -> DataFrame:
+    """Per day: how many of its URLs a naive Bayes model of all earlier days classifies right."""
+    return forward_evaluate(_urls(spark, base), FEED_WIDTH)
+
+
+def logistic_evaluate(spark: SparkSession, base: str) -> DataFrame:
+    """Logistic regression over the full width on 70% of the URLs: accuracy and AUC on the rest."""
+    return _logistic(_urls(spark, base), "row_id")
+
+
+def reduce_to_best_features(spark: SparkSession, base: str, m: int = 100) -> DataFrame:
+    """URL rows cut to the ``m`` features that tell most about the label; also written as text under the shared folder."""
+    return write_best_features(_urls(spark, base), scratch_path(spark, "best-features"), m)
+
+
+def principal_components(spark: SparkSession, base: str) -> DataFrame:
+    """Variance held by each principal component of the dense URL rows."""
+    return _components(_dense(spark, base), TT.DENSE_WIDTH)

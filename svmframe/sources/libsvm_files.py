@@ -1,4 +1,4 @@
-"""LIBSVM and CSV text files read straight from storage.
+"""LIBSVM text files read straight from storage.
 
 ``read_text_lines`` turns text files into ``(path, line_no, line)`` rows, the form every
 parser here takes. Text files carry no line numbers, so each line gets its position within
@@ -58,8 +58,3 @@ def read_libsvm_mllib(spark: SparkSession, path: str, num_features: int | None =
         F.when(dense, dense_idx).otherwise(F.col("v.indices")).alias("indices"),
         F.when(dense, F.filter("v.values", lambda x: x != 0)).otherwise(F.col("v.values")).alias("vals"),
     )
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header row and inferred column types."""
-    return spark.read.csv(path, header=True, inferSchema=True)

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from svmframe.sources import feed as FD
+from svmframe.streaming.feed_classifier import start_feed_classifier
 from svmframe.streaming.feed_stream import start_daily_profile, start_feed_ingest
 from tests.test_sources import FEED, FEED_SCHEMA, T0, T1
 
@@ -49,3 +50,29 @@ def test_daily_profile_revises_late_days(spark):
     start_daily_profile(spark, landing, profile, ckpt).awaitTermination()
     got = {r.day: (r.lines, r.valid, r.malformed) for r in spark.read.parquet(profile).collect()}
     assert got == {3: (12, 4, 8), 1: (2, 1, 1)}
+
+
+def test_classifier_votes_by_nearest_history_across_restarts(spark):
+    work = tempfile.mkdtemp(prefix="svmframe-stream-")
+    landing, out, ckpt = (os.path.join(work, p) for p in ("landing", "out", "ckpt"))
+    # Made-up history: feature 0 reaches 4, so a value of 2 there counts as 0.5.
+    rows = [(1, 0.0, 9, [0], [4.0]), (2, 0.0, 9, [0, 1], [4.0, 1.0]), (3, 1.0, 9, [2], [1.0]), (4, 1.0, 9, [2, 3], [1.0, 0.0]), (5, 1.0, 9, [], [])]
+    history = spark.createDataFrame(rows, "row_id long, label double, size int, indices array<int>, vals array<double>")
+    first = [
+        ("feed/day_001/a.svm", 1, "+1 1:4 2:1 8:0.1", T0),  # next to row 2, then row 1
+        ("feed/day_001/a.svm", 2, "-1 3:1", T0),  # rows 3 and 4 are equal to it: row 5, then row 1
+        ("feed/day_001/a.svm", 3, "# made up", T0),
+        ("feed/day_001/a.svm", 4, "-1 0:1", T0),
+    ]
+    late = [("feed/day_000/b.svm", 1, "-1 3:1 8:0.5", T1), first[0][:3] + (T1,)]
+    _land(spark, first + first[:1], landing)
+    start_feed_classifier(spark, landing, history, out, ckpt, k=2).awaitTermination()
+    _land(spark, late, landing)
+    start_feed_classifier(spark, landing, history, out, ckpt, k=2).awaitTermination()
+    start_feed_classifier(spark, landing, history, out, ckpt, k=2).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch").collect())
+    assert got == [
+        ("feed/day_000/b.svm", 1, 0, 0.0, 1.0),
+        ("feed/day_001/a.svm", 1, 1, 1.0, 0.0),
+        ("feed/day_001/a.svm", 2, 1, 0.0, 0.0),
+    ]
