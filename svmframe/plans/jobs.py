@@ -24,7 +24,7 @@ from svmframe.plans import dense_study as D
 from svmframe.plans import sweeps as SW
 from svmframe.plans.feed_jobs import knn_study_sample, write_best_features
 from svmframe.plans.knn_eval import knn_evaluate as _knn_evaluate, knn_study, prepare_split, score, study_neighbors
-from svmframe.session import scratch_path
+from svmframe.session import scratch_path, shared_dir
 from svmframe.sources import feed as FD
 from svmframe.sources import text_tables as TT
 from svmframe.sources.tables import dense_to_sparse, embedding_rows, hashed_token_vectors as _hashed, read_table, table_path, url_vectors
@@ -131,7 +131,9 @@ def feed_day_rows(spark: SparkSession, base: str, day: int) -> DataFrame:
     """Valid lines of one feed day with a numeric ``rid`` in ``path:line_no`` text order."""
     lines = _feed(spark, base).where(FD.feed_day("path") == day)
     rows = FD.ingest_feed_lines(lines).withColumn("id_text", F.concat_ws(":", "path", F.col("line_no").cast("string")))
-    return S.with_row_index(rows, ["id_text"], "rid")
+    # The neighbour search reads its rows several times; stored, they are parsed and numbered once.
+    shared_dir(spark)
+    return S.with_row_index(rows, ["id_text"], "rid").checkpoint()
 
 
 def knn_evaluate_feed_day(spark: SparkSession, base: str, day: int = 17, k: int = 7) -> DataFrame:

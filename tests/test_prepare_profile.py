@@ -121,12 +121,23 @@ def test_split_flag_matches_python_md5(spark):
         assert t == (h < 0.7)
 
 
-def test_balanced_sample_large_n_uses_distributed_rank(spark):
-    from svmframe.operators.sampling import WINDOW_LIMIT
-
-    rows = [(i, float(i % 3 == 0)) for i in range(3000)]
-    df = spark.createDataFrame(rows, "id long, label double")
-    n = WINDOW_LIMIT + 5
-    got = sorted(r.id for r in S.balanced_sample(df, n, ["id"]).collect())
-    want = sorted([i for i, l in rows if l == 1.0][:n] + [i for i, l in rows if l == 0.0][:n])
-    assert got == want
+@pytest.mark.parametrize("rows_per_range", [70, 1_000_000])
+@pytest.mark.parametrize("n", [10, 1005])
+def test_balanced_sample_is_the_same_in_any_number_of_ranges(spark, n, rows_per_range):
+    rows = [(i, float(i % 3 == 0) if i % 50 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, label double").repartition(4)
+    got = sorted((r.label is None, r.label or 0.0, r.rank, r.id) for r in S.balanced_sample(df, n, ["id"], rank_col="rank", rows_per_range=rows_per_range).collect())
+    want = [(c is None, c or 0.0, k + 1, i) for c in (0.0, 1.0, None) for k, i in enumerate([i for i, label in rows if label == c][:n])]
+    assert got == sorted(want)
+
+
+@pytest.mark.parametrize("rows_per_range", [30, 1_000_000])
+def test_positions_are_the_same_in_any_number_of_ranges(spark, rows_per_range):
+    rows = [(f"f{i % 7}" if i % 11 else None, i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "path string, line_no long").repartition(4)
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    got = S.with_row_index(df, ["path", "line_no"], rows_per_range=rows_per_range).orderBy("row_index").collect()
+    assert [tuple(r) for r in got] == [(*r, i) for i, r in enumerate(want)]
+    some = S.rows_at(df, [999, 0, 501, 5000], ["path", "line_no"], rows_per_range=rows_per_range).collect()
+    assert {r.pos: (r.path, r.line_no) for r in some} == {i: want[i] for i in (0, 501, 999)}
+    assert S.rows_at(df, [], ["path", "line_no"], rows_per_range=rows_per_range).count() == 0
