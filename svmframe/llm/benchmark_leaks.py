@@ -215,8 +215,10 @@ def _matcher(questions: Questions, items: pa.Array):
     return match
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, **columns) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **columns) -> DataFrame:
     """``docs`` without the rows whose own text :func:`find_leaks` reports, whatever their ids."""
-    rows = docs.withColumn("_text", F.xxhash64(F.col(columns.get("text_col", "text")).cast("string")))
-    leaks = find_leaks(rows, benchmark, **columns | {"id_col": "_text"}).select("_text").distinct()
-    return rows.join(leaks, "_text", "left_anti").select(docs.columns)
+    text = F.col(text_col).cast("string")
+    # Input columns travel as one, so their names can't clash with others.
+    rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"), F.xxhash64(text).alias("key"))
+    leaks = find_leaks(docs.select(F.xxhash64(text).alias("key"), text.alias("text")), benchmark, id_col="key", **columns)
+    return rows.join(leaks.select("key").distinct(), "key", "left_anti").select("row.*")

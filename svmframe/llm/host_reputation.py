@@ -100,9 +100,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     """
     new = ("host", "path", "rule", "verdict", "bad_low")
     host, path = host_and_path(F.col(url_col))
-    rows = pages.select(*(c for c in pages.columns if c.lower() not in new), host.alias("host"), path.alias("path"))
+    kept = [f"`{c}`" for c in pages.columns if c.lower() not in new]
+    # Input columns travel as one, so their names can't clash with others.
+    rows = pages.select(F.struct(*kept).alias("row"), host.alias("host"), path.alias("path"))
     rule, says = matching_rule(F.col("host"), F.col("path"), rules)
-    bounds = host_bad_rates(outcomes).select(F.col("host").alias("_host"), "bad_low")
-    joined = rows.join(bounds, F.col("host") == F.col("_host"), "left").drop("_host")
+    bounds = host_bad_rates(outcomes).select(F.col("host").alias("known"), "bad_low")
+    joined = rows.join(bounds, F.col("host") == F.col("known"), "left")
     own = F.when(F.col("bad_low") > limit, F.lit("block")).otherwise(F.lit("allow"))
-    return joined.select(*rows.columns, rule.alias("rule"), F.coalesce(says, own).alias("verdict"), "bad_low")
+    return joined.select("row.*", "host", "path", rule.alias("rule"), F.coalesce(says, own).alias("verdict"), "bad_low")

@@ -12,7 +12,10 @@
    connected, so a group of thousands of copies costs one comparison each.
 4. The postings that are left hold a value that unlike sets have. Their members are compared
    with one another in cells of bounded size, and only pairs that agree in enough coordinates
-   leave a cell. No link between groups is lost.
+   leave a cell.
+
+A pair at a similarity of exactly 0.8 agrees in fewer than ``MATCHES`` coordinates about once in
+21,000 times; it is then missed, unless other links join the two. At 0.85 that is rarer than one in a million.
 
 Links become groups by passing on the smallest id.
 """

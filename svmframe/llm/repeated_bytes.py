@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from svmframe.llm.common import Hasher, batches_of, map_arrow, text_bytes, with_fields
-from svmframe.llm.window_runs import SEVERAL, Windows, covered, unrepeated, with_cover
+from svmframe.llm.common import Hasher, text_bytes
+from svmframe.llm.window_runs import SEVERAL, Windows, cut_rows, row_key, unrepeated
 
 #: Units in one shard's transform before merging.
 SHARD_UNITS = 1 << 17
@@ -153,30 +153,15 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, id_col: str = "doc_
         flags = iter(repeated_windows([r[0] for r in flat], [r[2] for r in flat], width))
         return [[next(flags) for _ in group] for group in groups]
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    key = row_key(id_col, text_col)
+    rows = docs.select(key.alias("id"), F.col(text_col).cast("string").alias("text"))
     lone = unrepeated(rows, spec, compare)
     fields = [
         T.StructField("kept", T.BinaryType()),
         T.StructField("n_bytes", T.LongType()),
         T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))),
     ]
-    schema = with_fields(docs.schema, fields)
-    return cut_rows(with_cover(docs, lone, id_col), text_col, spec, schema, _cut_bytes)
-
-
-def cut_rows(joined: DataFrame, text_col: str, spec: Windows, schema: T.StructType, cut) -> DataFrame:
-    """Applies ``cut(texts, cover, offsets)`` to the covered units of each slice of rows; it
-    returns the new columns by name."""
-    names = schema.fieldNames()
-
-    def run(batch):
-        for part in batches_of(batch, text_col):
-            probe = pa.RecordBatch.from_arrays([part.column(text_col), *(part.column(c) for c in ("whole", "partly", "single"))], ["text", "whole", "partly", "single"])
-            cover, offsets = covered(probe, spec)
-            made = cut(probe.column("text"), cover, offsets)
-            yield pa.RecordBatch.from_arrays([made.get(n) if n in made else part.column(n) for n in names], names)
-
-    return map_arrow(joined, run, schema)
+    return cut_rows(docs, lone, key, text_col, spec, fields, _cut_bytes)
 
 
 def _cut_bytes(texts: pa.Array, cover: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from svmframe.llm.common import text_bytes, with_fields, word_spans
-from svmframe.llm.repeated_bytes import cut_rows
-from svmframe.llm.window_runs import Windows, unrepeated, with_cover
+from svmframe.llm.common import text_bytes, word_spans
+from svmframe.llm.window_runs import Windows, cut_rows, row_key, unrepeated
 
 
 class SuffixAutomaton:
@@ -106,7 +105,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, id_col: str = "do
 
     Words are runs of bytes other than ASCII white space, compared unchanged; windows are
     judged on the input. A null text has no words; shorter texts stay as they are. Rows with
-    equal ids count as one document, and a null id as the largest.
+    equal ids count as one document. Rows without an id come after all others, each text a
+    document of its own.
 
     Returns the columns of ``docs`` plus ``kept_text`` (kept words joined by one space),
     ``n_words`` and ``n_removed``. Input columns of these names are left out.
@@ -116,10 +116,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, id_col: str = "do
     def compare(groups):
         return [earlier_windows(group, width) for group in groups]
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    key = row_key(id_col, text_col)
+    rows = docs.select(key.alias("id"), F.col(text_col).cast("string").alias("text"))
     lone = unrepeated(rows, spec, compare)
     fields = [T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
-    return cut_rows(with_cover(docs, lone, id_col), text_col, spec, with_fields(docs.schema, fields), _cut_words)
+    return cut_rows(docs, lone, key, text_col, spec, fields, _cut_words)
 
 
 def _cut_words(texts: pa.Array, cover: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:

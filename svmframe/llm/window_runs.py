@@ -23,15 +23,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from svmframe.llm.common import BASE, BYTE_VALUES, Hasher, batches_of, chunks_of, map_arrow, mix64, stored, text_bytes, word_units
+from svmframe.llm.common import BASE, BYTE_VALUES, Hasher, batches_of, chunks_of, map_arrow, mix64, stored, text_bytes, with_fields, word_units
 
 #: Different runs at one anchor that are compared as one group; windows of larger groups are counted one by one.
 GROUP_RUNS = 4096
 #: Units of runs that are compared at once.
 GROUP_UNITS = 1 << 18
+#: Mask of a run of any length in which every window is a repeat: missing bits are 0.
+REPEATS_ONLY = b"\0"
 #: Different row ids that must hold a window for it to be a repeat, where one other isn't enough.
 SEVERAL = 3
 
@@ -140,7 +143,8 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
     that tell which windows are repeats.
 
     Returns ``id, whole`` (fingerprints of runs without repeats), ``partly`` (fingerprint and
-    one bit per window, 1 for those without a repeat) and ``single`` (hashes of windows).
+    one bit per window, 1 for those without a repeat; it overrules ``whole``) and ``single``
+    (hashes of windows).
     """
 
     def emit(batch):
@@ -155,14 +159,15 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
     # While fewer than SEVERAL ids hold something, the least and the largest are all of them.
     least = SEVERAL if spec.apart else 2
     holders = F.when(F.col("n") < SEVERAL, F.array_distinct(F.array("id", "last"))).otherwise(F.array("id")) if spec.apart else F.array("id")
-    owners = stored(found.groupBy("anchor", "mark").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.max("id").alias("last"), F.max("again").alias("again")), "runs")
+    columns = ["n", "id", *(["last"] if spec.apart else []), *([] if spec.earlier or spec.apart else ["again"])]
+    counted = found.groupBy("anchor", "mark").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.max("id").alias("last"), F.max("again").alias("again"))
+    owners = stored(counted.select("anchor", "mark", *columns), "runs")
     shared = owners.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    open_ = F.col("rivals").isNotNull() | F.col("again")
-    owners = stored(
-        owners.join(shared, "anchor", "left").where(open_ | (F.lit(True) if spec.earlier else F.col("n") < least)).select(F.explode(holders).alias("id"), "anchor", "mark", F.least("n", F.lit(least)).cast("int").alias("n"), F.when(open_, F.coalesce("rivals", F.lit(1))).alias("rivals")),
-        "window-runs",
-    )
-    wanted = owners.where("rivals is not null").groupBy("id").agg(F.collect_list(F.struct("mark", "n", "rivals")).alias("wanted"))
+    open_ = F.col("rivals").isNotNull() | F.col("again") if "again" in columns else F.col("rivals").isNotNull()
+    # Only runs that have to be compared are written again; their masks overrule the list of whole runs.
+    contested = owners.join(shared, "anchor", "left" if "again" in columns else "inner").where(open_)
+    contested = stored(contested.select(F.explode(holders).alias("id"), "anchor", "mark", F.least("n", F.lit(least)).cast("int").alias("n"), F.coalesce("rivals", F.lit(1)).alias("rivals")), "contested-runs")
+    wanted = contested.groupBy("id").agg(F.collect_list(F.struct("mark", "n", "rivals")).alias("wanted"))
     texts = docs.join(wanted.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id"))).select("id", "text", "wanted")
 
     def fetch(batch):
@@ -224,16 +229,18 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
     groups = fetched.where("mark is not null").repartition("anchor").sortWithinPartitions("anchor")
     partly = groups.mapInArrow(judge, "id long, mark long, mask binary")
     null = F.lit(None)
+    whole = owners if spec.earlier else owners.where(F.col("n") < least)
+    crowded = contested.where(F.col("rivals") > GROUP_RUNS).select("id", "mark", F.lit(REPEATS_ONLY).alias("mask"))
     rows = (
-        owners.where("rivals is null").select("id", F.col("mark").alias("whole"), null.cast("struct<mark:bigint,mask:binary>").alias("partly"), null.cast("bigint").alias("single"))
-        .unionByName(partly.select("id", null.cast("bigint").alias("whole"), F.struct("mark", "mask").alias("partly"), null.cast("bigint").alias("single")))
+        whole.select(F.explode(holders).alias("id"), F.col("mark").alias("whole"), null.cast("struct<mark:bigint,mask:binary>").alias("partly"), null.cast("bigint").alias("single"))
+        .unionByName(partly.unionByName(crowded).select("id", null.cast("bigint").alias("whole"), F.struct("mark", "mask").alias("partly"), null.cast("bigint").alias("single")))
         .unionByName(singles.select("id", null.cast("bigint").alias("whole"), null.cast("struct<mark:bigint,mask:binary>").alias("partly"), F.col("anchor").alias("single")))
     )
     return rows.groupBy("id").agg(*(F.collect_list(c).alias(c) for c in ("whole", "partly", "single")))
 
 
 def _judged(table: pa.Table, compare: Callable, spec: Windows):
-    """Masks of the runs in ``table`` that have windows without a repeat."""
+    """Masks of the runs in ``table``; ``REPEATS_ONLY`` stands for a run without any other window."""
     anchors = table.column("anchor").to_numpy()
     edges = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1], True])
     kind = np.uint64 if spec.words else np.uint8
@@ -245,11 +252,9 @@ def _judged(table: pa.Table, compare: Callable, spec: Windows):
     total = np.r_[0, np.cumsum([len(r[0]) for r in runs])][edges]
     for a, b in chunks_of(total, GROUP_UNITS):
         repeats = [m for group in compare([runs[x:y] for x, y in zip(edges[a:b], edges[a + 1 : b + 1], strict=True)]) for m in group]
-        keep = [i for i, m in enumerate(repeats) if not m.all()]
-        if keep:
-            at = edges[a] + np.array(keep)
-            masks = [np.packbits(~repeats[i]).tobytes() for i in keep]
-            yield pa.RecordBatch.from_arrays([pa.array([runs[i][3] for i in at], pa.int64()), pa.array(marks[at]), pa.array(masks, pa.binary())], ["id", "mark", "mask"])
+        at = np.arange(edges[a], edges[b])
+        masks = [REPEATS_ONLY if m.all() else np.packbits(~m).tobytes() for m in repeats]
+        yield pa.RecordBatch.from_arrays([pa.array([runs[i][3] for i in at], pa.int64()), pa.array(marks[at]), pa.array(masks, pa.binary())], ["id", "mark", "mask"])
 
 
 def covered(part: pa.RecordBatch, spec: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -288,6 +293,34 @@ def covered(part: pa.RecordBatch, spec: Windows) -> tuple[np.ndarray, np.ndarray
     return np.cumsum(hit[:-1]) > 0, offsets
 
 
-def with_cover(docs: DataFrame, lone: DataFrame, id_col: str) -> DataFrame:
+def row_key(id_col: str, text_col: str) -> Column:
+    """The row's id; rows without one come after all others, and only equal texts among them share a key."""
+    own = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(F.col(text_col).cast("string")), 2)
+    return F.coalesce(F.col(id_col).cast("bigint"), own)
+
+
+def with_cover(docs: DataFrame, lone: DataFrame, key: str) -> DataFrame:
     """``docs`` with the columns of :func:`unrepeated` joined on."""
-    return docs.join(lone.withColumnRenamed("id", "_key"), F.col(id_col).cast("bigint").eqNullSafe(F.col("_key")), "left").drop("_key")
+    return docs.join(lone.withColumnRenamed("id", "_key"), F.col(key) == F.col("_key"), "left").drop("_key")
+
+
+def cut_rows(docs: DataFrame, lone: DataFrame, key: Column, text_col: str, spec: Windows, fields: list[T.StructField], cut: Callable) -> DataFrame:
+    """Applies ``cut(texts, cover, offsets)`` to the covered units of each slice of rows; it
+    returns the columns ``fields`` by name, which follow those of ``docs``."""
+    schema = with_fields(docs.schema, fields)
+    names = schema.fieldNames()
+    # Input columns travel as one, so their names can't clash with others.
+    packed = with_cover(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), key.alias("key")), lone, "key")
+
+    def run(batch):
+        rows = batch.column("row")
+        columns = dict(zip((f.name for f in rows.type), rows.flatten(), strict=True))
+        places = list(columns)
+        found = [batch.column(c) for c in ("whole", "partly", "single")]
+        whole = pa.RecordBatch.from_arrays([columns[text_col], *found, *columns.values()], ["text", "whole", "partly", "single", *(f"row {c}" for c in places)])
+        for part in batches_of(whole, "text"):
+            cover, offsets = covered(part, spec)
+            made = cut(part.column("text"), cover, offsets)
+            yield pa.RecordBatch.from_arrays([made[n] if n in made else part.column(f"row {n}") for n in names], names)
+
+    return map_arrow(packed, run, schema)

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages, keep_one_of_each
 from svmframe.llm.benchmark_leaks import NAME, NUMBER, UNIT, find_leaks, read_templates, without_leaks
@@ -261,3 +262,33 @@ def test_templates_mark_numbers_units_and_names_inside_sentences():
     assert rows.tolist() == [0, 15, 15, 15, 15]
     same, _, _ = read_templates(pa.array(["heat, (éLAN"]))
     assert same.tolist() == [filling[10] | np.uint64(8), filling[12] | np.uint64(8)]
+
+
+CLASHES = ["whole", "partly", "single", "key", "row", "id", "mark", "anchor", "_key", "_text", "_host", "_row", "_id", "known", "score"]
+
+
+def test_column_names_that_clash_come_back_unchanged(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, f"{passage} own{i} and more", "en", "s", 9) for i in range(4)] + [(9, "short", None, None, None)]
+    plain = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars int")
+    docs = plain.select("*", *(F.lit(f"{c} stays").alias(c) for c in CLASHES))
+    items = spark.createDataFrame([("q", "short")], "item_id string, text string")
+    pages = docs.withColumn("url", F.lit("http://a.example/"))
+    outcomes = spark.createDataFrame([("a.example", 1)], "host string, bad int")
+    results = [
+        remove_repeated_bytes(docs, 40), remove_repeated_passages(docs), judge_urls(pages, outcomes), without_leaks(docs, items),
+        keep_one_of_each(spark, docs, ""), cut_repeated_passages(spark, docs, ""),
+    ]
+    for out in results:
+        got = out.select(CLASHES).distinct().collect()
+        assert [tuple(r) for r in got] == [tuple(f"{c} stays" for c in CLASHES)]
+    assert results[3].count() == 4 and results[5].columns == docs.columns
+
+
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(None, f"{passage} own{i}") for i in range(5)] + [(7, passage)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted(r.kept_text for r in remove_repeated_passages(docs).collect())
+    assert kept == sorted([passage, *(f"own{i}" for i in range(5))])
+    assert {bytes(r.kept) for r in remove_repeated_bytes(docs, 30).collect()} == {b"", *(str(i).encode() for i in range(5))}
