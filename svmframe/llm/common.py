@@ -9,7 +9,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from svmframe.session import scratch_path
@@ -18,19 +18,30 @@ from svmframe.session import scratch_path
 CHUNK_BYTES = 1 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Writes ``df`` as Parquet under the cluster's shared checkpoint folder and reads it back.
 
     This cuts the lineage at a place every executor can read, so a lost executor costs only
     its running tasks. The shuffle files behind it aren't needed any more; Spark deletes them
-    once the driver has collected its garbage, which is asked for here.
+    once the driver has collected its garbage, which is asked for here. The new folder's path is
+    added to ``made``, for :func:`discard`.
     """
     path = scratch_path(df.sparkSession, name)
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, made: list[str]) -> None:
+    """Deletes folders that :func:`stored` made for steps that are over."""
+    context = spark.sparkContext
+    for path in made:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
     """A value that a Python worker keeps from task to task; the code itself is loaded anew with each."""
     kept = sys.modules.setdefault("svmframe_kept_in_worker", ModuleType("svmframe_kept_in_worker"))

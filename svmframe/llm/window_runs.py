@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from svmframe.llm.common import BASE, BYTE_VALUES, Hasher, batches_of, chunks_of, map_arrow, mix64, stored, text_bytes, with_fields, word_units
+from svmframe.llm.common import BASE, BYTE_VALUES, Hasher, batches_of, chunks_of, discard, map_arrow, mix64, stored, text_bytes, with_fields, word_units
 
 #: Different runs at one anchor that are compared as one group; windows of larger groups are counted one by one.
 GROUP_RUNS = 4096
@@ -153,6 +153,7 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
                 ids = part.column("id").take(pa.array(runs.row))
                 yield pa.RecordBatch.from_arrays([_signed(runs.anchor), _signed(runs.mark), ids, pa.array(runs.again)], ["anchor", "mark", "id", "again"])
 
+    made: list[str] = []
     found = map_arrow(docs, emit, "anchor long, mark long, id long, again boolean")
     if spec.apart:
         found = found.distinct()
@@ -161,12 +162,12 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
     holders = F.when(F.col("n") < SEVERAL, F.array_distinct(F.array("id", "last"))).otherwise(F.array("id")) if spec.apart else F.array("id")
     columns = ["n", "id", *(["last"] if spec.apart else []), *([] if spec.earlier or spec.apart else ["again"])]
     counted = found.groupBy("anchor", "mark").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.max("id").alias("last"), F.max("again").alias("again"))
-    owners = stored(counted.select("anchor", "mark", *columns), "runs")
+    owners = stored(counted.select("anchor", "mark", *columns), "runs", made)
     shared = owners.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     open_ = F.col("rivals").isNotNull() | F.col("again") if "again" in columns else F.col("rivals").isNotNull()
     # Only runs that have to be compared are written again; their masks overrule the list of whole runs.
     contested = owners.join(shared, "anchor", "left" if "again" in columns else "inner").where(open_)
-    contested = stored(contested.select(F.explode(holders).alias("id"), "anchor", "mark", F.least("n", F.lit(least)).cast("int").alias("n"), F.coalesce("rivals", F.lit(1)).alias("rivals")), "contested-runs")
+    contested = stored(contested.select(F.explode(holders).alias("id"), "anchor", "mark", F.least("n", F.lit(least)).cast("int").alias("n"), F.coalesce("rivals", F.lit(1)).alias("rivals")), "contested-runs", made)
     wanted = contested.groupBy("id").agg(F.collect_list(F.struct("mark", "n", "rivals")).alias("wanted"))
     texts = docs.join(wanted.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id"))).select("id", "text", "wanted")
 
@@ -204,7 +205,7 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
                     ["anchor", "mark", "id", "n", "units"],
                 )
 
-    fetched = stored(map_arrow(texts, fetch, "anchor long, mark long, id long, n int, units binary"), "window-texts")
+    fetched = stored(map_arrow(texts, fetch, "anchor long, mark long, id long, n int, units binary"), "window-texts", made)
     singles = fetched.where("mark is null")
     if spec.apart:
         singles = singles.groupBy("anchor", "id").agg(F.max("n").alias("n"))
@@ -236,7 +237,9 @@ def unrepeated(docs: DataFrame, spec: Windows, compare: Callable) -> DataFrame:
         .unionByName(partly.unionByName(crowded).select("id", null.cast("bigint").alias("whole"), F.struct("mark", "mask").alias("partly"), null.cast("bigint").alias("single")))
         .unionByName(singles.select("id", null.cast("bigint").alias("whole"), null.cast("struct<mark:bigint,mask:binary>").alias("partly"), F.col("anchor").alias("single")))
     )
-    return rows.groupBy("id").agg(*(F.collect_list(c).alias(c) for c in ("whole", "partly", "single")))
+    lists = stored(rows.groupBy("id").agg(*(F.collect_list(c).alias(c) for c in ("whole", "partly", "single"))), "unrepeated-runs")
+    discard(docs.sparkSession, made)
+    return lists
 
 
 def _judged(table: pa.Table, compare: Callable, spec: Windows):
