@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from svmframe.functions.sparse import nonzero_entries
+from svmframe.operators.compaction import equal_features
 from svmframe.operators.feature_choice import best_features, keep_features
 from svmframe.operators.sampling import balanced_sample, truncate_features
 from svmframe.plans import dense_study as D
@@ -74,6 +76,51 @@ def write_best_features(rows: DataFrame, out_dir: str, m: int = 100, id_col: str
     return reduced
 
 
+def write_compact_rows(rows: DataFrame, out_dir: str, id_col: str = "row_id") -> DataFrame:
+    """Scale ``rows`` and merge features that are equal in every row; distances stay the same.
+
+    ``out_dir`` gets ``features`` (old feature, new feature), ``table`` (the compact rows, which
+    are returned) and ``libsvm`` (the same rows as text).
+    """
+    spark = rows.sparkSession
+    features, table = os.path.join(out_dir, "features"), os.path.join(out_dir, "table")
+    equal_features(rows, id_col).write.mode("overwrite").parquet(features)
+    leads = spark.read.parquet(features).where("feature = lead").select("feature", "new", "divisor")
+    keep_features(rows, leads, id_col).write.mode("overwrite").parquet(table)
+    compact = spark.read.parquet(table)
+    write_libsvm(compact, os.path.join(out_dir, "libsvm"))
+    return compact
+
+
+def merge_observations(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per distinct vector of two tables of ``day, label, indices, vals``.
+
+    Absent and stored 0 are the same. Returns ``indices, vals`` (nonzero values only), ``label``
+    (most frequent, the lowest on a tie), ``observations``, ``labels`` (different ones),
+    ``first_day`` and ``last_day``.
+    """
+    indices, vals = nonzero_entries()
+    columns = [F.col("day").cast("int").alias("day"), F.col("label").cast("double").alias("label"), indices.alias("indices"), vals.cast("array<double>").alias("vals")]
+    return (
+        history.select(*columns).unionByName(feed.select(*columns)).groupBy("indices", "vals")
+        .agg(
+            F.mode("label", deterministic=True).alias("label"), F.count("*").alias("observations"), F.size(F.collect_set("label")).cast("bigint").alias("labels"),
+            F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        )
+    )
+
+
+def write_merged_history(history: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Merge the labelled history and the feed's valid lines into one training table without copies.
+
+    ``out_dir`` gets ``table``, which is returned, and ``quarantine`` (malformed lines).
+    """
+    FD.feed_line_errors(lines).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    table = os.path.join(out_dir, "table")
+    merge_observations(history, recode_labels(FD.ingest_feed_lines(lines))).write.mode("overwrite").parquet(table)
+    return history.sparkSession.read.parquet(table)
+
+
 def export_feature_diffs(dense_lines: DataFrame, out_dir: str, layout: str = "plain") -> None:
     """One difference file per dense test row, one line per train row."""
     write_feature_diffs(D.feature_diffs(TT.read_dense_csv(dense_lines)), out_dir, layout)
@@ -95,6 +142,9 @@ __all__ = [
     "recode_labels",
     "run_dense_study",
     "run_feed_ingest",
+    "merge_observations",
     "write_best_features",
+    "write_compact_rows",
+    "write_merged_history",
     "write_knn_study_sample",
 ]

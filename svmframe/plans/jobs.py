@@ -18,11 +18,12 @@ from svmframe.operators.linear import logistic_evaluate as _logistic
 from svmframe.operators.mlp import mlp_fit, mlp_predict as _mlp_predict, with_feature_vector
 from svmframe.operators.naive_bayes import forward_evaluate
 from svmframe.operators.neighbors import distances_to_row as _distances_to_row, knn_predict as _knn_predict, pair_distances
+from svmframe.operators.outliers import local_outliers
 from svmframe.operators.scaling import max_abs_fit as _max_abs_fit, max_abs_scale as _max_abs_scale, max_abs_scale_dense
 from svmframe.operators.split import holdout_split as _holdout, is_train, random_split as _random_split
 from svmframe.plans import dense_study as D
 from svmframe.plans import sweeps as SW
-from svmframe.plans.feed_jobs import knn_study_sample, write_best_features
+from svmframe.plans.feed_jobs import knn_study_sample, write_best_features, write_compact_rows, write_merged_history
 from svmframe.plans.knn_eval import knn_evaluate as _knn_evaluate, knn_study, prepare_split, score, study_neighbors
 from svmframe.session import scratch_path, shared_dir
 from svmframe.sources import feed as FD
@@ -497,3 +498,18 @@ def reduce_to_best_features(spark: SparkSession, base: str, m: int = 100) -> Dat
 def principal_components(spark: SparkSession, base: str) -> DataFrame:
     """Variance held by each principal component of the dense URL rows."""
     return _components(_dense(spark, base), TT.DENSE_WIDTH)
+
+
+def compact_feature_space(spark: SparkSession, base: str) -> DataFrame:
+    """URL rows with equal features merged, so that the same distances come from a narrower table."""
+    return write_compact_rows(_urls(spark, base), scratch_path(spark, "compact-rows"))
+
+
+def merge_feed_history(spark: SparkSession, base: str) -> DataFrame:
+    """The labelled history and the feed as one training table with a row per distinct URL vector."""
+    return write_merged_history(_urls(spark, base), _feed(spark, base), scratch_path(spark, "merged-history"))
+
+
+def url_outliers(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
+    """How far each URL stands apart from its neighbourhood, to pick new kinds of attack for review."""
+    return local_outliers(_urls(spark, base), "row_id", k)

@@ -13,8 +13,9 @@ from svmframe.operators.components import principal_components
 from svmframe.operators.feature_choice import best_features, keep_features, mutual_information
 from svmframe.operators.linear import logistic_evaluate
 from svmframe.operators.naive_bayes import forward_evaluate, forward_predictions
+from svmframe.operators.outliers import local_outliers
 from svmframe.operators.split import is_train
-from svmframe.plans.feed_jobs import write_best_features
+from svmframe.plans.feed_jobs import merge_observations, write_best_features, write_compact_rows
 from svmframe.sources.libsvm_files import read_libsvm_files
 
 WIDTH = 50
@@ -178,3 +179,52 @@ def test_components_of_constant_rows_and_of_none(spark):
     same = spark.createDataFrame([([1.0, 2.0],)] * 3, "features array<double>")
     assert [tuple(r) for r in principal_components(same, 2).collect()] == [(1, 0.0, None, None), (2, 0.0, None, None)]
     assert principal_components(same.limit(0), 2).count() == 0
+
+
+def scaled_matrix(rows):
+    x = np.zeros((len(rows), WIDTH))
+    for i, r in enumerate(rows):
+        x[i, r[4]] = r[5]
+    most = np.abs(x).max(0)
+    return x / np.where(most > 0, most, 1)
+
+
+def test_outlier_scores_equal_a_plain_search(urls):
+    rows, k = url_rows(), 3
+    x = scaled_matrix(rows)
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    near = [sorted((round(d, 9), r[0], j) for j, (d, r) in enumerate(zip(distance[i], rows, strict=True)) if d > 1e-12)[:k] for i in range(len(rows))]
+    density = [1 / np.mean([max(d, near[j][-1][0]) for d, _, j in n]) for n in near]
+    want = {r[0]: np.mean([density[j] for *_, j in near[i]]) / density[i] for i, r in enumerate(rows)}
+    got = {r.row_id: r.score for r in local_outliers(urls, "row_id", k).collect()}
+    assert got == pytest.approx(want, abs=1e-6)
+
+
+def test_rows_that_are_all_equal_have_no_score(spark):
+    same = spark.createDataFrame([(i, 0, 1.0, 5, [1], [2.0]) for i in range(4)], SCHEMA)
+    assert [r.score for r in local_outliers(same, "row_id").collect()] == [None] * 4
+
+
+def test_compact_rows_keep_all_distances(spark, urls):
+    # Features 20 and 21 repeat feature 0 at other scales.
+    rows = [(*r[:4], r[4] + [20, 21], r[5] + [3 * r[5][0], -0.0]) if r[4][:1] == [0] else r for r in url_rows()]
+    out = os.path.join(tempfile.mkdtemp(prefix="svmframe-compact-"), "out")
+    compact = {r.row_id: r for r in write_compact_rows(spark.createDataFrame(rows, SCHEMA), out).collect()}
+    x = scaled_matrix(rows)
+    y = np.zeros((len(rows), WIDTH))
+    for i, r in enumerate(rows):
+        y[i, compact[r[0]].indices] = compact[r[0]].vals
+    assert np.allclose(((x[:, None] - x[None]) ** 2).sum(2), ((y[:, None] - y[None]) ** 2).sum(2))
+    features = {r.feature: r.new for r in spark.read.parquet(os.path.join(out, "features")).collect()}
+    assert features[0] == features[20] == 0 and 21 not in features
+    assert {r.size for r in compact.values()} == {12}
+
+
+def test_merged_observations_by_hand(spark):
+    def table(rows):
+        return spark.createDataFrame(rows, "day int, label double, indices array<int>, vals array<double>")
+
+    history = table([(3, 1.0, [1, 2], [1.0, 0.0]), (1, 0.0, [1], [1.0]), (5, 1.0, [], [])])
+    feed = table([(9, 0.0, [1], [1.0]), (2, 0.0, [], []), (4, 1.0, [1], [2.0])])
+    got = sorted(tuple(r) for r in merge_observations(history, feed).collect())
+    assert got == [([], [], 0.0, 2, 2, 2, 5), ([1], [1.0], 0.0, 3, 2, 1, 9), ([1], [2.0], 1.0, 1, 1, 4, 4)]
