@@ -11,11 +11,12 @@
    coordinates first, then the full sets. A posting is done when all its members are
    connected, so a group of thousands of copies costs one comparison each.
 4. The postings that are left hold a value that unlike sets have. Their members are compared
-   with one another in cells of bounded size, and only pairs that agree in enough coordinates
-   leave a cell.
+   with one another in cells of bounded size, which hold the full sets. Two members are compared
+   only at the first value they share, and a cell hands on just the links that join what
+   wasn't connected in it: at most one fewer than it has members.
 
-A pair at a similarity of exactly 0.8 agrees in fewer than ``MATCHES`` coordinates about once in
-21,000 times; it is then missed, unless other links join the two. At 0.85 that is rarer than one in a million.
+A pair at a similarity of exactly 0.8 agrees in fewer than ``MATCHES`` coordinates less than once
+in a million times; it is then missed, unless other links join the two.
 
 Links become groups by passing on the smallest id.
 """
@@ -32,9 +33,10 @@ from pyspark.sql import functions as F
 from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, map_arrow, mix64, stored, text_bytes, word_spans
 
 COORDINATES = 48
-MATCHES = 27
-#: Members on each side of a cell in which a posting is compared.
+MATCHES = 24
+#: Members, and shingles of all of them, on each side of a cell in which a posting is compared.
 CELL_ROWS = 512
+CELL_SHINGLES = 1 << 22
 #: Postings up to this size are compared by Spark's own functions.
 SMALL_POSTING = 24
 #: Members compared with one set in one task.
@@ -156,32 +158,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     distinct = sets.where("size > 0 and id is not null").groupBy(*key).agg(F.min(F.struct("id", "signature")).alias("s"), F.count("*").alias("copies"))
     distinct = stored(distinct.select(*key, "copies", "s.id", "s.signature"), "distinct-sets")
 
-    posted = distinct.select("id", "size", F.explode("signature").alias("value"))
+    posted = distinct.select("id", "size", F.posexplode("signature").alias("coordinate", "value"))
     shared = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    own = posted.join(shared, "value").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values"))
+    own = posted.join(shared, "value").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "value", "coordinate"))).alias("values"))
     # Values that no other set has are the rarest and fill the first places.
     places = F.size("values") - MATCHES + 1
     # Sizes of similar sets fall into the same class or the next, so each set is posted in two.
     size_class = F.floor(F.log("size") / -math.log(percent / 100)).cast("int")
-    members = own.where(places > 0).select("id", F.explode(F.array(size_class, size_class + 1)).alias("class"), F.slice("values", 1, places).alias("values"))
-    members = members.select("id", "class", F.explode("values").alias("v")).select(F.xxhash64("v.value", "class").alias("value"), "id")
+    members = own.where(places > 0).select("id", "size", F.posexplode(F.array(size_class, size_class + 1)).alias("next", "class"), F.slice("values", 1, places).alias("values"))
+    members = members.select("id", "size", "next", "class", F.explode("values").alias("v")).select(F.xxhash64("v.value", "class").alias("value"), "v.coordinate", "next", "id", "size")
     members = stored(members, "postings")
-    ids = members.select("id").distinct()
+    # Members that are all there as their next class have met in their own.
+    heads = members.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n"), F.min("next").alias("next")).where("n > 1 and next = 0").select("value", "a")
+    met = members.join(heads, "value").where("id != a")
+    ids = met.select("id").union(met.select("a")).distinct()
     texts = stored(rows.join(ids, "id", "left_semi").groupBy("id").agg(F.max("text").alias("text")), "candidates")
     signed = stored(distinct.join(ids, "id", "left_semi").select("id", "signature"), "signatures")
 
-    heads = members.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    met = members.join(heads, "value").where("id != a")
     links = stored(_links(_agreeing(met.select("a", F.col("id").alias("b")), signed), texts, k, percent), "links")
     groups = connected_groups(links)
 
     # The first member has met all others, and those that are connected need not meet.
-    left = met.select("value", "id").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    mixed = left.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low != high").select("value", "n")
-    left = stored(left.join(mixed, "value"), "postings")
+    left = met.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    mixed = left.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"), F.sum("size").alias("shingles")).where("low != high").select("value", "n", "shingles")
+    left = stored(left.drop("a").join(mixed, "value"), "postings")
     few = F.col("n") <= SMALL_POSTING
-    pairs = _agreeing(_pairs_within(left.where(few)), signed).unionByName(_pairs_in_cells(left.where(~few), signed)).distinct()
-    links = stored(_links(stored(pairs, "pairs"), texts, k, percent), "links")
+    pairs = stored(_agreeing(_pairs_within(left.where(few)), signed), "pairs")
+    links = stored(_links(pairs, texts, k, percent).unionByName(_links_in_cells(left.where(~few), signed, texts, k, percent)), "links")
     if not links.isEmpty():
         groups = connected_groups(links.unionByName(groups.select(F.col("id").alias("a"), F.col("group").alias("b"))))
 
@@ -207,30 +210,61 @@ def _pairs_within(postings: DataFrame) -> DataFrame:
     return lists.select(F.explode(F.expr(each)).alias("p")).select("p.a", "p.b")
 
 
-def _pairs_in_cells(postings: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of unconnected members of large postings whose signatures agree.
+def _links_in_cells(postings: DataFrame, signed: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the members of large postings.
 
     A posting is dealt into blocks, and each two blocks meet in one cell.
     """
-    blocks = F.ceil(F.col("n") / CELL_ROWS).cast("int")
-    dealt = postings.join(signed, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    cells = dealt.select("value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "group", "signature")
+
+    def sets_of(batch):
+        for part in batches_of(batch, "text"):
+            values, edges = shingle_sets(part.column("text"), k)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values.view(np.int64)))], ["id", "shingles"])
+
+    posted_at = postings.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, coordinate)")).alias("posted_at"))
+    sets = map_arrow(texts.join(posted_at, "id", "left_semi"), sets_of, "id bigint, shingles array<bigint>")
+    blocks = F.ceil(F.greatest(F.col("n") / CELL_ROWS, F.least("n", F.col("shingles") / CELL_SHINGLES))).cast("int")
+    dealt = postings.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "coordinate", "next", "id", "group")
+    cells = dealt.join(posted_at.join(signed, "id").join(sets, "id"), "id")
 
     def compare(table):
         table = table.combine_chunks()
-        id_, group, block = (table.column(c).to_numpy() for c in ("id", "group", "block"))
+        id_, group, block, later, posted = (table.column(c).to_numpy() for c in ("id", "group", "block", "next", "posted_at"))
         signature = table.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        shingles = table.column("shingles").combine_chunks()
+        edges, shingles = shingles.offsets.to_numpy() - shingles.offsets[0].as_py(), shingles.flatten().to_numpy().view(np.uint64)
         one = block == table.column("low")[0].as_py()
         first, second = np.flatnonzero(one), np.flatnonzero(~one)
         if table.column("low")[0] == table.column("high")[0]:
             second = first
+        here = table.column("coordinate")[0].as_py()
         equal = np.zeros((len(first), len(second)), np.uint8)
+        elsewhere = (later[first] == 1)[:, None] & (later[second] == 1)
         for c in range(COORDINATES):
-            equal += signature[first, c][:, None] == signature[second, c]
-        i, j = np.nonzero((equal >= MATCHES) & (group[first][:, None] != group[second]))
-        a, b = id_[first[i]], id_[second[j]]
-        a, b = np.minimum(a, b), np.maximum(a, b)
-        return pa.table({"a": a, "b": b})
+            same = signature[first, c][:, None] == signature[second, c]
+            equal += same
+            if c < here:
+                both = (posted >> c & 1).astype(bool)
+                elsewhere |= same & both[first][:, None] & both[second]
+        candidates = (equal >= MATCHES) & ~elsewhere
+        a, b = [], []
+        group = group.copy()
+        for i, row in zip(first, candidates, strict=True):
+            others = second[row]
+            others = others[group[others] != group[i]]
+            if not len(others):
+                continue
+            own, count = shingles[edges[i] : edges[i + 1]], edges[others + 1] - edges[others]
+            theirs = np.concatenate([shingles[edges[j] : edges[j + 1]] for j in others])
+            found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            both = np.add.reduceat(found, np.cumsum(count) - count, dtype=np.int64)
+            others = others[100 * both >= percent * (len(own) + count - both)]
+            joined, at = np.unique(group[others], return_index=True)
+            a += [id_[i]] * len(at)
+            b += id_[others[at]].tolist()
+            group[np.isin(group, joined)] = group[i]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return cells.groupBy("value", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
