@@ -30,13 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, map_arrow, mix64, stored, text_bytes, word_spans
+from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, discard, map_arrow, mix64, stored, text_bytes, word_spans
 
 COORDINATES = 48
 MATCHES = 24
 #: Members, and shingles of all of them, on each side of a cell in which a posting is compared.
-CELL_ROWS = 512
+CELL_ROWS = 1024
 CELL_SHINGLES = 1 << 22
+#: How many times as many may stand on the side of a cell that needs no comparison within.
+CROWD = 4
 #: Postings up to this size are compared by Spark's own functions.
 SMALL_POSTING = 24
 #: Members compared with one set in one task.
@@ -153,10 +155,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     k = shingle_words
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = stored(map_arrow(rows, lambda batch: _signatures(batch, k), "id bigint, size bigint, mark bigint, mark2 bigint, signature array<bigint>"), "shingle-sets")
+    spark, over = docs.sparkSession, []
+    sets = stored(map_arrow(rows, lambda batch: _signatures(batch, k), "id bigint, size bigint, mark bigint, mark2 bigint, signature array<bigint>"), "shingle-sets", over)
     key = ["mark", "mark2", "size"]
     distinct = sets.where("size > 0 and id is not null").groupBy(*key).agg(F.min(F.struct("id", "signature")).alias("s"), F.count("*").alias("copies"))
     distinct = stored(distinct.select(*key, "copies", "s.id", "s.signature"), "distinct-sets")
+    sets = stored(sets.drop("signature"), "set-sizes")
+    discard(spark, over)
 
     posted = distinct.select("id", "size", F.posexplode("signature").alias("coordinate", "value"))
     shared = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
@@ -167,7 +172,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     size_class = F.floor(F.log("size") / -math.log(percent / 100)).cast("int")
     members = own.where(places > 0).select("id", "size", F.posexplode(F.array(size_class, size_class + 1)).alias("next", "class"), F.slice("values", 1, places).alias("values"))
     members = members.select("id", "size", "next", "class", F.explode("values").alias("v")).select(F.xxhash64("v.value", "class").alias("value"), "v.coordinate", "next", "id", "size")
-    members = stored(members, "postings")
+    over = []
+    members = stored(members, "postings", over)
     # Members that are all there as their next class have met in their own.
     heads = members.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n"), F.min("next").alias("next")).where("n > 1 and next = 0").select("value", "a")
     met = members.join(heads, "value").where("id != a")
@@ -182,9 +188,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     left = met.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     mixed = left.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"), F.sum("size").alias("shingles")).where("low != high").select("value", "n", "shingles")
     left = stored(left.drop("a").join(mixed, "value"), "postings")
+    discard(spark, over)
     few = F.col("n") <= SMALL_POSTING
     pairs = stored(_agreeing(_pairs_within(left.where(few)), signed), "pairs")
-    links = stored(_links(pairs, texts, k, percent).unionByName(_links_in_cells(left.where(~few), signed, texts, k, percent)), "links")
+    pairs = stored(pairs.unionByName(_links_in_cells(left.where(~few), signed, texts, k, percent)), "pairs")
+    links = stored(_links(pairs.distinct(), texts, k, percent), "links")
     if not links.isEmpty():
         groups = connected_groups(links.unionByName(groups.select(F.col("id").alias("a"), F.col("group").alias("b"))))
 
@@ -197,8 +205,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 def _agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     """The distinct ``pairs`` (``a, b``) whose signatures have enough equal coordinates."""
     pairs = pairs.distinct()
+    # Two bytes of each value are enough to tell most unlike ones; links are confirmed later.
+    short = F.transform("signature", lambda v: (v.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("smallint"))
     for side in ("a", "b"):
-        pairs = pairs.join(signed.select(F.col("id").alias(side), F.col("signature").alias(f"by_{side}")), side)
+        pairs = pairs.join(signed.select(F.col("id").alias(side), short.alias(f"by_{side}")), side)
     equal = F.size(F.filter(F.arrays_zip("by_a", "by_b"), lambda c: c["by_a"] == c["by_b"]))
     return pairs.where(equal >= MATCHES).select("a", "b")
 
@@ -213,18 +223,28 @@ def _pairs_within(postings: DataFrame) -> DataFrame:
 def _links_in_cells(postings: DataFrame, signed: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect the members of large postings.
 
-    A posting is dealt into blocks, and each two blocks meet in one cell.
+    A posting is dealt into blocks, and each two blocks meet in one cell. If many members are
+    connected already, they are the crowd: its blocks, numbered from -1 down, meet all others
+    but not each other, and block -1 is also where each other block meets itself. Cells hold the upper half
+    of each shingle's hash, so their links are still to be confirmed.
     """
 
     def sets_of(batch):
         for part in batches_of(batch, "text"):
             values, edges = shingle_sets(part.column("text"), k)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values.view(np.int64)))], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32)))], ["id", "shingles"])
 
     posted_at = postings.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, coordinate)")).alias("posted_at"))
-    sets = map_arrow(texts.join(posted_at, "id", "left_semi"), sets_of, "id bigint, shingles array<bigint>")
-    blocks = F.ceil(F.greatest(F.col("n") / CELL_ROWS, F.least("n", F.col("shingles") / CELL_SHINGLES))).cast("int")
-    dealt = postings.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sets = map_arrow(texts.join(posted_at, "id", "left_semi"), sets_of, "id bigint, shingles array<int>")
+    largest = postings.groupBy("value", "n", "shingles", "group").agg(F.count("*").alias("crowd")).groupBy("value", "n", "shingles").agg(F.max(F.struct("crowd", "group")).alias("most"))
+    crowd = F.when(F.col("most.crowd") > CELL_ROWS, F.col("most.crowd")).otherwise(0)
+    blocks = lambda members: F.ceil(F.greatest(members / CELL_ROWS, F.least(members, F.col("shingles") / CELL_SHINGLES * members / F.col("n")))).cast("int")
+    plan = largest.select("value", F.when(crowd > 0, F.col("most.group")).alias("crowd"), blocks(F.col("n") - crowd).alias("blocks"), blocks(crowd / CROWD).alias("crowd_blocks"))
+    in_crowd = F.coalesce(F.col("group") == F.col("crowd"), F.lit(False))
+    place = F.xxhash64("id")
+    dealt = postings.drop("n", "shingles").join(plan, "value").withColumn("block", F.when(in_crowd, -1 - F.pmod(place, "crowd_blocks")).otherwise(F.pmod(place, "blocks")).cast("int"))
+    meets = F.sequence(F.when(in_crowd, 0).otherwise(-F.col("crowd_blocks")), F.col("blocks") - 1)
+    dealt = dealt.withColumn("other", F.explode(F.filter(meets, lambda other: (other != F.col("block")) | F.col("crowd").isNull())))
     dealt = dealt.select("value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "coordinate", "next", "id", "group")
     cells = dealt.join(posted_at.join(signed, "id").join(sets, "id"), "id")
 
@@ -233,11 +253,13 @@ def _links_in_cells(postings: DataFrame, signed: DataFrame, texts: DataFrame, k:
         id_, group, block, later, posted = (table.column(c).to_numpy() for c in ("id", "group", "block", "next", "posted_at"))
         signature = table.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
         shingles = table.column("shingles").combine_chunks()
-        edges, shingles = shingles.offsets.to_numpy() - shingles.offsets[0].as_py(), shingles.flatten().to_numpy().view(np.uint64)
+        edges, shingles = shingles.offsets.to_numpy() - shingles.offsets[0].as_py(), shingles.flatten().to_numpy().view(np.uint32)
         one = block == table.column("low")[0].as_py()
         first, second = np.flatnonzero(one), np.flatnonzero(~one)
         if table.column("low")[0] == table.column("high")[0]:
             second = first
+        elif table.column("low")[0].as_py() == -1:
+            first = np.arange(len(id_))
         here = table.column("coordinate")[0].as_py()
         equal = np.zeros((len(first), len(second)), np.uint8)
         elsewhere = (later[first] == 1)[:, None] & (later[second] == 1)

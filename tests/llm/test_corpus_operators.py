@@ -102,8 +102,12 @@ def test_near_duplicates(spark):
     assert got == {5: (56, 2, False), 2: (56, 2, True), 9: (56, 9, True), 7: (56, 2, False), 1: (0, 1, True), 3: (0, 3, True), 4: (1, 4, True), 6: (1, 4, False), None: (1, None, True)}
 
 
-def test_near_duplicates_that_share_frequent_words(spark, monkeypatch):
-    """Unlike texts with many common words meet in large postings, which are compared in cells."""
+@pytest.mark.parametrize("copies", [0, 14])
+def test_near_duplicates_that_share_frequent_words(spark, monkeypatch, copies):
+    """Unlike texts with many common words meet in large postings, which are compared in cells.
+
+    Near copies of one text are connected early and then meet only the others.
+    """
     monkeypatch.setattr("svmframe.llm.near_duplicates.SMALL_POSTING", 2)
     monkeypatch.setattr("svmframe.llm.near_duplicates.CELL_ROWS", 4)
     rng = random.Random(9)
@@ -112,6 +116,7 @@ def test_near_duplicates_that_share_frequent_words(spark, monkeypatch):
     for i in range(0, 60, 2):
         words = common + [f"w{rng.randrange(12)}" for _ in range(30)]
         rows += [(i, " ".join(words)), (i + 1, " ".join([*words[:-2], f"x{i}", f"y{i}"]))]
+    rows += [(100 + i, rows[0][1] + f" z{i}") for i in range(copies)]
     sets = {i: set(zip(w := t.split(), w[1:], strict=False)) for i, t in rows}
     want = {i: i for i in sets}
     for a in sets:
@@ -120,7 +125,7 @@ def test_near_duplicates_that_share_frequent_words(spark, monkeypatch):
                 low, high = sorted((want[a], want[b]))
                 want = {i: low if g == high else g for i, g in want.items()}
     got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 2).collect()}
-    assert got == want and 1 < len(set(want.values())) < 60
+    assert got == want and 1 < len(set(want.values())) < 60 + copies
 
 
 def test_chain_is_one_group(spark):
