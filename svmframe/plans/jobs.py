@@ -14,6 +14,7 @@ from svmframe.operators import metrics as M
 from svmframe.operators import profile as P
 from svmframe.operators import sampling as S
 from svmframe.operators.components import principal_components as _components
+from svmframe.operators.decision_tree import decision_tree
 from svmframe.operators.linear import logistic_evaluate as _logistic
 from svmframe.operators.mlp import mlp_fit, mlp_predict as _mlp_predict, with_feature_vector
 from svmframe.operators.naive_bayes import forward_evaluate
@@ -513,3 +514,8 @@ def merge_feed_history(spark: SparkSession, base: str) -> DataFrame:
 def url_outliers(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
     """How far each URL stands apart from its neighbourhood, to pick new kinds of attack for review."""
     return local_outliers(_urls(spark, base), "row_id", k)
+
+
+def decision_tree_rules(spark: SparkSession, base: str, depth: int = 5) -> DataFrame:
+    """A decision tree over all URL features, one row per node, to read what marks URLs as malicious."""
+    return decision_tree(_urls(spark, base), depth)
