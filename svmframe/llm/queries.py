@@ -101,7 +101,7 @@ def leaked_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Where every document's tokens lie in training sequences of 512 to 8192 tokens."""
+    """Training sequences of 512 to 8192 tokens: the tokens of every document and where they lie."""
     return sequence_packing.pack_sequences(read_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer_file())
 
 

@@ -1,9 +1,9 @@
 """Packs documents into training sequences of several permitted lengths.
 
-Each task packs the documents of its own partition, so nothing is shuffled: only token counts
-are kept in memory. The longest pieces go first, each into the open sequence it fills best.
-Where none has room, the length that costs least per token it is likely to hold is opened, and
-at the end each sequence is cut down to the shortest length that holds its contents.
+Each task packs the documents of its own partition, so nothing is shuffled. It packs some
+million tokens at a time, which bounds its memory. The longest pieces go first, each into the open
+sequence it fills best. Where none has room, the length that costs least per token it is likely to
+hold is opened, and at the end each sequence is cut down to the shortest length that holds its contents.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from svmframe.llm.common import batches_of
 from svmframe.llm.token_files import Encoder
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
+#: Tokens packed at once, give or take the last text.
+GROUP_TOKENS = 1 << 22
 
 
 def best_fit(sizes: np.ndarray, capacities: Sequence[int] = CAPACITIES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,15 +64,17 @@ def _fill(sizes: np.ndarray, lengths: np.ndarray, price: np.ndarray) -> tuple[np
     return where, place, lengths[np.searchsorted(lengths, used)]
 
 
-def pack_sequences(docs: DataFrame, tokenizer: str, capacities: Sequence[int] = CAPACITIES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Places every token of every document, with one end token each, into sequences.
+def pack_sequences(docs: DataFrame, tokenizer: str, capacities: Sequence[int] = CAPACITIES, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Places every token of every document, with ``end_id`` after each, into sequences.
 
     Documents longer than the largest capacity are cut into pieces of that length. An empty or
     null text is just its end token; repeated rows are packed each by itself.
 
     Returns one row per piece: the id column, ``start`` (its first token in the document),
-    ``n_tokens``, ``sequence`` (unique number), ``place`` (its first position there) and
-    ``capacity`` (length of that sequence).
+    ``n_tokens``, ``sequence`` (unique number), ``place`` (its first position there),
+    ``capacity`` (length of that sequence) and ``tokens`` (its ids). The pieces of a sequence follow
+    one another in order, also in files written from the result; what they leave of its capacity is
+    padding.
     """
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     largest = max(capacities)
@@ -78,24 +82,42 @@ def pack_sequences(docs: DataFrame, tokenizer: str, capacities: Sequence[int] =
     def pack(batches):
         from pyspark import TaskContext
 
-        encoder, keys, counts = Encoder.of(tokenizer), [], []
+        encoder, held, waiting = Encoder.of(tokenizer), [], 0
+        number = np.int64(TaskContext.get().partitionId()) << 36
         for batch in batches:
             for part in batches_of(batch, "text"):
-                keys.append(part.column("key"))
-                counts.append(encoder.encode(part.column("text"))[1] + 1)
-        if not keys:
-            return
-        count = np.concatenate(counts)
-        pieces = -(-count // largest)
-        row = np.repeat(np.arange(len(count)), pieces)
-        start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * largest
-        size = np.minimum(largest, count[row] - start)
-        where, place, capacity = best_fit(size, capacities)
-        table = pa.table({
-            "key": pa.concat_arrays(keys).take(pa.array(row)), "start": start, "n_tokens": size, "sequence": (np.int64(TaskContext.get().partitionId()) << 36) + where,
-            "place": place, "capacity": capacity[where],
-        })
-        yield from table.to_batches(100_000)
+                ids, count = encoder.encode(part.column("text"))
+                held.append((part.column("key"), np.insert(ids, np.cumsum(count), end_id), count + 1))
+                waiting += len(held[-1][1])
+                if waiting >= GROUP_TOKENS:
+                    table, sequences = _pack_group(held, largest, capacities, number)
+                    yield from table.to_batches(1000)
+                    held, waiting, number = [], 0, number + sequences
+        if held:
+            yield from _pack_group(held, largest, capacities, number)[0].to_batches(1000)
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(pack, f"key {kind}, start bigint, n_tokens bigint, sequence bigint, place bigint, capacity bigint").withColumnRenamed("key", id_col)
+    return rows.mapInArrow(pack, f"key {kind}, start bigint, n_tokens bigint, sequence bigint, place bigint, capacity bigint, tokens array<int>").withColumnRenamed("key", id_col)
+
+
+def _pack_group(held: list[tuple[pa.Array, np.ndarray, np.ndarray]], largest: int, capacities: Sequence[int], number: int) -> tuple[pa.Table, int]:
+    """The packed pieces of some documents, given as keys, tokens and token counts, and how many
+    sequences they fill; these are numbered from ``number``."""
+    keys, ids, count = (list(column) for column in zip(*held, strict=True))
+    ids, count = np.concatenate(ids).astype(np.int32), np.concatenate(count)
+    pieces = -(-count // largest)
+    row = np.repeat(np.arange(len(count)), pieces)
+    start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * largest
+    size = np.minimum(largest, count[row] - start)
+    where, place, capacity = best_fit(size, capacities)
+
+    order = np.lexsort((place, where))
+    begin = ((np.cumsum(count) - count)[row] + start)[order]
+    row, start, size, where, place = (column[order] for column in (row, start, size, where, place))
+    edges = np.r_[0, np.cumsum(size)]
+    tokens = ids[np.repeat(begin - edges[:-1], size) + np.arange(edges[-1])]
+    table = {
+        "key": pa.concat_arrays(keys).take(pa.array(row)), "start": start, "n_tokens": size, "sequence": number + where, "place": place,
+        "capacity": capacity[where], "tokens": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(tokens)),
+    }
+    return pa.table(table), len(capacity)

@@ -218,7 +218,9 @@ def test_quality_of_unseen_documents(spark):
     assert 0 <= scores[400] == scores[401] <= 1
 
 
-def test_nearest_vectors_recall_and_ties(spark):
+@pytest.mark.parametrize("shard_rows", [8192, 400])
+def test_nearest_vectors_recall_and_ties(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr("svmframe.llm.vector_index.SHARD_ROWS", shard_rows)
     x = np.random.default_rng(4).normal(size=(1500, 16))
     x[700:720] = x[5]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(5000, None), (5001, [0.0] * 16), (5002, [float("nan")] * 16)]
