@@ -139,3 +139,28 @@ def test_distances_to_one_row_by_hand(spark):
     got = {r.row_id: r.distance for r in distances_to_row(table, table.where("row_id = 1"), id_col="row_id").collect()}
     assert got == {1: 0.0, 2: 5.0, 3: pytest.approx(10**0.5), 4: 0.0}
     assert distances_to_row(table, table.where("row_id = 9"), id_col="row_id").count() == 0
+
+
+def test_few_pairs_are_computed_exactly(monkeypatch):
+    """What earlier train chunks held near rules out most pairs of later ones."""
+    import pyarrow as pa
+
+    from svmframe.operators import _block_kernel as kernel
+
+    monkeypatch.setattr(kernel, "CHUNK_ROWS", 100)
+    x = np.random.default_rng(5).normal(size=(2100, 4))
+    ids = np.arange(len(x))
+    rows = pa.record_batch({"qid": ids, "tid": ids, "tie": ids, "label": x[:, 0], "indices": [[0, 1, 2, 3]] * len(x), "vals": x.tolist(), "h1": ids, "h2": ids})
+    packed = pa.schema([("chunk", pa.binary())])
+    queries, *train = (b.column(0)[0].as_py() for b in kernel.pack_rows([rows], [], None, packed))
+    exact, pairs = kernel._exact, []
+    monkeypatch.setattr(kernel, "_exact", lambda q, t, ri, ci: pairs.append(len(ri)) or exact(q, t, ri, ci))
+    found = pa.schema([("query_id", pa.int64()), ("train_id", pa.int64()), ("train_label", pa.float64()), ("distance", pa.float64()), ("tie", pa.int64())])
+    batch = pa.record_batch({"number": [0] * len(train), "queries": [queries] * len(train), "train": train})
+    got = {}
+    for r in pa.Table.from_batches(kernel.nearest_of_pairs([batch], 5, True, found)).to_pylist():
+        got.setdefault(r["query_id"], set()).add(r["train_id"])
+    for i in range(100):
+        assert got[i] == set((100 + np.argsort(((x[100:] - x[i]) ** 2).sum(1))[:5]).tolist())
+    # Without a bound from earlier chunks, each of the 20 would compute 5 for each query.
+    assert sum(pairs) < 100 * 5 * 20 / 2
