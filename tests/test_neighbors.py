@@ -141,6 +141,13 @@ def test_distances_to_one_row_by_hand(spark):
     assert distances_to_row(table, table.where("row_id = 9"), id_col="row_id").count() == 0
 
 
+def test_rows_are_not_copied_for_their_pairs(table, capsys):
+    """Disk use must not grow with the number of pairs: both sides are stored once and read in place."""
+    pair_distances(table, table, query_id="id", train_id="id").explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_few_pairs_are_computed_exactly(monkeypatch):
     """What earlier train chunks held near rules out most pairs of later ones."""
     import pyarrow as pa
