@@ -106,3 +106,13 @@ def test_dense_study_writes_reports_and_quarantine(spark):
     assert acc["test"] == 3 and acc["train"] == 8
     assert spark.read.parquet(os.path.join(out, "confusion")).count() >= 1
     assert spark.read.parquet(os.path.join(out, "report")).where("entry = 'accuracy'").count() == 1
+
+
+def test_differences_do_not_copy_rows_for_their_pairs(spark, capsys):
+    """Disk use must not grow with the number of pairs: each side is dealt once and read in place."""
+    from svmframe.plans.dense_study import feature_diffs
+    from svmframe.sources.text_tables import read_dense_csv
+
+    feature_diffs(read_dense_csv(_dense_lines(spark))).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "explode" not in plan
