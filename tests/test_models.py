@@ -228,3 +228,14 @@ def test_merged_observations_by_hand(spark):
     feed = table([(9, 0.0, [1], [1.0]), (2, 0.0, [], []), (4, 1.0, [1], [2.0])])
     got = sorted(tuple(r) for r in merge_observations(history, feed).collect())
     assert got == [([], [], 0.0, 2, 2, 2, 5), ([1], [1.0], 0.0, 3, 2, 1, 9), ([1], [2.0], 1.0, 1, 1, 4, 4)]
+
+
+def test_outlier_search_reads_stored_rows(spark, monkeypatch, capsys):
+    """Both sides of the search read the scaled rows, so they must not be scaled anew for each."""
+    from svmframe.operators import outliers
+
+    rows = spark.createDataFrame([(i, 0.0, 9, [i % 3, 5], [1.0 + i, 2.0]) for i in range(12)], "row_id bigint, label double, size int, indices array<int>, vals array<double>")
+    search = outliers.knn_neighbors
+    monkeypatch.setattr(outliers, "knn_neighbors", lambda queries, train, *args, **kw: (queries.explain(), search(queries, train, *args, **kw))[1])
+    assert outliers.local_outliers(rows, "row_id", 3).count() == 12
+    assert "Exchange" not in capsys.readouterr().out
