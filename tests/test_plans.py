@@ -58,7 +58,7 @@ def test_scan_reads_only_needed_columns(plan_of):
 def test_per_class_and_per_query_limits_run_before_the_shuffle(plan_of):
     assert "WindowGroupLimit" in plan_of("balanced_sample")
     knn = plan_of("knn_evaluate")
-    assert "WindowGroupLimit" in knn and "FlatMapCoGroupsInArrow" in knn
+    assert "WindowGroupLimit" in knn and "CartesianProduct" in knn and "MapInArrow" in knn
 
 
 def test_first_rows_is_a_top_k(plan_of):
@@ -71,7 +71,7 @@ def test_metrics_scan_the_predictions_once(plan_of, name):
 
 
 def test_confusion_by_day_joins_neighbours_once(plan_of):
-    assert plan_of("knn_confusion_by_day").count("FlatMapCoGroupsIn") == 1
+    assert plan_of("knn_confusion_by_day").count("CartesianProduct") == 1
 
 
 @pytest.mark.parametrize("name", ["distances_to_row", "nearest_to_row"])
