@@ -24,7 +24,7 @@ from svmframe.operators.scaling import max_abs_fit as _max_abs_fit, max_abs_scal
 from svmframe.operators.split import holdout_split as _holdout, is_train, random_split as _random_split
 from svmframe.plans import dense_study as D
 from svmframe.plans import sweeps as SW
-from svmframe.plans.feed_jobs import knn_study_sample, write_best_features, write_compact_rows, write_merged_history
+from svmframe.plans.feed_jobs import knn_study_sample, valid_line_keys, write_best_features, write_compact_rows, write_merged_history
 from svmframe.plans.knn_eval import knn_evaluate as _knn_evaluate, knn_study, prepare_split, score, study_neighbors
 from svmframe.session import scratch_path, shared_dir
 from svmframe.sources import feed as FD
@@ -120,7 +120,7 @@ def late_feed_files(spark: SparkSession, base: str) -> DataFrame:
 
 def with_row_index(spark: SparkSession, base: str) -> DataFrame:
     """Valid feed lines numbered from 0 in (path, line_no) order."""
-    valid = FD.ingest_feed_lines(_feed(spark, base)).select("path", "line_no")
+    valid = valid_line_keys(_feed(spark, base)).select("path", "line_no")
     return S.with_row_index(valid, ["path", "line_no"]).select("path", "line_no", "row_index")
 
 
