@@ -59,10 +59,11 @@ def valid_line_keys(lines: DataFrame) -> DataFrame:
 def knn_study_sample(lines: DataFrame, limit: int = 1615981, n: int = 10) -> DataFrame:
     """Valid feed rows with recoded labels, features cut at a 1-based ``limit``, and the
     first ``n`` rows of each label in feed order (path, then line number)."""
-    rows = recode_labels(FD.ingest_feed_lines(lines))
-    return balanced_sample(truncate_features(rows, limit), n, ["path", "line_no"]).select(
-        "path", "line_no", "label", "size", "indices", "vals"
-    )
+    first = balanced_sample(recode_labels(valid_line_keys(lines)), n, ["path", "line_no"])
+    # Stored, so that its size is known and a short list doesn't move the lines.
+    chosen = _stored(first.select("path", "line_no"), "chosen-lines")
+    rows = recode_labels(FD.ingest_feed_lines(lines.join(chosen, ["path", "line_no"], "left_semi")))
+    return truncate_features(rows, limit).select("path", "line_no", "label", "size", "indices", "vals")
 
 
 def write_knn_study_sample(spark: SparkSession, lines_path: str, out_dir: str, limit: int = 1615981, n: int = 10) -> None:

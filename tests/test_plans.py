@@ -66,6 +66,10 @@ def test_row_positions_do_not_parse_lines_again(plan_of):
     assert scans and all("line:string" not in line for line in scans)
 
 
+def test_study_sample_parses_only_chosen_lines(plan_of):
+    assert "LeftSemi" in plan_of("prepare_knn_sample")
+
+
 def test_first_rows_is_a_top_k(plan_of):
     assert "TakeOrderedAndProject" in plan_of("first_rows")
 
