@@ -16,9 +16,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, map_arrow, text_bytes, with_fields, word_spans
+from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, chunks_of, map_arrow, text_bytes, word_spans
 
 PASSAGE_WORDS = 32
 #: Kinds of byte that are counted in each passage.
@@ -162,12 +161,14 @@ def score_quality(docs: DataFrame, model: AttentionModel | None, text_col: str =
     The whole text counts; a null text is scored as an empty one. Without a model every score
     is 1. An input column named ``score`` is left out.
     """
-    schema = with_fields(docs.schema, [T.StructField("score", T.DoubleType())])
-    names = schema.fieldNames()
 
-    def score(batch):
-        for part in batches_of(batch, text_col):
-            made = np.ones(part.num_rows) if model is None else model.scores(*passage_features(*text_bytes(part.column(text_col))))
-            yield pa.RecordBatch.from_arrays([pa.array(made) if n == "score" else part.column(n) for n in names], names)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [np.zeros(0)]
+        for at, to in chunks_of(text_bytes(texts)[1]):
+            parts.append(model.scores(*passage_features(*text_bytes(texts.slice(at, to - at)))))
+        return pa.array(np.concatenate(parts))
 
-    return map_arrow(docs, score, schema)
+    # Only texts go to Python and only scores come back, so that tasks hold no second copy of the rows.
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "score"]
+    return docs.select(*others, (F.lit(1.0) if model is None else score(text_col)).alias("score"))

@@ -16,7 +16,7 @@ from svmframe.llm.benchmark_leaks import NAME, NUMBER, UNIT, find_leaks, read_te
 from svmframe.llm.host_reputation import judge_urls
 from svmframe.llm.main_text import extract_main_text, page_text
 from svmframe.llm.near_duplicates import connected_groups, near_duplicates
-from svmframe.llm.passage_quality import score_quality, train_quality_model
+from svmframe.llm.passage_quality import AttentionModel, score_quality, train_quality_model
 from svmframe.llm.repeated_bytes import remove_repeated_bytes, repeated_windows
 from svmframe.llm.repeated_passages import SuffixAutomaton, remove_repeated_passages
 from svmframe.llm.sequence_packing import best_fit
@@ -299,3 +299,9 @@ def test_rows_without_an_id_are_documents_of_their_own(spark):
     kept = sorted(r.kept_text for r in remove_repeated_passages(docs).collect())
     assert kept == sorted([passage, *(f"own{i}" for i in range(5))])
     assert {bytes(r.kept) for r in remove_repeated_bytes(docs, 30).collect()} == {b"", *(str(i).encode() for i in range(5))}
+
+
+def test_scoring_hands_only_texts_to_python(spark):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    plan = score_quality(docs, AttentionModel({}, None, None))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
