@@ -131,9 +131,13 @@ def write_merged_history(history: DataFrame, lines: DataFrame, out_dir: str) ->
 
     ``out_dir`` gets ``table``, which is returned, and ``quarantine`` (malformed lines).
     """
-    FD.feed_line_errors(lines).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    parsed = FD.parse_feed_lines(FD.distinct_feed_lines(lines)).where(F.col("kind") == "data")
+    bad = F.col("reason").isNotNull()
+    # Stored, so that both outputs come from one parse; a valid line's text isn't needed any more.
+    parsed = _stored(parsed.select("path", "line_no", F.when(bad, F.col("line")).alias("line"), "reason", "day", "label", "indices", "vals"), "parsed-lines")
+    parsed.where(bad).select("path", "line_no", "line", "reason").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     table = os.path.join(out_dir, "table")
-    merge_observations(history, recode_labels(FD.ingest_feed_lines(lines))).write.mode("overwrite").parquet(table)
+    merge_observations(history, recode_labels(parsed.where(~bad))).write.mode("overwrite").parquet(table)
     return history.sparkSession.read.parquet(table)
 
 

@@ -15,7 +15,8 @@ from svmframe.operators.linear import logistic_evaluate
 from svmframe.operators.naive_bayes import forward_evaluate, forward_predictions
 from svmframe.operators.outliers import local_outliers
 from svmframe.operators.split import is_train
-from svmframe.plans.feed_jobs import merge_observations, write_best_features, write_compact_rows
+from svmframe.plans.feed_jobs import merge_observations, write_best_features, write_compact_rows, write_merged_history
+from svmframe.sources import feed
 from svmframe.sources.libsvm_files import read_libsvm_files
 
 WIDTH = 50
@@ -239,3 +240,17 @@ def test_outlier_search_reads_stored_rows(spark, monkeypatch, capsys):
     monkeypatch.setattr(outliers, "knn_neighbors", lambda queries, train, *args, **kw: (queries.explain(), search(queries, train, *args, **kw))[1])
     assert outliers.local_outliers(rows, "row_id", 3).count() == 12
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_merged_history_parses_the_feed_once(spark, tmp_path, monkeypatch):
+    parses = []
+    parse = feed.parse_feed_lines
+    monkeypatch.setattr(feed, "parse_feed_lines", lambda *args: parses.append(1) or parse(*args))
+    history = spark.createDataFrame([(1, 1.0, [4], [0.5])], "day int, label double, indices array<int>, vals array<double>")
+    # Lines made up for the test, the third one malformed on purpose.
+    texts = ["-1 5:0.5", "# note", "1 5:x", "", "-1 5:0.5 7:0"]
+    lines = spark.createDataFrame([("day_3.svm", n, text) for n, text in enumerate(texts)], "path string, line_no bigint, line string")
+    merged = write_merged_history(history, lines, str(tmp_path))
+    assert [tuple(r) for r in merged.collect()] == [([4], [0.5], 0.0, 3, 2, 1, 3)]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == [("day_3.svm", 2, "1 5:x", "bad_token")]
+    assert len(parses) == 1
