@@ -61,6 +61,11 @@ def test_per_class_and_per_query_limits_run_before_the_shuffle(plan_of):
     assert "WindowGroupLimit" in knn and "CartesianProduct" in knn and "MapInArrow" in knn
 
 
+def test_scaling_shuffles_rows_once_and_before_they_are_cells(plan_of):
+    deals = [line for line in plan_of("max_abs_scale").split("\n") if "Exchange hashpartitioning(row_id" in line]
+    assert len(deals) == 1 and "label" not in deals[0]
+
+
 def test_row_positions_do_not_parse_lines_again(plan_of):
     scans = [line for line in plan_of("with_row_index").split("\n") if "FileScan" in line]
     assert scans and all("line:string" not in line for line in scans)
