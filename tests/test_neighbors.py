@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from svmframe.operators.neighbors import distances_to_row, knn_candidates, knn_neighbors, knn_predict, pair_distances
+from svmframe.operators.neighbors import _prepare, distances_to_row, knn_candidates, knn_neighbors, knn_predict, pair_distances
 
 # id, label, 0-based indices, values; row 1 copies row 0, row 4 is empty, row 5 stores a zero.
 ROWS = [
@@ -171,3 +171,8 @@ def test_few_pairs_are_computed_exactly(monkeypatch):
         assert got[i] == set((100 + np.argsort(((x[100:] - x[i]) ** 2).sum(1))[:5]).tolist())
     # Without a bound from earlier chunks, each of the 20 would compute 5 for each query.
     assert sum(pairs) < 100 * 5 * 20 / 2
+
+
+def test_rows_drop_stored_zeros_once(table):
+    plan = _prepare(table, "id", [])._jdf.queryExecution().optimizedPlan().toString()
+    assert all("filter(" not in line for line in plan.split("\n") if "xxhash64" in line)
