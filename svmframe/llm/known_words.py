@@ -19,8 +19,8 @@ REMEMBERED = 1_000_000
 class KnownWords:
     """``learn`` gets distinct words as bytes and returns all their ids in a row and the number of ids of each."""
 
-    def __init__(self, learn: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self.learn = learn
+    def __init__(self, learn: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED):
+        self.learn, self.remembered = learn, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -41,7 +41,7 @@ class KnownWords:
         """All ids of the words ``raw[start:end]`` in a row, and the number of ids of each word."""
         if not len(start):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        if len(self.keys) > REMEMBERED:
+        if len(self.keys) > self.remembered:
             self._forget()
         keys, first, which = np.unique(Hasher(BYTE_VALUES[raw]).of(start, end), return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, keys)

@@ -8,7 +8,7 @@ hold is opened, and at the end each sequence is cut down to the shortest length
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from svmframe.llm.token_files import Encoder
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 #: Tokens packed at once, give or take the last text.
 GROUP_TOKENS = 1 << 22
+#: Pieces handed on at once.
+BATCH_PIECES = 1000
 
 
 def best_fit(sizes: np.ndarray, capacities: Sequence[int] = CAPACITIES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,21 +92,21 @@ def pack_sequences(docs: DataFrame, tokenizer: str, capacities: Sequence[int] =
                 held.append((part.column("key"), np.insert(ids, np.cumsum(count), end_id), count + 1))
                 waiting += len(held[-1][1])
                 if waiting >= GROUP_TOKENS:
-                    table, sequences = _pack_group(held, largest, capacities, number)
-                    yield from table.to_batches(1000)
+                    packed, sequences = _pack_group(held, largest, capacities, number)
+                    yield from packed
                     held, waiting, number = [], 0, number + sequences
         if held:
-            yield from _pack_group(held, largest, capacities, number)[0].to_batches(1000)
+            yield from _pack_group(held, largest, capacities, number)[0]
 
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(pack, f"key {kind}, start bigint, n_tokens bigint, sequence bigint, place bigint, capacity bigint, tokens array<int>").withColumnRenamed("key", id_col)
 
 
-def _pack_group(held: list[tuple[pa.Array, np.ndarray, np.ndarray]], largest: int, capacities: Sequence[int], number: int) -> tuple[pa.Table, int]:
+def _pack_group(held: list[tuple[pa.Array, np.ndarray, np.ndarray]], largest: int, capacities: Sequence[int], number: int) -> tuple[Iterator[pa.RecordBatch], int]:
     """The packed pieces of some documents, given as keys, tokens and token counts, and how many
     sequences they fill; these are numbered from ``number``."""
     keys, ids, count = (list(column) for column in zip(*held, strict=True))
-    ids, count = np.concatenate(ids).astype(np.int32), np.concatenate(count)
+    ids, count, keys = np.concatenate(ids, dtype=np.int32), np.concatenate(count), pa.concat_arrays(keys)
     pieces = -(-count // largest)
     row = np.repeat(np.arange(len(count)), pieces)
     start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * largest
@@ -114,10 +116,17 @@ def _pack_group(held: list[tuple[pa.Array, np.ndarray, np.ndarray]], largest: in
     order = np.lexsort((place, where))
     begin = ((np.cumsum(count) - count)[row] + start)[order]
     row, start, size, where, place = (column[order] for column in (row, start, size, where, place))
-    edges = np.r_[0, np.cumsum(size)]
-    tokens = ids[np.repeat(begin - edges[:-1], size) + np.arange(edges[-1])]
-    table = {
-        "key": pa.concat_arrays(keys).take(pa.array(row)), "start": start, "n_tokens": size, "sequence": number + where, "place": place,
-        "capacity": capacity[where], "tokens": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(tokens)),
-    }
-    return pa.table(table), len(capacity)
+
+    def batches():
+        # Tokens are copied for one batch at a time.
+        for low in range(0, len(row), BATCH_PIECES):
+            some = slice(low, low + BATCH_PIECES)
+            edges = np.r_[0, np.cumsum(size[some])]
+            tokens = ids[np.repeat(begin[some] - edges[:-1], size[some]) + np.arange(edges[-1])]
+            table = {
+                "key": keys.take(pa.array(row[some])), "start": start[some], "n_tokens": size[some], "sequence": number + where[some], "place": place[some],
+                "capacity": capacity[where[some]], "tokens": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(tokens)),
+            }
+            yield pa.RecordBatch.from_pydict(table)
+
+    return batches(), len(capacity)

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from svmframe.llm.common import BYTE_VALUES, Hasher, batches_of, kept_in_worker, map_arrow, text_bytes, word_spans
+from svmframe.llm.common import batches_of, kept_in_worker, map_arrow, text_bytes, word_spans
+from svmframe.llm.known_words import KnownWords
 
 #: Ids of the tokens themselves are below this; rules get the ids from here on.
 FIRST_RULE = 1 << 24
@@ -40,53 +41,30 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.starts = np.zeros(1 << 20, np.int32), np.zeros(1 << 20, np.int64)
+        self.known = KnownWords(self._learn, REMEMBERED)
 
     @classmethod
     def of(cls, path: str) -> Encoder:
         return kept_in_worker(f"encoder {path}", lambda: cls(path))
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
-        n = len(self.known)
-        if n + len(words) + 1 > len(self.starts):
-            self.starts = np.resize(self.starts, 2 * (n + len(words)))
+    def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = [], []
         # Many words go through the tokenizer as one text; offsets tell their ids apart.
         for at in range(0, len(words), 500):
-            part = words[at : at + 500]
+            part = [w.decode() for w in words[at : at + 500]]
             encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
             begin = np.array([o[0] for o in encoded.offsets], np.int64)
-            size = np.array([len(w) + 1 for w in part])
-            ends = np.searchsorted(begin, np.cumsum(size))
-            base = self.starts[n + at]
-            if base + len(begin) > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * (base + len(begin)))
-            self.ids[base : base + len(begin)] = encoded.ids
-            self.starts[n + at + 1 : n + at + 1 + len(part)] = base + ends
-        self.known.update(zip(keys, range(n, n + len(words)), strict=True))
+            ends = np.searchsorted(begin, np.cumsum([len(w) + 1 for w in part]))
+            ids.append(np.array(encoded.ids, np.int32))
+            counts.append(np.diff(ends, prepend=0))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text; a null text has none."""
         raw, offsets = text_bytes(texts)
         start, end, rows = word_spans(raw, offsets)
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        keys, first, which = np.unique(Hasher(BYTE_VALUES[raw]).of(start, end), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        fresh = [i for i, k in enumerate(keys) if k not in self.known]
-        if fresh:
-            data = raw.tobytes()
-            spans = zip(start[first[fresh]].tolist(), end[first[fresh]].tolist(), strict=True)
-            self._learn([keys[i] for i in fresh], [data[a:b].decode() for a, b in spans])
-        rank = np.fromiter(map(self.known.get, keys), np.int64, len(keys))[which]
-        begin = self.starts[rank]
-        length = self.starts[rank + 1] - begin
-        done = np.r_[0, np.cumsum(length)]
-        ids = self.ids[np.arange(done[-1]) + np.repeat(begin - done[:-1], length)]
-        return ids, np.diff(done[rows])
+        ids, length = self.known.encode(raw, start, end)
+        return ids, np.diff(np.r_[0, np.cumsum(length)][rows])
 
 
 @dataclass

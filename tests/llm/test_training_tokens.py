@@ -4,14 +4,16 @@ All texts are made up for the tests.
 """
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from svmframe.llm import queries
 from svmframe.llm.sequence_packing import pack_sequences
-from svmframe.llm.token_files import read_token_files, write_token_files
+from svmframe.llm.token_files import Encoder, read_token_files, write_token_files
 from svmframe.session import scratch_path
 
 
@@ -76,3 +78,15 @@ def test_token_files_read_back(spark, docs, texts, library, monkeypatch):
 def test_no_documents(spark, docs):
     none = docs.where("doc_id < 0")
     assert pack_sequences(none, queries.tokenizer_file()).count() == 0
+
+
+def test_remembered_words_take_little_memory(library):
+    encoder, n = Encoder(queries.tokenizer_file()), 100_000
+    words = [f"{i * 7919 % 1_000_003:x}" for i in range(n)]
+    tracemalloc.start()
+    ids = sum(len(encoder.encode(pa.array([" ".join(words[at : at + 10_000])]))[0]) for at in range(0, n, 10_000))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    # Four bytes an id, and a hash, a number and a place for each word.
+    assert held < 4 * ids + 40 * n
+    assert encoder.encode(pa.array([words[5], None]))[0].tolist() == encoded(library, words[5])[:-1]
