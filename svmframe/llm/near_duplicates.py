@@ -177,7 +177,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     # Members that are all there as their next class have met in their own.
     heads = members.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n"), F.min("next").alias("next")).where("n > 1 and next = 0").select("value", "a")
     met = members.join(heads, "value").where("id != a")
-    ids = met.select("id").union(met.select("a")).distinct()
+    # Stored, so that its size is known and a short list doesn't move the texts of all documents.
+    ids = stored(met.select("id").union(met.select("a")).distinct(), "candidate-ids", over)
     texts = stored(rows.join(ids, "id", "left_semi").groupBy("id").agg(F.max("text").alias("text")), "candidates")
     signed = stored(distinct.join(ids, "id", "left_semi").select("id", "signature"), "signatures")
 

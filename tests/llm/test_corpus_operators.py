@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages, keep_one_of_each
+from svmframe.llm import near_duplicates as near_duplicates_module
 from svmframe.llm.benchmark_leaks import NAME, NUMBER, UNIT, find_leaks, read_templates, without_leaks
+from svmframe.llm.common import stored
 from svmframe.llm.host_reputation import judge_urls
 from svmframe.llm.main_text import extract_main_text, page_text
 from svmframe.llm.near_duplicates import connected_groups, near_duplicates
@@ -305,3 +307,25 @@ def test_scoring_hands_only_texts_to_python(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     plan = score_quality(docs, AttentionModel({}, None, None))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
+def test_near_duplicates_move_only_texts_that_may_be_copies(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name, *made):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name, *made)
+
+    monkeypatch.setattr(near_duplicates_module, "stored", noted)
+    # Made-up texts, each twice but for a word.
+    once = [" ".join(f"{i}x{j}" for j in range(40)) for i in range(60)]
+    rows = [(2 * i + more, text + " more" * more) for i, text in enumerate(once) for more in (0, 1)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "16KB")
+    try:
+        found = near_duplicates_module.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+        assert sorted(r.doc_id for r in found.where("not kept").collect()) == list(range(1, 120, 2))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plans["candidates"] and "SortMergeJoin" not in plans["candidates"]
